@@ -27,15 +27,18 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def among_dates(expression: str, dates: Collection[date | None]) -> Column:
+    """Whether a SQL date expression is one of the dates, where `None` matches null. Never null."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates))) or "NULL"
+    return F.expr(f"coalesce({expression} IN ({listed}), {expression} IS NULL AND {None in dates})")
+
+
 def in_months(date_column: str, months: Collection[date | None]) -> Column:
     """Whether a date lies in one of the months, given by their first days. Never null.
 
     `None` among the months matches null dates. The lower bound is implied by the list, but
     unlike the list it reaches the Parquet scan and skips row groups.
     """
-    day = F.col(date_column)
-    starts = sorted(month for month in months if month is not None)
-    matches = F.lit(False)
-    if starts:
-        matches = day.isNotNull() & (day >= starts[0]) & month_start(day).isin(starts)
-    return matches | day.isNull() if None in months else matches
+    earliest = min(filter(None, months), default=date.max)
+    late_enough = F.expr(f"`{date_column}` IS NULL OR `{date_column}` >= DATE '{earliest}'")
+    return late_enough & among_dates(f"trunc(`{date_column}`, 'month')", months)

@@ -3,11 +3,12 @@
 from dataclasses import astuple, dataclass
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.numbers import sum_or_zero
+from tierhouse.functions.numbers import TOTAL, sum_or_zero
 from tierhouse.migration.baseline import Baseline
 from tierhouse.operators.stacking import stack
 from tierhouse.sources.landing import RAW_ORDERS
@@ -55,33 +56,37 @@ def acceptance_report(
     `orders` are the current orders. Revenue is compared on every date that either side has; the
     three volumes are compared once.
     """
-    loads = baseline.loads.where(F.col("source_table") == RAW_ORDERS.name)
-    postings = baseline.sales.groupBy(F.col("date_ref").alias("day"))
-    daily = orders.groupBy(F.col("order_date").alias("day"))
-    customer_count = F.count_distinct("customer_id")
 
-    def sides(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.unionByName(new, allowMissingColumns=True)
+    def figure(rows: DataFrame, threshold: Threshold, value: str, day: str = "NULL") -> DataFrame:
+        indicator = f"'{threshold.indicator}' AS indicator"
+        return rows.selectExpr(indicator, f"date({day}) AS day", f"{value} AS value")
 
-    figures = {
-        BRONZE_ROWS.indicator: sides(
-            loads.selectExpr("sum(row_count) AS old"), bronze_orders.selectExpr("count(*) AS new")
-        ),
-        SILVER_ROWS.indicator: sides(
-            baseline.orders.selectExpr("count(*) AS old"), orders.selectExpr("count(*) AS new")
-        ),
-        DISTINCT_CUSTOMERS.indicator: sides(
-            baseline.customers.agg(customer_count.alias("old")),
-            customers.agg(customer_count.alias("new")),
+    loads = baseline.loads.where(F.col("source_table") == RAW_ORDERS.name)
+    old_figures = (
+        figure(loads, BRONZE_ROWS, "sum(row_count)"),
+        figure(baseline.orders, SILVER_ROWS, "count(*)"),
+        figure(baseline.customers, DISTINCT_CUSTOMERS, "count(DISTINCT customer_id)"),
+        figure(baseline.sales, DAILY_REVENUE, "revenue", day="date_ref"),
+    )
+    daily = orders.groupBy("order_date").agg(F.expr("count(*) orders"), F.expr("sum(amount) total"))
+    new_figures = (
+        figure(bronze_orders, BRONZE_ROWS, "count(*)"),
+        figure(customers, DISTINCT_CUSTOMERS, "count(DISTINCT customer_id)"),
+        # Both figures come from one branch, so that the current orders are computed once.
+        daily.selectExpr(
+            f"stack(2, '{SILVER_ROWS.indicator}', NULL, CAST(orders AS {TOTAL}),"
+            f" '{DAILY_REVENUE.indicator}', order_date, total)"
         ),
-        DAILY_REVENUE.indicator: sides(
-            postings.agg(F.sum("revenue").alias("old")), daily.agg(F.sum("amount").alias("new"))
-        ).where("day IS NOT NULL"),
+    )
+    sides = {
+        "old": reduce(DataFrame.union, old_figures),
+        "new": reduce(DataFrame.union, new_figures),
     }
     comparisons = (
-        stack(figures, "indicator")
+        stack(sides, "side")
+        .where(F.isnotnull("day") | (F.col("indicator") != DAILY_REVENUE.indicator))
         .groupBy("indicator", "day")
-        .agg(sum_or_zero("old").alias("old"), sum_or_zero("new").alias("new"))
+        .agg(*(sum_or_zero(F.expr(f"if(side = '{side}', value, 0)")).alias(side) for side in sides))
     )
     thresholds = literal_table(
         orders.sparkSession,

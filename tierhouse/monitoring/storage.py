@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_start
-from tierhouse.functions.numbers import distinct_sketch
+from tierhouse.functions.numbers import distinct_sketch, rounded_percent
 from tierhouse.operators.cleanse import reject_incomplete
+from tierhouse.operators.partitions import Grain
 from tierhouse.sources.table import Table
 
 
@@ -73,3 +74,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
     return profiles.select(F.inline("profiles"))
+
+
+def superseded_versions(silver: DataFrame, key: str) -> DataFrame:
+    """Per day of a multi-version table: its rows, and those that a later day has superseded.
+
+    Every reader pays for superseded rows, so their share tells when a full refresh is due. A key
+    must occur at most once per day, as in Silver.
+    """
+    day = F.expr(Grain.DAY.first_day_sql)
+    stored = silver.select(day.alias("stored_on"), F.lit(1).alias("rows"))
+    current = silver.groupBy(key).agg(F.max(day).alias("stored_on")).select("stored_on", F.lit(-1))
+    return (
+        stored.union(current)
+        .groupBy("stored_on")
+        .agg(F.expr("count_if(rows > 0) AS row_count"), F.sum("rows").alias("superseded_rows"))
+        .withColumn("superseded_pct", rounded_percent(F.col("superseded_rows"), "row_count"))
+    )

@@ -39,13 +39,17 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched partners of hot keys")
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    # Equal keys of different types would hash differently, so both sides hash their common type.
+    key_types = rows.select(*keys).union(per_key.select(*keys)).dtypes
+    casts = (f"CAST(`{key}` AS {sql_type})" for key, sql_type in key_types)
+    key_hash = f"xxhash64({', '.join(casts)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     spark = rows.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
+    salts = F.when(is_hot, tasks).otherwise(1)
 
     left = rows.withColumn("_salt", F.spark_partition_id() % salts)
     right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -57,7 +61,9 @@ def salted_join(
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a code list: by broadcast once it has proved small, else by a salted join."""
-    if len(lookup.select(key).take(MAX_BROADCAST_ROWS + 1)) > MAX_BROADCAST_ROWS:
+    if len(lookup.select(key).take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    elif not rows.isStreaming:
         return salted_join(rows, lookup, [key], how)
-    joined = rows.join(F.broadcast(lookup), key, how)
+    joined = rows.join(lookup, key, how)
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])

@@ -25,6 +25,11 @@ class Grain(Enum):
         """The partition columns, outermost first."""
         return self.value
 
+    @property
+    def first_day_sql(self) -> str:
+        """SQL for a row's period that uses only partition columns, so filters on it prune files."""
+        return "make_date(year, month, day)" if self is Grain.DAY else "make_date(year, month, 1)"
+
     def floor(self, day: date) -> date:
         """The first day of the period that holds `day`."""
         return day if self is Grain.DAY else day.replace(day=1)

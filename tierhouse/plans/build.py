@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tierhouse.plans.bronze import bronze_rows, refresh_bronze
 from tierhouse.plans.gold import gold_customer_monthly, gold_daily_sales
@@ -24,7 +24,7 @@ from tierhouse.plans.warehouse import (
     TABLES,
     Warehouse,
 )
-from tierhouse.quality.suite import STANDING_CHECKS, Check, checks_of, quality_report
+from tierhouse.quality.suite import STANDING_CHECKS, Check, Verdict, checks_of, verdicts_of
 from tierhouse.run import Run
 from tierhouse.session import side_by_side
 from tierhouse.sources.landing import Landing
@@ -41,14 +41,14 @@ class BuildReport:
     Attributes:
         built: The tables that it wrote, whether or not they passed their checks.
         skipped: The tables that a gate kept from being written.
-        checks: One row of `quality_report` per check that ran.
+        checks: The verdict of every check that ran.
     """
 
     built: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
-    checks: list[Row] = field(default_factory=list)
+    checks: list[Verdict] = field(default_factory=list)
 
-    def failures(self, table: str | None = None) -> list[Row]:
+    def failures(self, table: str | None = None) -> list[Verdict]:
         """The checks that failed, on one table or on all."""
         return [row for row in self.checks if not row.passed and table in (None, row.table_name)]
 
@@ -102,8 +102,7 @@ def build(
     """
     # An absent input would read as empty, and a full refresh from it would wipe a good table.
     inputs = {source for spec in tables for source in READS[spec]}.difference(tables)
-    if missing := sorted(spec.name for spec in inputs if not warehouse[spec].exists()):
-        raise FileNotFoundError(f"build {', '.join(missing)} under {warehouse.root} first")
+    warehouse.require(inputs)
 
     report = BuildReport()
     for layer in LAYERS:
@@ -126,13 +125,12 @@ def build(
     return report
 
 
-def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS) -> list[Row]:
+def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS) -> list[Verdict]:
     """Run checks on the stored tables, log those that fail and return every verdict."""
-    if not checks:
-        return []
-    names = {name for check in checks for name in check.reads}
-    stored = {name: warehouse[TABLES[name]].read() for name in names}
-    verdicts = quality_report(stored, checks).collect()
+    specs = {TABLES[name] for check in checks for name in check.reads}
+    warehouse.require(specs)
+    stored = {spec.name: warehouse[spec].read() for spec in specs}
+    verdicts = verdicts_of(stored, checks)
     for table, check, column, failures, passed in verdicts:
         if not passed:
             log.warning("check %s on %s.%s has %d failures", check, table, column, failures)

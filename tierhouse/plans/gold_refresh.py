@@ -110,6 +110,9 @@ def _stale_months(
     for spec, stamps in inputs.items():
         days = unprocessed_partitions(warehouse[spec], stamps)
         months = months_of_orders(frozenset(days[SILVER_ORDERS.name]))
+        if any(days[name] >= partitions.keys() for name, partitions in stamps.items()):
+            # A rebuilt input may have lost keys, which leave no trace of their months.
+            months = months | warehouse[spec].periods()
         if customer_days := days.get(SILVER_CUSTOMERS.name):
             customers = warehouse[SILVER_CUSTOMERS].read(customer_days).select("customer_id")
             months = _with_months_of(warehouse, customers, months)
@@ -144,7 +147,7 @@ def _versions_deciding(silver: Table, wanted: Column) -> DataFrame:
     An order's date can change, so dates can be narrowed only after versions are chosen. But only
     a later version can supersede one, so the days before the earliest wanted version are skipped.
     """
-    days = silver.read().where(wanted).selectExpr("make_date(year, month, day)").distinct()
+    days = silver.read().where(wanted).selectExpr(silver.spec.grain.first_day_sql).distinct()
     found = [row[0] for row in days.collect()]
     if None in found:
         return silver.read()

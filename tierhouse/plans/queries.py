@@ -7,13 +7,14 @@ and before today, and the third sees everything.
 
 from collections.abc import Iterator
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import timestamp_literal
 from tierhouse.functions.numbers import GRAND_TOTAL
+from tierhouse.monitoring.storage import superseded_versions
 from tierhouse.operators.cleanse import AUDIT_COLUMNS, reject_incomplete
 from tierhouse.operators.partitions import Grain
 from tierhouse.operators.stacking import stack
@@ -192,12 +193,28 @@ def bronze_customers_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def bronze_orders_with_horizon(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+) -> DataFrame:
+    """Load Bronze orders this evening and again tonight, without letting future dates stall it."""
+    table, orders = Warehouse.scratch(spark)[BRONZE_ORDERS], RAW_ORDERS.read(spark, data_dir)
+    evening = datetime.combine(today, time(21))
+    refresh_bronze(landed_before(orders, evening), table, Run("evening", horizon=today))
+    refresh_bronze(orders, table, Run("night", horizon=today))
+    return table.read().drop("_loaded_at")
+
+
 def silver_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh Silver orders on three nights; superseded versions stay in the older days."""
     warehouse, _ = _replay(spark, data_dir, SILVER_ORDERS.name)
     return warehouse[SILVER_ORDERS].read().drop("status_label", *AUDIT_COLUMNS)
 
 
+def silver_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After three nights, count per Silver day the orders that a later version has superseded."""
+    return superseded_versions(silver_orders_incremental(spark, data_dir), "order_id")
+
+
 def silver_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh Silver customers on three nights; superseded versions stay in the older days."""
     warehouse, _ = _replay(spark, data_dir, SILVER_CUSTOMERS.name)
@@ -270,3 +287,17 @@ def backfill_month(
             F.count_distinct("order_id").alias("order_count"),
         )
     )
+
+
+def backfill_through_gold(
+    spark: SparkSession, data_dir: str, first_load: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Carry a backfilled month up the chain: rebuild Silver, and let daily Gold catch up."""
+    warehouse, landing = Warehouse.scratch(spark), Landing.read(spark, data_dir)
+    chain = select_tables([GOLD_DAILY_SALES.name], upstream=True)
+    build(landing.as_of(first_load), warehouse, Run(), chain, checks=())
+    eve = first_load - timedelta(days=1)
+    backfill(landing.orders, warehouse[BRONZE_ORDERS], Run(), eve.year, eve.month)
+    build(landing, warehouse, Run(full_refresh=True), [SILVER_ORDERS], checks=())
+    build(landing, warehouse, Run(), [GOLD_DAILY_SALES], checks=())
+    return gold.figures_of(warehouse[GOLD_DAILY_SALES].read())

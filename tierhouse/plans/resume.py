@@ -2,6 +2,9 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tierhouse.operators.incremental import cutoff_day
 from tierhouse.run import Run
 from tierhouse.sources.table import Table
@@ -12,13 +15,18 @@ def rebuilds(table: Table, run: Run) -> bool:
     return run.full_refresh and not table.spec.protected
 
 
+def first_day_to_read(stored: DataFrame, column: str, run: Run) -> date:
+    """The date of the high-water mark of stored rows within the horizon, minus the lookback."""
+    trusted = stored.where(F.to_date(column) <= run.horizon) if run.horizon else stored
+    return cutoff_day(trusted, column, run.lookback_days)
+
+
 def resume_point(table: Table, run: Run) -> date | None:
     """The start of the first partition that the run reloads, or `None` for a full load.
 
-    It is the partition of the table's high-water mark minus the lookback. Only the newest
-    partition is read to find it.
+    Only the table's newest partition is read to find it.
     """
-    newest = None if rebuilds(table, run) else table.newest_partition()
+    newest = None if rebuilds(table, run) else table.newest_partition(until=run.horizon)
     if newest is None:
         return None
-    return table.spec.grain.floor(cutoff_day(newest, table.spec.time_column, run.lookback_days))
+    return table.spec.grain.floor(first_day_to_read(newest, table.spec.time_column, run))

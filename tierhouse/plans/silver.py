@@ -16,10 +16,9 @@ from tierhouse.operators.cleanse import (
     enrich_lookup,
     reject_incomplete,
 )
-from tierhouse.operators.incremental import cutoff_day
 from tierhouse.operators.partitions import day_partitions
 from tierhouse.operators.versions import latest_version
-from tierhouse.plans.resume import rebuilds, resume_point
+from tierhouse.plans.resume import first_day_to_read, rebuilds, resume_point
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, SILVER_ORDERS
 from tierhouse.run import Run
 from tierhouse.sources.table import Table
@@ -139,5 +138,5 @@ def silver_by_business_date(bronze: Table, target: Table, run: Run) -> None:
     if rebuilds(target, run) or target.is_empty():
         target.full_refresh(target.with_partitions(current_orders(bronze.read())))
     else:
-        first_day = cutoff_day(target.read(), "updated_at", run.lookback_days)
+        first_day = first_day_to_read(target.read(), "updated_at", run)
         upsert_orders(bronze.read_since(first_day), target)

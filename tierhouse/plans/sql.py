@@ -316,3 +316,38 @@ BACKFILL_MONTH = f"""
     )
     WHERE run_id IS NOT NULL GROUP BY ALL
 """
+
+_BACKFILLED = f"""(
+    SELECT * FROM raw_orders
+    WHERE landed_at < DATE '2024-04-01' OR {month_of("updated_at")} = DATE '2024-03-01'
+)"""
+
+BACKFILL_THROUGH_GOLD = daily_sales(latest_orders(_BACKFILLED))
+
+BRONZE_ORDERS_WITH_HORIZON = f"""
+    WITH trusted AS (
+        SELECT * FROM raw_orders
+        WHERE landed_at < TIMESTAMP '2024-06-30 21:00' AND updated_at::date <= DATE '2024-06-30'
+    )
+    SELECT {ORDER_COLUMNS}, _run_id, {day_parts("updated_at")}
+    FROM (
+        SELECT *, CASE
+            WHEN updated_at >= {cutoff("trusted")} THEN 'night'
+            WHEN landed_at < TIMESTAMP '2024-06-30 21:00' THEN 'evening'
+        END AS _run_id
+        FROM raw_orders
+    )
+    WHERE _run_id IS NOT NULL
+"""
+
+SILVER_SUPERSEDED_VERSIONS = f"""
+    SELECT updated_at::date AS stored_on, count(*) AS row_count,
+        count(*) FILTER (place > 1) AS superseded_rows,
+        {half_up("100 * superseded_rows", "row_count")} AS superseded_pct
+    FROM (
+        SELECT *,
+            row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST) AS place
+        FROM ({SILVER_ORDERS_INCREMENTAL})
+    )
+    GROUP BY 1
+"""

@@ -201,3 +201,8 @@ class Warehouse:
         if spec.name in self.protected:
             spec = replace(spec, protected=True)
         return spec.under(self.spark, self.root)
+
+    def require(self, specs: Collection[TableSpec]) -> None:
+        """Raise unless all these tables have been built."""
+        if missing := sorted(spec.name for spec in specs if not self[spec].exists()):
+            raise FileNotFoundError(f"build {', '.join(missing)} under {self.root} first")

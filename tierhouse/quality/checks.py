@@ -13,6 +13,10 @@ from tierhouse.operators.joins import salted_join
 from tierhouse.operators.partitions import Grain
 from tierhouse.sources.literals import literal_table
 
+# SQL aggregates over a `key_census`: the distinct non-null keys of its two tables.
+SOURCE_KEYS = "count(key) FILTER (WHERE parent_count > 0)"
+TARGET_KEYS = "count(key) FILTER (WHERE row_count > 0)"
+
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Return each row once per checked column that is null in it, named in `column_name`."""
@@ -36,20 +40,13 @@ def check_orphan_keys(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame
 
 
 def key_census(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Per key of either table, its `row_count` and its `parent_count`.
+    """Give each `key` of either table, null too, with its `row_count` and its `parent_count`.
 
-    The two checks below both start here, so when they run together they share one shuffle.
+    One aggregation thus answers both which keys are orphans and how many were lost.
     """
-    sides = rows.select(key, F.lit(False).alias("_parent")).union(parent.select(key, F.lit(True)))
-    return sides.groupBy(key).agg(
-        F.expr("count_if(NOT _parent) AS row_count"), F.expr("count_if(_parent) AS parent_count")
-    )
-
-
-def orphan_key_counts(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Like `check_orphan_keys`, but give each offending key once, with its `row_count`."""
-    orphaned = f"row_count > 0 AND (parent_count = 0 OR `{key}` IS NULL)"
-    return key_census(rows, key, parent).where(orphaned).select(key, "row_count")
+    sides = rows.select(key, F.lit(1), F.lit(0)).union(parent.select(key, F.lit(0), F.lit(1)))
+    counted = sides.toDF("key", "own", "parent").groupBy("key").sum("own", "parent")
+    return counted.toDF("key", "row_count", "parent_count")
 
 
 def rejection_rate(rows: DataFrame, key: str, source: DataFrame, *limits: float) -> DataFrame:
@@ -58,9 +55,8 @@ def rejection_rate(rows: DataFrame, key: str, source: DataFrame, *limits: float)
     `failed` says whether the unrounded loss is strictly above `max_pct`. An empty source and a
     gain of keys both pass.
     """
-    counts = key_census(rows, key, source).agg(
-        F.expr(f"count_if(parent_count > 0 AND `{key}` IS NOT NULL) AS source_keys"),
-        F.expr(f"count_if(row_count > 0 AND `{key}` IS NOT NULL) AS target_keys"),
+    counts = key_census(rows, key, source).selectExpr(
+        f"{SOURCE_KEYS} AS source_keys", f"{TARGET_KEYS} AS target_keys"
     )
     lost = F.expr("source_keys - target_keys")
     max_pct = F.explode(F.lit([Decimal(str(limit)) for limit in limits]))

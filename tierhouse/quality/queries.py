@@ -15,11 +15,14 @@ from tierhouse.plans.warehouse import Warehouse
 from tierhouse.quality import checks, rules, suite
 from tierhouse.run import REPORT_DATE, Run
 from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS, STATUS_LIST, Landing
+from tierhouse.sources.scratch import cached
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the verdict of each standing check on the tables of a full load."""
-    return suite.quality_report(preview(Landing.read(spark, data_dir), Run()))
+    """Give the verdict of each standing check on what a full load would store."""
+    tables = preview(Landing.read(spark, data_dir), Run())
+    with cached(tables["silver_orders"]), cached(tables["silver_customers"]):
+        return suite.quality_report(tables)
 
 
 def quarantine_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,47 @@
-"""Checks declared per table and column, and the report that runs many of them as one query."""
+"""Checks declared per table and column, and the report that runs many of them together."""
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tierhouse.operators.partitions import Grain
 from tierhouse.quality.checks import (
+    SOURCE_KEYS,
+    TARGET_KEYS,
     check_coverage,
     check_partition_not_empty,
-    check_rejection_rate,
     check_unique,
-    orphan_key_counts,
+    key_census,
 )
+from tierhouse.session import side_by_side
+from tierhouse.sources.literals import literal_table
 
 
 @dataclass(frozen=True)
-class RowCheck:
-    """A rule about single rows: those for which the SQL condition `fails_when` holds fail it."""
-
-    table: str
-    name: str
-    column: str
-    fails_when: str
-
-    @property
-    def reads(self) -> tuple[str, ...]:
-        """The tables that the check needs."""
-        return (self.table,)
-
-
-@dataclass(frozen=True)
-class TableCheck:
-    """A rule about a table as a whole.
-
-    `offenders` gets the table, followed by the `others`, and returns what breaks the rule.
-    `failures` is the SQL aggregate that turns this into a count.
+class Check:
+    """A rule about one column of a table.
+
+    Attributes:
+        table: The table that it judges.
+        name: The kind of rule, for the report.
+        column: The column, for the report.
+        failures: The SQL aggregate that counts its failures, such as `count_if(amount < 0)`.
+        evidence: Derives the frame to count in from the table, followed by the `others`. Without
+            it the table itself is counted. Checks with the same evidence share one pass over it.
+        others: Further tables that the evidence needs.
     """
 
     table: str
     name: str
     column: str
-    offenders: Callable[..., DataFrame]
+    failures: str
+    evidence: Callable[..., DataFrame] | None = None
     others: tuple[str, ...] = ()
-    failures: str = "count(*)"
 
     @property
     def reads(self) -> tuple[str, ...]:
@@ -55,59 +49,62 @@ class TableCheck:
         return (self.table, *self.others)
 
 
-Check = RowCheck | TableCheck
+class Verdict(NamedTuple):
+    """The result of one check."""
+
+    table_name: str
+    check_name: str
+    column_name: str
+    failures: int
+    passed: bool
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
     """One check per column, counting the rows in which it is null."""
-    return [RowCheck(table, "not_null", column, f"`{column}` IS NULL") for column in columns]
+    return [Check(table, "not_null", name, f"count_if(`{name}` IS NULL)") for name in columns]
 
 
 def unique(table: str, column: str, within: Sequence[str] = ()) -> Check:
     """Count the distinct non-null values that repeat."""
-    return TableCheck(table, "unique", column, lambda rows: check_unique(rows, [column], within))
+    return Check(
+        table, "unique", column, "count(*)", lambda rows: check_unique(rows, [column], within)
+    )
+
+
+@cache
+def _census_of(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Always the same function for a key, so that the checks on that key share its shuffle."""
+    return lambda rows, parent: key_census(rows, key, parent)
 
 
 def orphan_keys(table: str, column: str, parent: str) -> Check:
     """Count the rows whose key is null or missing from the parent table."""
-    return TableCheck(
-        table,
-        "orphan_keys",
-        column,
-        lambda rows, parent_rows: orphan_key_counts(rows, column, parent_rows),
-        others=(parent,),
-        failures="sum(row_count)",
-    )
+    orphans = "sum(row_count) FILTER (WHERE parent_count = 0 OR key IS NULL)"
+    return Check(table, "orphan_keys", column, orphans, _census_of(column), (parent,))
 
 
 def rejection_rate(table: str, column: str, source: str, max_pct: float = 5) -> Check:
     """Count 1 if the table lost more than `max_pct` percent of the source's distinct keys."""
-    return TableCheck(
-        table,
-        "rejection_rate",
-        column,
-        lambda rows, source_rows: check_rejection_rate(rows, column, source_rows, max_pct),
-        others=(source,),
-    )
+    too_many = f"int(({SOURCE_KEYS} - {TARGET_KEYS}) * 100 > {max_pct} * {SOURCE_KEYS})"
+    return Check(table, "rejection_rate", column, too_many, _census_of(column), (source,))
 
 
 def coverage(table: str, column: str, detail: str, detail_column: str, grain: Grain) -> Check:
     """Count the rows of an aggregate whose period is null or holds no detail row."""
-    return TableCheck(
-        table,
-        "coverage",
-        column,
-        lambda rows, details: check_coverage(rows, column, details, detail_column, grain),
-        others=(detail,),
-        failures="sum(aggregate_rows)",
-    )
+
+    def uncovered(rows: DataFrame, details: DataFrame) -> DataFrame:
+        return check_coverage(rows, column, details, detail_column, grain)
+
+    return Check(table, "coverage", column, "sum(aggregate_rows)", uncovered, (detail,))
 
 
 def partitions_not_empty(table: str, months: Collection[date]) -> Check:
     """Count the expected months that hold no row."""
-    return TableCheck(
-        table, "partition_not_empty", "month", lambda rows: check_partition_not_empty(rows, months)
-    )
+
+    def empty_months(rows: DataFrame) -> DataFrame:
+        return check_partition_not_empty(rows, months)
+
+    return Check(table, "partition_not_empty", "month", "count(*)", empty_months)
 
 
 STANDING_CHECKS: tuple[Check, ...] = (
@@ -133,31 +130,33 @@ def checks_of(tables: Collection[str], checks: Sequence[Check] = STANDING_CHECKS
     return [check for check in checks if check.table in tables]
 
 
-def quality_report(
-    tables: Mapping[str, DataFrame], checks: Sequence[Check] = STANDING_CHECKS
-) -> DataFrame:
-    """Give one verdict per check: `table_name`, `check_name`, `column_name`, `failures`, `passed`.
-
-    All row checks of a table share one scan. A failing check is only a row of the result, so it
-    never stops the others.
-    """
-    if not checks:
-        raise ValueError("there are no checks to run")
-
-    row_verdicts, reports = defaultdict(list), []
+def verdicts_of(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Verdict]:
+    """Run checks on tables given by name. A check that fails never stops the others."""
+    passes = defaultdict(list)
     for check in checks:
-        if isinstance(check, RowCheck):
-            row_verdicts[check.table].append(_verdict(check, f"count_if({check.fails_when})"))
-        else:
-            offenders = check.offenders(*(tables[name] for name in check.reads))
-            reports.append(offenders.agg(F.array(_verdict(check, check.failures))))
-    reports += [tables[name].agg(F.array(*verdicts)) for name, verdicts in row_verdicts.items()]
+        passes[check.reads, check.evidence].append(check)
 
-    verdicts = reduce(DataFrame.union, reports).toDF("verdicts").select(F.inline("verdicts"))
-    named = verdicts.toDF("table_name", "check_name", "column_name", "failures")
-    return named.withColumn("passed", F.expr("failures = 0"))
+    def count_failures(sharing: list[Check]) -> list[Verdict]:
+        evidence, inputs = sharing[0].evidence, [tables[name] for name in sharing[0].reads]
+        rows = evidence(*inputs) if evidence else inputs[0]
+        counts = rows.selectExpr(*(f"zeroifnull({check.failures})" for check in sharing)).first()
+        return [
+            Verdict(check.table, check.name, check.column, failures, failures == 0)
+            for check, failures in zip(sharing, counts, strict=True)
+        ]
+
+    if not checks:
+        return []
+    results = side_by_side(tables[checks[0].table].sparkSession, count_failures, passes.values())
+    return [verdict for verdicts in results for verdict in verdicts]
 
 
-def _verdict(check: Check, failures: str) -> Column:
-    labels = map(F.lit, (check.table, check.name, check.column))
-    return F.struct(*labels, F.expr(f"coalesce({failures}, 0L)"))
+def quality_report(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check] = STANDING_CHECKS
+) -> DataFrame:
+    """Run checks like `verdicts_of`, and return a frame with one row per check."""
+    return literal_table(
+        next(iter(tables.values())).sparkSession,
+        verdicts_of(tables, checks),
+        "table_name string, check_name string, column_name string, failures bigint, passed boolean",
+    )

@@ -23,12 +23,15 @@ class Run:
         loaded_at: The run's clock, without a zone. Defaults to now, in UTC.
         lookback_days: Days before a table's high-water mark that are read again for late rows.
         full_refresh: Rebuild tables from all of their input instead of resuming.
+        horizon: Rows dated after this day are loaded but do not move a high-water mark. Without
+            a horizon, one row dated years ahead makes all later runs skip real data.
     """
 
     run_id: str = field(default_factory=lambda: uuid4().hex)
     loaded_at: datetime = field(default_factory=_utc_now)
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
     full_refresh: bool = False
+    horizon: date | None = None
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0:

@@ -3,7 +3,7 @@
 No result of this library depends on a session setting; the settings here only affect speed.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,29 +13,30 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start a session for one machine, where small files and small tasks set the pace."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tierhouse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Keeps all cores writing when a small table has many partitions.
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
-        # Without its native library Hadoop starts a process for every local file it creates:
-        # make that cheap, and write no checksum file beside each data file.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC",
-        )
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-        .getOrCreate()
-    )
+# On one machine the cost of each small file and small job sets the pace, not the rows.
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps all cores writing when a small table has many partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Without its native library Hadoop starts a process for every local file that it creates.
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+    # Vectored reads help on object stores, but only add thread handovers on a local disk.
+    "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session for one machine, with any further `settings`."""
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("tierhouse")
+    return builder.config(map={**_LOCAL_SETTINGS, **sizes, **(settings or {})}).getOrCreate()
 
 
 def side_by_side(

@@ -4,6 +4,7 @@ import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,18 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        temporary = tempfile.TemporaryDirectory(prefix="tierhouse-", ignore_cleanup_errors=True)
-        atexit.register(temporary.cleanup)
-        folder = temporary.name
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    temporary = tempfile.TemporaryDirectory(prefix="tierhouse-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    return temporary.name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -35,9 +39,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows now and keep them in the shared folder, safe from the loss of executors.
+
+    They are written as Parquet rather than by `DataFrame.checkpoint`, which would hand on the old
+    plan's size estimate: in a loop of joins that number grows until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ no transaction across partitions: a job that dies while committing must be run a
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tierhouse.functions.dates import among_dates
 from tierhouse.operators.partitions import Grain, Period, with_partitions
 from tierhouse.sources.folders import matching_paths
 from tierhouse.sources.literals import literal_table
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _DATED_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)(?:/day=(\d+))?$")
 
 
@@ -120,16 +120,23 @@ class Table:
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """Read the table, or only list and read some partitions. What is absent reads as empty."""
-        return self._load(periods, "parquet", self.schema)
+        return self._select(periods, self._rows_in)
 
     def read_since(self, first_day: date) -> DataFrame:
         """Read the partitions that start on or after `first_day`."""
         return self.read([period for period in self.periods() if period and period >= first_day])
 
-    def newest_partition(self) -> DataFrame | None:
-        """The rows of the newest partition that has any, undated rows last; `None` if empty."""
-        for period in sorted(self.periods(), key=lambda period: period or date.min, reverse=True):
-            rows = self.read([period])
+    def newest_partition(self, until: date | None = None) -> DataFrame | None:
+        """The rows of the newest partition that has any; `None` if the table is empty.
+
+        The undated partition, and those that start after `until`, count as the oldest.
+        """
+
+        def rank(period: Period) -> date:
+            return period if period and period <= (until or date.max) else date.min
+
+        for period in sorted(self.periods(), key=rank, reverse=True):
+            rows = self._rows_in([self._folder(period)])
             if not rows.isEmpty():
                 return rows
         return None
@@ -142,8 +149,7 @@ class Table:
 
     def files(self, periods: Collection[Period] | None = None) -> DataFrame:
         """List the data files with their `path`, `length` and partition columns, opening none."""
-        parts = (f"{part} int" for part in self.spec.partition_columns)
-        return self._load(periods, "binaryFile", ", ".join([_FILE_COLUMNS, *parts])).drop("content")
+        return self._select(periods, self._files_in)
 
     def stamps(self, periods: Collection[Period] | None = None) -> dict[Period, str]:
         """A token per partition that changes whenever the partition is written.
@@ -151,8 +157,7 @@ class Table:
         It is the name of one of its files: Spark puts a new identifier into the file names of
         every write.
         """
-        day = "day" if self.spec.grain is Grain.DAY else "1"
-        partitions = self.files(periods).groupBy(F.expr(f"make_date(year, month, {day})"))
+        partitions = self.files(periods).groupBy(F.expr(self.spec.grain.first_day_sql))
         return dict(partitions.agg(F.expr("substring_index(max(path), '/', -1)")).collect())
 
     def full_refresh(self, rows: DataFrame) -> None:
@@ -183,13 +188,31 @@ class Table:
             for period, _ in before.items() & self.stamps(before.keys()).items():
                 self._empty_partition(period)
 
-    def _load(
-        self, periods: Collection[Period] | None, file_format: str, schema: StructType | str
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.load(folders, "parquet", self.schema, basePath=self.path)
+
+    def _files_in(self, folders: list[str]) -> DataFrame:
+        parts = "".join(f", {part} int" for part in self.spec.partition_columns)
+        nothing = literal_table(self.spark, [], f"path string, length bigint{parts}")
+        if not folders:
+            return nothing
+        # Spark infers the partition columns from the files, so it misses them if there are none.
+        listed = self.spark.read.load(folders, "binaryFile", basePath=self.path)
+        return nothing.unionByName(listed, allowMissingColumns=True).select(nothing.columns)
+
+    def _select(
+        self, periods: Collection[Period] | None, load: Callable[[list[str]], DataFrame]
     ) -> DataFrame:
-        paths = self._existing_paths(periods)
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.load(paths, file_format, schema, basePath=self.path)
+        if periods is None:
+            return load([self.path] if self.exists() else [])
+        stored = self.periods()
+        wanted = stored.intersection(periods)
+        # Naming the folders spares listing the others, which pays only if those are the majority.
+        if 2 * len(wanted) <= len(stored):
+            return load(sorted(map(self._folder, wanted)))
+        return load([self.path]).where(among_dates(self.spec.grain.first_day_sql, wanted))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         parts = self.spec.partition_columns
@@ -212,14 +235,6 @@ class Table:
         )
         return "/".join([self.path, *levels])
 
-    def _existing_paths(self, periods: Collection[Period] | None) -> list[str]:
-        if periods is None:
-            return [self.path] if self.exists() else []
-        stored = self.periods()
-        if stored and stored.issubset(periods):
-            return [self.path]
-        return sorted(map(self._folder, stored.intersection(periods)))
-
     def _stored_columns(self, period: Period) -> list[StructField]:
         in_files = self.spark.read.parquet(self._folder(period)).schema
         return [*in_files, *(self.schema[part] for part in self.spec.partition_columns)]

@@ -19,7 +19,7 @@ from tierhouse.run import DEFAULT_LOOKBACK_DAYS
 from tierhouse.sources.scratch import cached
 from tierhouse.sources.table import Table, TableSpec
 from tierhouse.sources.upsert import upsert
-from tierhouse.streaming.sink import start
+from tierhouse.streaming.sink import start, state_on_disk
 
 CANCELLED_AFTER_DELIVERY = TableSpec(
     "cancelled_after_delivery",
@@ -47,7 +47,7 @@ def stream_forbidden_transitions(
     """Store an alert in the batch that shows an order cancelled after its delivery.
 
     The two versions may arrive in either order. The state is two timestamps for every delivered or
-    cancelled order, so large feeds should use Spark's RocksDB state store.
+    cancelled order, so it is kept on disk.
     """
     status, changed_at = normalize_text("status"), F.col("updated_at")
     alerts = (
@@ -60,7 +60,8 @@ def stream_forbidden_transitions(
         )
         .where("last_cancelled_at > delivered_at")
     )
-    return _store_updates(alerts, "order_id", table, checkpoint, every)
+    with state_on_disk(orders.sparkSession):
+        return _store_updates(alerts, "order_id", table, checkpoint, every)
 
 
 def stream_landing_monitor(
