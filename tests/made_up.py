@@ -130,7 +130,7 @@ def awkward_tables(seed=7):
     dates = [None, date(2021, 7, 1), date(2023, 6, 30), date(2023, 7, 1)]
     dates += map(on, ["02-29", "04-01", "05-30", "05-31", "06-03", "06-28", "06-30"])
     amounts = [None, "", "tbd", "NaN", "12,50", "9" * 22, "0", "-7.005", " +0012.5 ", "1977E-2"]
-    amounts += ["8.125", "0.01", "33.33", "70.", ".5", "123456789012.34"]
+    amounts += ["8.125", "0.01", "33.33", "70.", ".5", "123456789012.34", "-999999999999.99"]
     statuses = [None, "", " litige", "Litige ", "LIVRE\t", "validé", " valide ", "VALIDE"]
     statuses += ["saisi", "En_Route", "livre", "LIVRE", "annule", "ANNULE "]
     emails = [None, "", "@", "a@", "@b", "nobody", "a@b@example.net", " None@Example.com "]

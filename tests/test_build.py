@@ -11,7 +11,7 @@ from tests.support import files_of, rewritten, rows_of
 from tierhouse.operators.partitions import Grain
 from tierhouse.plans import gold_refresh
 from tierhouse.plans.bronze import backfill, bronze_rows, refresh_bronze
-from tierhouse.plans.build import build, preview, select_tables
+from tierhouse.plans.build import build, dry_run, select_tables
 from tierhouse.plans.gold import figures_of
 from tierhouse.plans.gold_refresh import GoldScope
 from tierhouse.plans.silver import silver_orders
@@ -23,6 +23,7 @@ from tierhouse.plans.warehouse import (
     SILVER_ORDERS,
 )
 from tierhouse.run import Run
+from tierhouse.sources.table import Table
 
 DAILY_CHAIN = select_tables(["gold_daily_sales"], upstream=True)
 THROUGH_SILVER = select_tables(["silver"], upstream=True)
@@ -39,7 +40,7 @@ def orders_per_day(warehouse):
 
 
 def assert_gold_equals_a_full_load(warehouse, sources):
-    expected = preview(sources, Run())
+    expected = dry_run(sources, Run())
     for spec in (GOLD_DAILY_SALES, GOLD_CUSTOMER_MONTHLY):
         stored = warehouse[spec].read()
         assert rows_of(figures_of(stored)) == rows_of(figures_of(expected[spec.name]))
@@ -262,3 +263,24 @@ def test_a_backfill_can_reload_one_day(spark, warehouse):
     times = ["02-28 23:59:59", "02-29 00:00", "02-29 23:59:59.999999", "03-01 00:00"]
     backfill(orders_frame(spark, [order(2, time) for time in times]), table, Run(), 2024, 2, 29)
     assert rows_of(table.read(), "updated_at") == [(at(time),) for time in (*times[1:3], "03-20")]
+
+
+@pytest.mark.parametrize("protected", [(), ("bronze_orders",)])
+def test_a_load_that_died_while_committing_is_completed(warehouse, monkeypatch, protected):
+    table, write = replace(warehouse, protected=protected)[BRONZE_ORDERS], Table._write
+
+    def commit_only_the_newest_day(self, rows, overwrite_mode):
+        write(self, rows.where("day = 20"), overwrite_mode)
+        raise KeyboardInterrupt
+
+    orders = []
+    for month in (1, 2):
+        orders += [order(month, f"0{month}-01"), order(month, f"0{month}-20")]
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Table, "_write", commit_only_the_newest_day)
+            load_bronze(table, orders)
+        assert len(load_bronze(table, orders)) == len(orders)
+
+    files = files_of(table)
+    load_bronze(table, orders)
+    assert rewritten(files, table) == ["year=2024/month=2/day=20"]

@@ -11,9 +11,9 @@ from tests.made_up import on
 from tests.support import files_of, rewritten, rows_of
 from tierhouse.monitoring.storage import partition_profile
 from tierhouse.plans.warehouse import ORDER_STATUSES
+from tierhouse.scratch import cut_lineage, shared_folder
 from tierhouse.sources.landing import read_source
 from tierhouse.sources.literals import literal_table
-from tierhouse.sources.scratch import cut_lineage, shared_folder
 from tierhouse.sources.seeds import load_seed
 from tierhouse.sources.table import ProtectedTableError, SchemaDriftError, TableSpec
 from tierhouse.sources.upsert import upsert
@@ -157,8 +157,8 @@ HEADER = "status_code,status_label,is_terminal,step\n"
 
 def test_a_seed_keeps_its_text_and_survives_a_bad_edit(warehouse, tmp_path):
     seed, statuses = tmp_path / "statuses.csv", warehouse[ORDER_STATUSES]
-    seed.write_text(HEADER + 'A," Dépôt, ""B""\\ \nend ",true,1\nB, plain ,false,2\n', "utf-8")
-    expected = [("A", ' Dépôt, "B"\\ \nend ', True, 1), ("B", " plain ", False, 2)]
+    seed.write_text(HEADER + 'A," Dépôt, ""B""\\ \nend ",true,1\n B ,"",false,\n', "utf-8")
+    expected = [(" B ", "", False, None), ("A", ' Dépôt, "B"\\ \nend ', True, 1)]
     for _ in range(2):
         load_seed(str(seed), statuses)
         assert rows_of(statuses.read()) == expected

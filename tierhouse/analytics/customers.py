@@ -13,7 +13,7 @@ from tierhouse.operators.intervals import state_intervals
 from tierhouse.operators.joins import salted_join
 from tierhouse.operators.ranks import value_ranks
 from tierhouse.plans.silver import dated_customer_versions
-from tierhouse.sources.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage
 
 
 def active_customers(

@@ -5,11 +5,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.cleanse import reject_incomplete
-from tierhouse.sources.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage
 
 _TRAITS = {
     "orders": "ln(order_count)",
-    "basket": "asinh(avg_basket)",
+    "basket": "sign(avg_basket) * log1p(abs(avg_basket))",
     # Two orders more in the divisor keep a single cancelled order from looking extreme.
     "cancellations": "cancelled_count / (order_count + 2)",
 }

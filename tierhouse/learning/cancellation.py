@@ -10,7 +10,7 @@ from tierhouse.learning.classifier import score_with_logistic_model
 from tierhouse.operators.cleanse import reject_incomplete
 from tierhouse.operators.joins import salted_join
 from tierhouse.plans.gold import CANCELLED
-from tierhouse.sources.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage
 
 _FEATURES = {
     "size": "log1p(greatest(amount, 0))",

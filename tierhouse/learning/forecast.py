@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.numbers import TOTAL
-from tierhouse.sources.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage
 
 
 def revenue_forecast(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.learning.classifier import score_with_logistic_model
-from tierhouse.sources.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage
 
 # Aggregates over a customer's orders before a cutoff, where `age` is the days from order to cutoff.
 _FEATURES = {

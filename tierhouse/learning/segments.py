@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.scratch import cut_lineage
 from tierhouse.session import side_by_side
-from tierhouse.sources.scratch import cut_lineage
 
 _FIGURES = ("recency_days", "order_count", "revenue")
 

@@ -24,12 +24,14 @@ class Threshold:
     action: str
 
 
+# The acceptance thresholds of the migration, in percent of the older system's figure.
 BRONZE_ROWS = Threshold("bronze_rows", Decimal(0), "block")
 SILVER_ROWS = Threshold("silver_rows", Decimal("0.5"), "investigate")
 DISTINCT_CUSTOMERS = Threshold("distinct_customers", Decimal(0), "block")
 DAILY_REVENUE = Threshold("daily_revenue", Decimal("0.01"), "investigate")
 THRESHOLDS = (BRONZE_ROWS, SILVER_ROWS, DISTINCT_CUSTOMERS, DAILY_REVENUE)
 
+# The business days in a row that must pass before the cutover.
 SIGNOFF_DAYS = 5
 
 

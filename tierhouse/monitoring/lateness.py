@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators.incremental import high_watermark
 from tierhouse.operators.joins import salted_join
 from tierhouse.run import DEFAULT_LOOKBACK_DAYS
+from tierhouse.scratch import cut_lineage
 
 
 def watermark_health(rows: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -53,7 +54,7 @@ def missed_late_rows(
         .select("_night", F.max("newest").over(earlier_nights).alias("high_date"))
         .where("high_date IS NOT NULL")
     )
-    missed = (
+    missed = cut_lineage(
         landed.join(F.broadcast(marks), "_night")
         .withColumn("needed_lookback", F.datediff("high_date", "updated_at"))
         .where(F.isnull("updated_at") | (F.col("needed_lookback") > lookback_days))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import salted_join
-from tierhouse.sources.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

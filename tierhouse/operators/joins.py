@@ -30,8 +30,8 @@ def salted_join(
     """Join rows to a large table with one row per key, spreading each hot key over many tasks.
 
     Adaptive execution cannot split a skewed join whose other side has just been aggregated on
-    the join key, which is how such tables come about. So one shuffle-free pass over the keys,
-    run at once, finds those that hold over 1% of the rows (at most 100). Their rows are salted
+    the join key, which is how such tables come about. So a sketch of the keys, computed
+    at once, finds those that hold over 1% of the rows (at most 100). Their rows are salted
     and only their partners are copied.
 
     The salt is the number of the input partition: unlike a hash of the row it also spreads exact
@@ -43,22 +43,27 @@ def salted_join(
     key_types = rows.select(*keys).union(per_key.select(*keys)).dtypes
     casts = (f"CAST(`{key}` AS {sql_type})" for key, sql_type in key_types)
     key_hash = f"xxhash64({', '.join(casts)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
-    salts = F.when(is_hot, tasks).otherwise(1)
 
-    left = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    on = [*keys, "_salt"]
+    left, right, on = rows, per_key, list(keys)
+    if hot_hashes := _frequent_values(rows, key_hash):
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.expr(f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {tasks}, 1)")
+        left = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        on.append("_salt")
     joined = join_matching_nulls(left, right, on, how) if match_nulls else left.join(right, on, how)
     added = [name for name in joined.columns if name not in left.columns]
     return joined.select(*rows.columns, *added)
 
 
+def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+    """The values of a SQL expression that hold over `HOT_KEY_SHARE` of the rows, by a sketch."""
+    most = int(1 / HOT_KEY_SHARE)
+    sketch = f"approx_top_k({expression}, {most}, {10 * most})"
+    total, candidates = rows.selectExpr("count(*)", sketch).first()
+    return [value for value, count in candidates if count > HOT_KEY_SHARE * total]
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a code list: by broadcast once it has proved small, else by a salted join."""
     if len(lookup.select(key).take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import timestamp_literal
 from tierhouse.operators.cleanse import AUDIT_COLUMNS, conform_types, stamp_audit
 from tierhouse.operators.partitions import Grain, rows_since, with_partitions
-from tierhouse.plans.resume import resume_point
+from tierhouse.plans.resume import refresh
 from tierhouse.run import Run
 from tierhouse.sources.table import Table, TableSpec
 
@@ -32,12 +32,12 @@ def refresh_bronze(source: DataFrame, table: Table, run: Run) -> None:
     Rows that land later than the lookback, or without a time, are not picked up by later runs.
     A wider lookback, a backfill or a full refresh recovers them.
     """
-    first_day = resume_point(table, run)
-    if first_day is None:
-        table.full_refresh(bronze_rows(source, table.spec, run))
-    else:
-        increment = rows_since(source, table.spec.time_column, first_day)
-        table.overwrite_partitions(bronze_rows(increment, table.spec, run))
+
+    def rows_from(first_day: date | None) -> DataFrame:
+        taken = rows_since(source, table.spec.time_column, first_day) if first_day else source
+        return bronze_rows(taken, table.spec, run)
+
+    refresh(table, run, rows_from)
 
 
 def backfill(

@@ -26,6 +26,7 @@ from tierhouse.plans.warehouse import (
 )
 from tierhouse.quality.suite import STANDING_CHECKS, Check, Verdict, checks_of, verdicts_of
 from tierhouse.run import Run
+from tierhouse.scratch import cut_lineage
 from tierhouse.session import side_by_side
 from tierhouse.sources.landing import Landing
 from tierhouse.sources.seeds import store_seed
@@ -137,19 +138,25 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS)
     return verdicts
 
 
-def preview(landing: Landing, run: Run) -> dict[str, DataFrame]:
-    """What a full load would store in Bronze, Silver and Gold, by table name. Writes nothing."""
+def dry_run(landing: Landing, run: Run) -> dict[str, DataFrame]:
+    """Compute what a full load would store, by table name, without touching a warehouse.
+
+    Silver and Gold are kept in the shared folder, so that they can be read many times.
+    """
+    spark = landing.orders.sparkSession
     bronze_orders = bronze_rows(landing.orders, BRONZE_ORDERS, run)
     bronze_customers = bronze_rows(landing.customers, BRONZE_CUSTOMERS, run)
-    orders = silver_orders(bronze_orders, landing.statuses)
-    customers = silver_customers(bronze_customers)
+    silver = silver_orders(bronze_orders, landing.statuses), silver_customers(bronze_customers)
+    orders, customers = side_by_side(spark, cut_lineage, silver)
+    gold = gold_daily_sales(orders, run), gold_customer_monthly(orders, customers, run)
+    daily, monthly = side_by_side(spark, cut_lineage, gold)
     return {
         BRONZE_ORDERS.name: bronze_orders,
         BRONZE_CUSTOMERS.name: bronze_customers,
         SILVER_ORDERS.name: orders,
         SILVER_CUSTOMERS.name: customers,
-        GOLD_DAILY_SALES.name: gold_daily_sales(orders, run),
-        GOLD_CUSTOMER_MONTHLY.name: gold_customer_monthly(orders, customers, run),
+        GOLD_DAILY_SALES.name: daily,
+        GOLD_CUSTOMER_MONTHLY.name: monthly,
     }
 
 

@@ -24,9 +24,9 @@ from tierhouse.plans.warehouse import (
     Warehouse,
 )
 from tierhouse.run import Run
+from tierhouse.scratch import cached
 from tierhouse.session import side_by_side
 from tierhouse.sources.progress import InputStamps, record_progress, unprocessed_partitions
-from tierhouse.sources.scratch import cached
 from tierhouse.sources.table import Table, TableSpec
 
 

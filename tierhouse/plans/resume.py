@@ -1,5 +1,7 @@
-"""Where an incremental table picks up. The stored rows are its only state."""
+"""Where an incremental table picks up, and the refresh that all such tables share."""
 
+import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,8 +9,13 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.incremental import cutoff_day
 from tierhouse.run import Run
+from tierhouse.sources.folders import read_text, write_text
 from tierhouse.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+_FULL_LOAD = "everything"
+
 
 def rebuilds(table: Table, run: Run) -> bool:
     """Whether the run asks for a full refresh and the table allows one."""
@@ -30,3 +37,26 @@ def resume_point(table: Table, run: Run) -> date | None:
     if newest is None:
         return None
     return table.spec.grain.floor(first_day_to_read(newest, table.spec.time_column, run))
+
+
+def refresh(table: Table, run: Run, rows_from: Callable[[date | None], DataFrame]) -> None:
+    """Replace a table's partitions from its resume point on with `rows_from` that point.
+
+    An application that dies while committing can leave new partitions beside missing ones, and so
+    a high-water mark that lies too far ahead. The resume point is therefore noted in a file beside
+    the table until the write has finished, and the next run starts no later than that.
+    """
+    note = f"{table.path}.unfinished"
+    unfinished = read_text(table.spark, note)
+    first_day = None if unfinished == _FULL_LOAD else resume_point(table, run)
+    if first_day and unfinished:
+        first_day = min(first_day, date.fromisoformat(unfinished))
+    log.info("%s: loading %s", table.name, f"from {first_day}" if first_day else _FULL_LOAD)
+
+    rows = rows_from(first_day)
+    write_text(table.spark, note, str(first_day or _FULL_LOAD))
+    if first_day is None and not table.spec.protected:
+        table.full_refresh(rows)
+    else:
+        table.overwrite_partitions(rows)
+    write_text(table.spark, note, "")

@@ -5,6 +5,7 @@ one current.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,7 @@ from tierhouse.operators.cleanse import (
 )
 from tierhouse.operators.partitions import day_partitions
 from tierhouse.operators.versions import latest_version
-from tierhouse.plans.resume import first_day_to_read, rebuilds, resume_point
+from tierhouse.plans.resume import first_day_to_read, rebuilds, refresh
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, SILVER_ORDERS
 from tierhouse.run import Run
 from tierhouse.sources.table import Table
@@ -114,11 +115,11 @@ def refresh_silver(
     Older days are never rewritten, however old the key that changed, so the work follows the size
     of the increment. The versions that they hold may be superseded: readers keep the latest.
     """
-    first_day = resume_point(silver, run)
-    if first_day is None:
-        silver.full_refresh(transform(bronze.read()))
-    else:
-        silver.overwrite_partitions(transform(bronze.read_since(first_day)))
+
+    def rows_from(first_day: date | None) -> DataFrame:
+        return transform(bronze.read_since(first_day) if first_day else bronze.read())
+
+    refresh(silver, run, rows_from)
 
 
 def upsert_orders(versions: DataFrame, table: Table) -> None:

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from tierhouse.operators.partitions import Grain
-from tierhouse.sources.scratch import scratch_folder
+from tierhouse.scratch import scratch_folder
 from tierhouse.sources.table import Table, TableSpec
 
 _AUDIT = """

@@ -9,20 +9,17 @@ from tierhouse.migration.baseline import BASELINE_SALES
 from tierhouse.operators.cleanse import conform_types
 from tierhouse.operators.partitions import Grain, month_partitions, months_through
 from tierhouse.operators.stacking import stack
-from tierhouse.plans.build import preview
+from tierhouse.plans.build import dry_run
 from tierhouse.plans.silver import accepted_orders, clean_customers, current_orders
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.quality import checks, rules, suite
 from tierhouse.run import REPORT_DATE, Run
 from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS, STATUS_LIST, Landing
-from tierhouse.sources.scratch import cached
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the verdict of each standing check on what a full load would store."""
-    tables = preview(Landing.read(spark, data_dir), Run())
-    with cached(tables["silver_orders"]), cached(tables["silver_customers"]):
-        return suite.quality_report(tables)
+    return suite.quality_report(dry_run(Landing.read(spark, data_dir), Run()))
 
 
 def quarantine_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,38 @@
-"""Listing folders on whichever file system a path names."""
+"""Listings and small text files, on whichever file system a path names."""
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob. Matching folders are not entered."""
-    hadoop = spark._jvm.org.apache.hadoop
-    path = hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    if matches is None:
+    file_system, path = _locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    if not matches:
         return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
     # Joined in the JVM, since fetching the paths one by one takes several calls each.
-    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(matches))
-    return paths.mkString("\n").splitlines()
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -17,7 +17,8 @@ CSV_DIALECT = {
 
 def read_seed(spark: SparkSession, csv_path: str, columns: str) -> DataFrame:
     """Read a CSV file with a header. A wrong header or a mistyped value fails the read."""
-    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False)
+    # By default a quoted empty field would be null too, like an unquoted one.
+    reader = spark.read.options(**CSV_DIALECT, nullValue="\0", mode="FAILFAST", enforceSchema=False)
     return reader.schema(columns).csv(csv_path)
 
 

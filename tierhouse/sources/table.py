@@ -188,6 +188,14 @@ class Table:
             for period, _ in before.items() & self.stamps(before.keys()).items():
                 self._empty_partition(period)
 
+    def arrange_for_writing(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition gets one file and a large one many tasks."""
+        rows, parts = rows.select(self.schema.names), self.spec.partition_columns
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", *parts)
+        # Spark ignores that hint without adaptive execution, which stateful streams switch off.
+        return rows.repartitionByRange(*parts, F.xxhash64(*rows.columns))
+
     def _rows_in(self, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)
@@ -215,14 +223,9 @@ class Table:
         return load([self.path]).where(among_dates(self.spec.grain.first_day_sql, wanted))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        parts = self.spec.partition_columns
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        (
-            rows.select(self.schema.names)
-            .hint("rebalance", *parts)
-            .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self.path, mode="overwrite", partitionBy=list(parts))
-        )
+        arranged = self.arrange_for_writing(rows)
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, partitionBy=self.spec.partition_columns)
 
     def _empty_partition(self, period: Period) -> None:
         nothing = literal_table(self.spark, [], self.spec.columns)

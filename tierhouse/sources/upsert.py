@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import join_matching_nulls
 from tierhouse.operators.versions import latest_version
-from tierhouse.sources.scratch import cached
+from tierhouse.scratch import cached
 from tierhouse.sources.table import Table
 
 

@@ -16,10 +16,14 @@ from tierhouse.operators.joins import join_lookup
 from tierhouse.operators.partitions import Grain
 from tierhouse.plans.gold import CANCELLED, DELIVERED
 from tierhouse.run import DEFAULT_LOOKBACK_DAYS
-from tierhouse.sources.scratch import cached
+from tierhouse.scratch import cached
+from tierhouse.sources.literals import literal_table
 from tierhouse.sources.table import Table, TableSpec
 from tierhouse.sources.upsert import upsert
-from tierhouse.streaming.sink import start, state_on_disk
+from tierhouse.streaming.sink import query_settings, start
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 CANCELLED_AFTER_DELIVERY = TableSpec(
     "cancelled_after_delivery",
@@ -47,7 +51,7 @@ def stream_forbidden_transitions(
     """Store an alert in the batch that shows an order cancelled after its delivery.
 
     The two versions may arrive in either order. The state is two timestamps for every delivered or
-    cancelled order, so it is kept on disk.
+    cancelled order, so it goes to RocksDB rather than the heap, unless the session names a store.
     """
     status, changed_at = normalize_text("status"), F.col("updated_at")
     alerts = (
@@ -60,7 +64,8 @@ def stream_forbidden_transitions(
         )
         .where("last_cancelled_at > delivered_at")
     )
-    with state_on_disk(orders.sparkSession):
+    spark = orders.sparkSession
+    with query_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
         return _store_updates(alerts, "order_id", table, checkpoint, every)
 
 
@@ -91,16 +96,21 @@ def stream_landing_monitor(
         )
         .withColumn("alert", F.col("rejected_rows") * 100 > F.col("row_count") * max_rejected_pct)
     )
-    return _store_updates(hours, "hour_start", table, checkpoint, every)
+    # The state is one row per hour, whatever the volume, so a few state partitions are enough.
+    with query_settings(orders.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return _store_updates(hours, "hour_start", table, checkpoint, every)
 
 
 def _store_updates(
     groups: DataFrame, key: str, table: Table, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as updates:
+        with cached(batch.selectExpr("*", f"{batch_id}L AS _batch")) as updates:
             # Reading the batch through once commits the state of every partition.
             if updates.count():
-                upsert(table, updates.selectExpr("*", f"{batch_id}L AS _batch"), [key], ["_batch"])
+                # The union moves the rows from the stream's session, where adaptive execution is
+                # off, into that of the table.
+                versions = literal_table(table.spark, [], table.spec.columns).unionByName(updates)
+                upsert(table, versions, [key], ["_batch"])
 
     return start(groups.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)

@@ -18,7 +18,6 @@ def stream_bronze(
     table follows that log. So the table belongs to this stream alone: batch jobs must not write
     to it, nor read it by partition folder.
     """
-    parts = table.spec.partition_columns
-    rows = bronze_rows(source, table.spec, run).hint("rebalance", *parts)
-    writer = rows.writeStream.format("parquet").partitionBy(*parts).option("path", table.path)
-    return start(writer, checkpoint, every)
+    rows = table.arrange_for_writing(bronze_rows(source, table.spec, run))
+    writer = rows.writeStream.format("parquet").partitionBy(*table.spec.partition_columns)
+    return start(writer.option("path", table.path), checkpoint, every)

@@ -1,13 +1,13 @@
 """Starting streaming queries."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_changing_settings = Lock()
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -21,16 +21,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started in the block a RocksDB state store, unless the session names a store.
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to a query started in the block, and then restore the session's own.
 
-    Spark's default store holds all state on the executors' heaps.
+    A query has no options for its state store; it copies the session's settings when it starts.
     """
-    if spark.conf.get(_STATE_STORE, None):
+    with _changing_settings, ExitStack() as restore:
+        for name, value in settings.items():
+            if (previous := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, previous)
+            spark.conf.set(name, value)
         yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
