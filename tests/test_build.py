@@ -162,6 +162,16 @@ def test_gold_catches_up_after_skipped_failed_and_open_month_runs(warehouse, mon
     assert [count for _, count in orders_per_day(warehouse)] == [2, 1, 1, 1]
 
 
+def test_recent_months_are_right_although_old_silver_days_are_skipped(warehouse):
+    # Order 2 was placed long before its date, and order 3 is about to leave June for January.
+    orders = [order(1, "01-15", "01-15"), order(2, "02-01", "06-01"), order(3, "03-01", "06-02")]
+    orders += [order(4, "06-20", "06-20")]
+    run(warehouse, orders, tables=DAILY_CHAIN)
+    sources = run(warehouse, [*orders, order(3, "06-21", "01-15")], tables=DAILY_CHAIN[:-1])
+    build(sources, warehouse, Run(), [GOLD_DAILY_SALES], (), gold_scope=GoldScope.OPEN_MONTHS)
+    assert orders_per_day(warehouse) == [(on(day), 1) for day in ("01-15", "06-01", "06-20")]
+
+
 def test_random_nights_within_the_lookback_equal_a_full_load(warehouse):
     rng, orders, customers = random.Random(11), [], []
     months = [None, *(f"{month:02}-01" for month in range(1, 13))]

@@ -1,10 +1,12 @@
 """Properties of the physical plans that keep the jobs workable on large data."""
 
+import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.made_up import on, order, orders_frame
+from tests.made_up import on, order, orders_frame, write_file
 from tests.support import plan_of
 from tierhouse.analytics import queries as analytics
 from tierhouse.functions.dates import in_months
@@ -14,7 +16,7 @@ from tierhouse.plans.bronze import refresh_bronze
 from tierhouse.plans.silver import current_orders
 from tierhouse.plans.warehouse import BRONZE_ORDERS
 from tierhouse.run import Run
-from tierhouse.sources.landing import RAW_ORDERS
+from tierhouse.sources.landing import RAW_ORDERS, filter_skipping_files, landed_before
 
 
 def final_plan_of(frame):
@@ -38,6 +40,29 @@ def test_a_cutoff_reaches_the_scan(spark, small):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(updated_at", plan)
 
 
+def test_an_increment_skips_old_landing_files_but_no_matching_row(spark, tmp_path):
+    # The second delivery holds a row dated far ahead of its neighbours.
+    deliveries = [["01-01"], ["01-02", "03-01"], ["01-03"], ["03-02"], [None]]
+    for number, days in enumerate(deliveries):
+        path = tmp_path / "raw_orders.parquet" / f"{number}.parquet"
+        write_file(path, "raw_orders", [order(number, day) for day in days])
+        os.utime(path, (1000 + number, 1000 + number))
+    landed = landed_before(RAW_ORDERS.read(spark, str(tmp_path)), on("12-31"))
+
+    increment = filter_skipping_files(landed, F.col("updated_at") >= on("03-01"))
+    assert increment.columns == landed.columns
+    assert sorted(row.order_id for row in increment.collect()) == [1, 3]
+    scan = increment._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 3
+    assert filter_skipping_files(landed, F.col("updated_at") >= on("04-01")).isEmpty()
+
+
+def test_no_file_is_skipped_under_a_join(spark, small):
+    unmatched = spark.range(-3, 0).toDF("order_id")
+    joined = unmatched.join(RAW_ORDERS.read(spark, small), "order_id", "left")
+    assert filter_skipping_files(joined, F.col("order_id") < -1).count() == 2
+
+
 def test_stored_tables_are_pruned_by_partition_and_by_month(spark, warehouse):
     table = warehouse[BRONZE_ORDERS]
     days = ["01-01", "01-02", "01-03"]

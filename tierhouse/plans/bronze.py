@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import timestamp_literal
 from tierhouse.operators.cleanse import AUDIT_COLUMNS, conform_types, stamp_audit
-from tierhouse.operators.partitions import Grain, rows_since, with_partitions
+from tierhouse.operators.partitions import Grain, with_partitions
 from tierhouse.plans.resume import refresh
 from tierhouse.run import Run
+from tierhouse.sources.landing import filter_skipping_files
 from tierhouse.sources.table import Table, TableSpec
 
 
@@ -34,8 +35,10 @@ def refresh_bronze(source: DataFrame, table: Table, run: Run) -> None:
     """
 
     def rows_from(first_day: date | None) -> DataFrame:
-        taken = rows_since(source, table.spec.time_column, first_day) if first_day else source
-        return bronze_rows(taken, table.spec, run)
+        if first_day is None:
+            return bronze_rows(source, table.spec, run)
+        increment = filter_skipping_files(source, F.col(table.spec.time_column) >= first_day)
+        return bronze_rows(increment, table.spec, run)
 
     refresh(table, run, rows_from)
 
@@ -51,4 +54,5 @@ def backfill(
         date(year, month, first),
         timestamp_literal(datetime.combine(date(year, month, last), time.max)),
     )
-    table.overwrite_partitions(bronze_rows(source.where(in_period), table.spec, run))
+    reloaded = filter_skipping_files(source, in_period)
+    table.overwrite_partitions(bronze_rows(reloaded, table.spec, run))

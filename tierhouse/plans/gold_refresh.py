@@ -1,7 +1,9 @@
 """Deciding which Gold months are out of date, and recomputing them from Silver."""
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Sequence
 from contextlib import nullcontext
+from datetime import date
 from enum import StrEnum
 from functools import cache, partial
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import in_months
 from tierhouse.operators.cleanse import reject_incomplete
 from tierhouse.operators.incremental import changed_months, distinct_months
-from tierhouse.operators.partitions import Period, rows_since
+from tierhouse.operators.partitions import Period
 from tierhouse.plans.gold import as_gold, customer_monthly, daily_sales
 from tierhouse.plans.resume import rebuilds, resume_point
 from tierhouse.plans.silver import REQUIRED_IN_ORDERS, latest_customers, latest_orders
@@ -29,6 +31,8 @@ from tierhouse.session import side_by_side
 from tierhouse.sources.progress import InputStamps, record_progress, unprocessed_partitions
 from tierhouse.sources.table import Table, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 class GoldScope(StrEnum):
     """Which months an incremental run recomputes."""
@@ -69,8 +73,8 @@ def _refresh_open_months(warehouse: Warehouse, run: Run, spec: TableSpec) -> Non
     if first_day is None:
         _refresh_changed_months(warehouse, run, [spec])
         return
-    versions = _versions_deciding(warehouse[SILVER_ORDERS], F.col("order_date") >= first_day)
-    orders = rows_since(latest_orders(versions), "order_date", first_day)
+    log.info("%s: recomputing the months from %s", spec.name, first_day)
+    orders = _current_orders(warehouse[SILVER_ORDERS], F.col("order_date") >= first_day, first_day)
     table.overwrite_partitions(_gold_rows(warehouse, spec, orders, run))
 
 
@@ -80,18 +84,20 @@ def _refresh_changed_months(warehouse: Warehouse, run: Run, specs: Sequence[Tabl
     whole = [spec for spec in specs if rebuilds(warehouse[spec], run) or warehouse[spec].is_empty()]
     stale = _stale_months(warehouse, {spec: inputs[spec] for spec in specs if spec not in whole})
 
-    silver = warehouse[SILVER_ORDERS]
+    silver, needed = warehouse[SILVER_ORDERS], set().union(*stale.values())
     if whole:
         orders = latest_orders(silver.read())
     else:
-        wanted = in_months("order_date", set().union(*stale.values()))
-        orders = latest_orders(_versions_deciding(silver, wanted)).where(wanted)
+        earliest = min(filter(None, needed), default=date.min)
+        orders = _current_orders(silver, in_months("order_date", needed), earliest)
 
     def write(spec: TableSpec) -> None:
         table = warehouse[spec]
         if spec in whole:
+            log.info("%s: computing every month", spec.name)
             table.full_refresh(_gold_rows(warehouse, spec, orders, run))
         elif months := stale[spec]:
+            log.info("%s: recomputing %d months", spec.name, len(months))
             rows = _gold_rows(warehouse, spec, orders.where(in_months("order_date", months)), run)
             table.overwrite_partitions(rows, covering=months)
         record_progress(table, inputs[spec])
@@ -108,20 +114,23 @@ def _stale_months(
     months_of_orders = cache(partial(_months_of_changed_orders, warehouse))
     stale = {}
     for spec, stamps in inputs.items():
+        published = frozenset(warehouse[spec].periods())
         days = unprocessed_partitions(warehouse[spec], stamps)
-        months = months_of_orders(frozenset(days[SILVER_ORDERS.name]))
+        months = set(months_of_orders(frozenset(days[SILVER_ORDERS.name]), published))
         if any(days[name] >= partitions.keys() for name, partitions in stamps.items()):
             # A rebuilt input may have lost keys, which leave no trace of their months.
-            months = months | warehouse[spec].periods()
+            months |= published
         if customer_days := days.get(SILVER_CUSTOMERS.name):
             customers = warehouse[SILVER_CUSTOMERS].read(customer_days).select("customer_id")
-            months = _with_months_of(warehouse, customers, months)
+            months |= _months_holding(warehouse, customers, ~in_months("order_date", months))
         stale[spec] = months
     return stale
 
 
-def _months_of_changed_orders(warehouse: Warehouse, days: Collection[Period]) -> set[Period]:
-    """The months that orders changed on these days are in now, or were in before.
+def _months_of_changed_orders(
+    warehouse: Warehouse, days: frozenset[Period], published: frozenset[Period]
+) -> set[Period]:
+    """The months that orders changed on these days are in now, or were published in before.
 
     Rewriting a day drops its superseded versions from Silver, and with them the trace of a month
     that an order has left. Bronze still has those versions.
@@ -131,24 +140,31 @@ def _months_of_changed_orders(warehouse: Warehouse, days: Collection[Period]) ->
     kept = warehouse[SILVER_ORDERS].read(days)
     delivered = reject_incomplete(warehouse[BRONZE_ORDERS].read(days), REQUIRED_IN_ORDERS)
     dates = kept.select("order_date").union(delivered.select("order_date"))
-    return _with_months_of(warehouse, kept.select("order_id"), distinct_months(dates, "order_date"))
+    months = distinct_months(dates, "order_date")
+    if others := published - months:
+        keys = kept.select("order_id")
+        months |= _months_holding(warehouse, keys, in_months("order_date", others))
+    return months
 
 
-def _with_months_of(warehouse: Warehouse, keys: DataFrame, months: set[Period]) -> set[Period]:
-    """Add the months in which changed keys have a version, searching only those not yet listed."""
-    elsewhere = warehouse[SILVER_ORDERS].read().where(~in_months("order_date", months))
-    touched = changed_months(elsewhere, "order_date", {"changed_keys": keys})
-    return months | distinct_months(touched, "month_start")
+def _months_holding(warehouse: Warehouse, keys: DataFrame, searched: Column) -> set[Period]:
+    """The months in which the keys have a version, among the `searched` Silver orders."""
+    versions = warehouse[SILVER_ORDERS].read().where(searched)
+    return distinct_months(changed_months(versions, "order_date", {"keys": keys}), "month_start")
 
 
-def _versions_deciding(silver: Table, wanted: Column) -> DataFrame:
-    """Read the Silver days needed to tell which of the `wanted` versions are current.
+def _current_orders(silver: Table, wanted: Column, earliest: date) -> DataFrame:
+    """The current orders on `wanted` dates, which begin at `earliest`.
 
     An order's date can change, so dates can be narrowed only after versions are chosen. But only
-    a later version can supersede one, so the days before the earliest wanted version are skipped.
+    a later version can supersede one, so the days before the first wanted version are skipped.
+    Finding that day takes a pass, which is spared if the dates reach back before Silver's start.
     """
-    days = silver.read().where(wanted).selectExpr(silver.spec.grain.first_day_sql).distinct()
-    found = [row[0] for row in days.collect()]
-    if None in found:
-        return silver.read()
-    return silver.read_since(min(found)) if found else silver.read([])
+    days = silver.periods()
+    if earliest > min(filter(None, days), default=date.max):
+        holding = silver.read().where(wanted).selectExpr(silver.spec.grain.first_day_sql)
+        found = {row[0] for row in holding.distinct().collect()}
+        if None not in found:
+            first_day = min(found, default=date.max)
+            days = {day for day in days if day and day >= first_day}
+    return latest_orders(silver.read(days)).where(wanted)

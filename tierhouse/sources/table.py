@@ -115,8 +115,7 @@ class Table:
     def periods(self) -> set[Period]:
         """The partitions that have a folder. This lists folders only, never data files."""
         pattern = "/".join([self.path, *(f"{part}=*" for part in self.spec.grain.columns)])
-        matches = map(_DATED_FOLDER.search, matching_paths(self.spark, pattern))
-        return {match and date(*map(int, match.groups("1"))) for match in matches}
+        return set(map(_period_of_folder, matching_paths(self.spark, pattern)))
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """Read the table, or only list and read some partitions. What is absent reads as empty."""
@@ -148,17 +147,17 @@ class Table:
         return self.read().isEmpty()
 
     def files(self, periods: Collection[Period] | None = None) -> DataFrame:
-        """List the data files with their `path`, `length` and partition columns, opening none."""
+        """List each data file's `path`, `modificationTime`, `length` and partition; open none."""
         return self._select(periods, self._files_in)
 
     def stamps(self, periods: Collection[Period] | None = None) -> dict[Period, str]:
         """A token per partition that changes whenever the partition is written.
 
-        It is the name of one of its files: Spark puts a new identifier into the file names of
-        every write.
+        It is the time and name of the newest file; Spark gives the files of every write new names.
         """
+        stamp = "max(unix_millis(modificationTime) || ' ' || substring_index(path, '/', -1))"
         partitions = self.files(periods).groupBy(F.expr(self.spec.grain.first_day_sql))
-        return dict(partitions.agg(F.expr("substring_index(max(path), '/', -1)")).collect())
+        return dict(partitions.agg(F.expr(stamp)).collect())
 
     def full_refresh(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving nothing of what it held."""
@@ -180,12 +179,12 @@ class Table:
             raise ValueError(f"{self.name} has no partitions; use full_refresh")
         self._require_columns(rows, self.schema)
         stored = self.periods()
-        if stored:
-            self._require_columns(rows, self._stored_columns(next(iter(stored))))
+        self._require_columns(rows, self._stored_columns(stored))
         before = self.stamps(covering) if stored.intersection(covering) else {}
         self._write(rows, "dynamic")
         if before:
-            for period, _ in before.items() & self.stamps(before.keys()).items():
+            not_rewritten = before.items() & self.stamps(before.keys()).items()
+            for period, _ in not_rewritten:
                 self._empty_partition(period)
 
     def arrange_for_writing(self, rows: DataFrame) -> DataFrame:
@@ -203,7 +202,8 @@ class Table:
 
     def _files_in(self, folders: list[str]) -> DataFrame:
         parts = "".join(f", {part} int" for part in self.spec.partition_columns)
-        nothing = literal_table(self.spark, [], f"path string, length bigint{parts}")
+        columns = f"path string, modificationTime timestamp, length bigint{parts}"
+        nothing = literal_table(self.spark, [], columns)
         if not folders:
             return nothing
         # Spark infers the partition columns from the files, so it misses them if there are none.
@@ -238,9 +238,13 @@ class Table:
         )
         return "/".join([self.path, *levels])
 
-    def _stored_columns(self, period: Period) -> list[StructField]:
-        in_files = self.spark.read.parquet(self._folder(period)).schema
-        return [*in_files, *(self.schema[part] for part in self.spec.partition_columns)]
+    def _stored_columns(self, stored: Collection[Period]) -> list[StructField]:
+        """The columns of any one stored file; the declared ones if there is no file."""
+        for period in stored:
+            if files := matching_paths(self.spark, f"{self._folder(period)}/*.parquet"):
+                in_file = self.spark.read.parquet(files[0]).schema
+                return [*in_file, *(self.schema[part] for part in self.spec.partition_columns)]
+        return self.schema.fields
 
     def _require_columns(self, rows: DataFrame, columns: Iterable[StructField]) -> None:
         expected = {column.name: column.dataType.simpleString() for column in columns}
@@ -253,3 +257,10 @@ class Table:
                 problems.append(f"{name} is {sql_type} instead of {expected[name]}")
         if problems:
             raise SchemaDriftError(f"refusing to write {self.name}: {'; '.join(problems)}")
+
+
+def _period_of_folder(folder: str) -> Period:
+    if match := _DATED_FOLDER.search(folder):
+        year, month, day = match.groups(default="1")
+        return date(int(year), int(month), int(day))
+    return None
