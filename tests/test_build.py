@@ -289,6 +289,8 @@ def test_a_load_that_died_while_committing_is_completed(warehouse, monkeypatch,
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(Table, "_write", commit_only_the_newest_day)
             load_bronze(table, orders)
+        with pytest.raises(FileNotFoundError, match="bronze_orders"):
+            run(warehouse, orders, tables=[ORDER_STATUSES, SILVER_ORDERS])
         assert len(load_bronze(table, orders)) == len(orders)
 
     files = files_of(table)

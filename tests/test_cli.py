@@ -14,7 +14,7 @@ def test_build_backfill_check_and_publish(spark, warehouse, tmp_path, capsys):
 
     options = ["--as-of", "2024-03-11", "--run-id", "first", "--seed", str(seed), "--gate"]
     assert main(["build", *root, *landing, *options]) == 0
-    assert capsys.readouterr().out.count("passed") == 7
+    assert capsys.readouterr().out.count("written, 0 of its checks failed") == 7
 
     assert main(["backfill", *root, *landing, "bronze_orders", "2024", "1"]) == 0
     assert main(["check", *root, "--select", "bronze"]) == CHECKS_FAILED

@@ -15,7 +15,7 @@ from tierhouse.scratch import cut_lineage, shared_folder
 from tierhouse.sources.landing import read_source
 from tierhouse.sources.literals import literal_table
 from tierhouse.sources.seeds import load_seed
-from tierhouse.sources.table import ProtectedTableError, SchemaDriftError, TableSpec
+from tierhouse.sources.table import ProtectedTableError, SchemaDriftError, Table, TableSpec
 from tierhouse.sources.upsert import upsert
 
 NOTES = TableSpec("notes", "k bigint, version bigint, d date", time_column="d")
@@ -138,6 +138,21 @@ def test_repeating_an_interrupted_upsert_removes_the_copy_that_it_left(table):
     assert [row for row in content(table) if row[0] == 1] == moved
 
 
+def test_an_upsert_that_died_while_swapping_a_partition_loses_no_row(table, monkeypatch):
+    def drop_and_die(self, _rows, _overwrite_mode):
+        self._empty_partition(SECOND)
+        raise KeyboardInterrupt
+
+    def offer(*rows):
+        upsert(table, literal_table(table.spark, rows, NOTES.columns), ["k"], ["version", "d"])
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_write", drop_and_die)
+        offer((2, 2, SECOND))
+    offer()
+    assert content(table) == [(None, 1, SECOND), (1, 1, FIRST), (2, 2, SECOND), (3, 1, None)]
+
+
 def test_the_profile_matches_the_storage(table):
     notes(table, [(7, 1, FIRST)]).write.parquet(table.path, "append", NOTES.partition_columns)
     table.overwrite_partitions(notes(table, []), covering={SECOND})

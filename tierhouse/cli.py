@@ -56,8 +56,10 @@ def _build(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
         gate=options.gate,
         gold_scope=options.gold_scope,
     )
-    for table in (*report.built, *report.skipped):
-        print(f"{table}: {report.outcome(table)}")
+    for table in report.built:
+        print(f"{table}: written, {len(report.failures(table))} of its checks failed")
+    for table in report.skipped:
+        print(f"{table}: skipped")
     return CHECKS_FAILED if report.failures() else 0
 
 

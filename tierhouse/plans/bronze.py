@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import timestamp_literal
 from tierhouse.operators.cleanse import AUDIT_COLUMNS, conform_types, stamp_audit
 from tierhouse.operators.partitions import Grain, with_partitions
-from tierhouse.plans.resume import refresh
+from tierhouse.plans.resume import load, resume_point
 from tierhouse.run import Run
 from tierhouse.sources.landing import filter_skipping_files
 from tierhouse.sources.table import Table, TableSpec
@@ -33,14 +33,10 @@ def refresh_bronze(source: DataFrame, table: Table, run: Run) -> None:
     Rows that land later than the lookback, or without a time, are not picked up by later runs.
     A wider lookback, a backfill or a full refresh recovers them.
     """
-
-    def rows_from(first_day: date | None) -> DataFrame:
-        if first_day is None:
-            return bronze_rows(source, table.spec, run)
-        increment = filter_skipping_files(source, F.col(table.spec.time_column) >= first_day)
-        return bronze_rows(increment, table.spec, run)
-
-    refresh(table, run, rows_from)
+    first_day = resume_point(table, run)
+    if first_day is not None:
+        source = filter_skipping_files(source, F.col(table.spec.time_column) >= first_day)
+    load(table, bronze_rows(source, table.spec, run), first_day)
 
 
 def backfill(

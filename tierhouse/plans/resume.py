@@ -1,7 +1,6 @@
-"""Where an incremental table picks up, and the refresh that all such tables share."""
+"""Where an incremental table picks up, and the write that all such tables share."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from tierhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_FULL_LOAD = "everything"
+FULL_LOAD = "everything"
 
 
 def rebuilds(table: Table, run: Run) -> bool:
@@ -33,30 +32,36 @@ def resume_point(table: Table, run: Run) -> date | None:
 
     Only the table's newest partition is read to find it.
     """
-    newest = None if rebuilds(table, run) else table.newest_partition(until=run.horizon)
+    unfinished = unfinished_load(table)
+    if rebuilds(table, run) or unfinished == FULL_LOAD:
+        return None
+    newest = table.newest_partition(until=run.horizon)
     if newest is None:
         return None
-    return table.spec.grain.floor(first_day_to_read(newest, table.spec.time_column, run))
+    first_day = table.spec.grain.floor(first_day_to_read(newest, table.spec.time_column, run))
+    return min(first_day, date.fromisoformat(unfinished)) if unfinished else first_day
+
+
+def unfinished_load(table: Table) -> str:
+    """Where an interrupted load of the table began: a date or `FULL_LOAD`. Empty if none did."""
+    return read_text(table.spark, _note_of(table))
 
 
-def refresh(table: Table, run: Run, rows_from: Callable[[date | None], DataFrame]) -> None:
-    """Replace a table's partitions from its resume point on with `rows_from` that point.
+def load(table: Table, rows: DataFrame, first_day: date | None) -> None:
+    """Store the rows of a full load, or those of the partitions from `first_day` on.
 
     An application that dies while committing can leave new partitions beside missing ones, and so
-    a high-water mark that lies too far ahead. The resume point is therefore noted in a file beside
-    the table until the write has finished, and the next run starts no later than that.
+    a high-water mark that lies too far ahead. Until the write has succeeded, a note beside the
+    table therefore tells the next run where this one began.
     """
-    note = f"{table.path}.unfinished"
-    unfinished = read_text(table.spark, note)
-    first_day = None if unfinished == _FULL_LOAD else resume_point(table, run)
-    if first_day and unfinished:
-        first_day = min(first_day, date.fromisoformat(unfinished))
-    log.info("%s: loading %s", table.name, f"from {first_day}" if first_day else _FULL_LOAD)
-
-    rows = rows_from(first_day)
-    write_text(table.spark, note, str(first_day or _FULL_LOAD))
+    log.info("%s: loading %s", table.name, f"from {first_day}" if first_day else FULL_LOAD)
+    write_text(table.spark, _note_of(table), str(first_day or FULL_LOAD))
     if first_day is None and not table.spec.protected:
         table.full_refresh(rows)
     else:
         table.overwrite_partitions(rows)
-    write_text(table.spark, note, "")
+    write_text(table.spark, _note_of(table), "")
+
+
+def _note_of(table: Table) -> str:
+    return f"{table.path}.resume"

@@ -5,7 +5,6 @@ one current.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,14 @@ from tierhouse.operators.cleanse import (
 )
 from tierhouse.operators.partitions import day_partitions
 from tierhouse.operators.versions import latest_version
-from tierhouse.plans.resume import first_day_to_read, rebuilds, refresh
+from tierhouse.plans.resume import (
+    FULL_LOAD,
+    first_day_to_read,
+    load,
+    rebuilds,
+    resume_point,
+    unfinished_load,
+)
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, SILVER_ORDERS
 from tierhouse.run import Run
 from tierhouse.sources.table import Table
@@ -115,11 +121,9 @@ def refresh_silver(
     Older days are never rewritten, however old the key that changed, so the work follows the size
     of the increment. The versions that they hold may be superseded: readers keep the latest.
     """
-
-    def rows_from(first_day: date | None) -> DataFrame:
-        return transform(bronze.read_since(first_day) if first_day else bronze.read())
-
-    refresh(silver, run, rows_from)
+    first_day = resume_point(silver, run)
+    taken = bronze.read() if first_day is None else bronze.read_since(first_day)
+    load(silver, transform(taken), first_day)
 
 
 def upsert_orders(versions: DataFrame, table: Table) -> None:
@@ -136,8 +140,8 @@ def upsert_customers(versions: DataFrame, table: Table) -> None:
 
 def silver_by_business_date(bronze: Table, target: Table, run: Run) -> None:
     """Refresh single-version orders, rewriting only the order dates with a change."""
-    if rebuilds(target, run) or target.is_empty():
-        target.full_refresh(target.with_partitions(current_orders(bronze.read())))
+    if rebuilds(target, run) or unfinished_load(target) == FULL_LOAD or target.is_empty():
+        load(target, target.with_partitions(current_orders(bronze.read())), first_day=None)
     else:
         first_day = first_day_to_read(target.read(), "updated_at", run)
         upsert_orders(bronze.read_since(first_day), target)

@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from tierhouse.operators.partitions import Grain
+from tierhouse.plans.resume import unfinished_load
 from tierhouse.scratch import scratch_folder
 from tierhouse.sources.table import Table, TableSpec
 
@@ -203,6 +204,8 @@ class Warehouse:
         return spec.under(self.spark, self.root)
 
     def require(self, specs: Collection[TableSpec]) -> None:
-        """Raise unless all these tables have been built."""
-        if missing := sorted(spec.name for spec in specs if not self[spec].exists()):
-            raise FileNotFoundError(f"build {', '.join(missing)} under {self.root} first")
+        """Raise unless all these tables have been built, and their last load has finished."""
+        tables = (self[spec] for spec in specs)
+        missing = [table.name for table in tables if not table.exists() or unfinished_load(table)]
+        if missing:
+            raise FileNotFoundError(f"build {', '.join(sorted(missing))} under {self.root} first")

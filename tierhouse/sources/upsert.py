@@ -1,15 +1,23 @@
 """Merging new versions into a table that holds one row per key, without `MERGE`."""
 
+import json
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import join_matching_nulls
+from tierhouse.operators.partitions import Period
 from tierhouse.operators.versions import latest_version
 from tierhouse.scratch import cached
+from tierhouse.sources.folders import read_text, write_text
 from tierhouse.sources.table import Table
 
+# Inside the table's folder, where the underscore hides them from readers.
+_STAGED_ROWS = "_staged/rows"
+_STAGED_PERIODS = "_staged/periods.json"
+
 
 def upsert(table: Table, versions: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> None:
     """Store each key's greatest version by `ranking`, unless the stored one is as great.
@@ -22,6 +30,7 @@ def upsert(table: Table, versions: DataFrame, keys: Sequence[str], ranking: Sequ
     def latest(rows: DataFrame) -> DataFrame:
         return latest_version(rows, keys, ranking[0], ranking[1:])
 
+    _commit_staged(table)
     offered = latest(versions)
     if not table.periods():
         table.overwrite_partitions(table.with_partitions(offered))
@@ -43,4 +52,24 @@ def upsert(table: Table, versions: DataFrame, keys: Sequence[str], ranking: Sequ
         if touched:
             kept = table.read(touched).select(versions.columns)
             merged = latest(kept.union(winners.select(versions.columns)))
-            table.overwrite_partitions(table.with_partitions(merged), covering=touched)
+            _stage(table, table.with_partitions(merged), touched)
+    _commit_staged(table)
+
+
+def _stage(table: Table, merged: DataFrame, periods: set[Period]) -> None:
+    """Save the new content of some partitions before any of them is replaced.
+
+    The table holds the only copy of their unchanged rows, and an overwrite drops a partition before
+    it moves the new one in. If the application dies in between, the next upsert finishes the job.
+    """
+    merged.write.parquet(f"{table.path}/{_STAGED_ROWS}", mode="overwrite")
+    listed = json.dumps([period and period.isoformat() for period in periods])
+    write_text(table.spark, f"{table.path}/{_STAGED_PERIODS}", listed)
+
+
+def _commit_staged(table: Table) -> None:
+    if listed := read_text(table.spark, f"{table.path}/{_STAGED_PERIODS}"):
+        periods = {period and date.fromisoformat(period) for period in json.loads(listed)}
+        merged = table.spark.read.schema(table.schema).parquet(f"{table.path}/{_STAGED_ROWS}")
+        table.overwrite_partitions(merged, covering=periods)
+        write_text(table.spark, f"{table.path}/{_STAGED_PERIODS}", "")
