@@ -82,18 +82,13 @@ def orders_frame(spark, rows):
     return literal_table(spark, rows, RAW_ORDERS.columns)
 
 
-def customers_frame(spark, rows):
-    return literal_table(spark, rows, RAW_CUSTOMERS.columns)
-
-
 def statuses_frame(spark):
     return literal_table(spark, STATUSES, STATUS_LIST.columns)
 
 
 def landing(spark, orders=(), customers=()):
-    return Landing(
-        orders_frame(spark, orders), customers_frame(spark, customers), statuses_frame(spark)
-    )
+    rows = {RAW_ORDERS: list(orders), RAW_CUSTOMERS: list(customers), STATUS_LIST: STATUSES}
+    return Landing(lambda source: literal_table(spark, rows[source], source.columns))
 
 
 def write_file(path: Path, table: str, rows) -> None:

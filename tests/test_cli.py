@@ -20,6 +20,8 @@ def test_build_backfill_check_and_publish(spark, warehouse, tmp_path, capsys):
     assert main(["check", *root, "--select", "bronze"]) == CHECKS_FAILED
     assert "6 of 7 checks passed" in capsys.readouterr().out
 
+    assert main(["build", *root, "--landing", str(tmp_path / "absent"), "--select", "gold"]) == 0
+
     assert main(["publish", *root, "trial"]) == 0
     silver = spark.table("trial_silver.silver_orders")
     assert rows_of(silver, "order_id", "status_label", "_run_id") == [(1, "From the seed", "first")]

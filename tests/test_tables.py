@@ -178,6 +178,7 @@ def test_a_seed_keeps_its_text_and_survives_a_bad_edit(warehouse, tmp_path):
         load_seed(str(seed), statuses)
         assert rows_of(statuses.read()) == expected
 
+    # Mistakes made up for the test: a value of the wrong type, and columns in the wrong order.
     swapped_header = "status_label,status_code,is_terminal,step\n"
     for broken in (HEADER + "A,a,maybe,1\n", swapped_header + "a,A,true,1\n"):
         seed.write_text(broken)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_start
-from tierhouse.functions.numbers import AMOUNT, distinct_sketch
+from tierhouse.functions.numbers import AMOUNT
+from tierhouse.functions.sketches import distinct_sketch, merge_lane
 from tierhouse.operators.cleanse import reject_incomplete
 from tierhouse.operators.partitions import Grain, month_partitions
 from tierhouse.sources.table import TableSpec
@@ -28,8 +29,10 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """The rows of `DAILY_BUYER_SKETCHES` for dated current orders."""
     return month_partitions(
         reject_incomplete(orders, ["order_date"])
+        .groupBy("order_date", merge_lane())
+        .agg(F.count("*").alias("orders"), distinct_sketch("customer_id").alias("sketch"))
         .groupBy("order_date")
-        .agg(F.count("*").alias("order_count"), distinct_sketch("customer_id").alias("buyers")),
+        .agg(F.sum("orders").alias("order_count"), F.hll_union_agg("sketch").alias("buyers")),
         "order_date",
     )
 
@@ -67,10 +70,12 @@ def basket_quantiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
 
     return (
         reject_incomplete(orders, ["order_date", "amount"])
-        .groupBy(month_start("order_date").alias("month_start"))
+        .groupBy(month_start("order_date").alias("month_start"), merge_lane())
         .agg(
-            F.count("*").alias("order_count"),
+            F.count("*").alias("orders"),
             F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("month_start")
+        .agg(F.sum("orders").alias("order_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
         .select("month_start", "order_count", *map(percentile, percents))
     )

@@ -37,12 +37,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _build(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
-    spark, folder = warehouse.spark, options.landing
+    landing = Landing.read(warehouse.spark, options.landing)
     if options.seed:
-        statuses = read_seed(spark, options.seed, STATUS_LIST.columns)
-    else:
-        statuses = STATUS_LIST.read(spark, folder)
-    landing = Landing(RAW_ORDERS.read(spark, folder), RAW_CUSTOMERS.read(spark, folder), statuses)
+        seed = read_seed(warehouse.spark, options.seed, STATUS_LIST.columns)
+        landing = landing.replacing(STATUS_LIST, seed)
     report = build(
         landing.as_of(options.as_of) if options.as_of else landing,
         replace(warehouse, protected=options.protect),

@@ -58,8 +58,3 @@ def exact_percent(part: Column, whole: Column | str, places: int) -> Column:
 def share_of_positive(part: Column, whole: Column) -> Column:
     """`part` as an unrounded percentage of `whole`; null unless `whole` is above 0."""
     return F.when(whole > 0, part.cast("double") * 100 / whole.cast("double"))
-
-
-def distinct_sketch(values: Column | str) -> Column:
-    """Aggregate integers to a mergeable HyperLogLog sketch: at most 16 KB, 0.8% standard error."""
-    return F.hll_sketch_agg(values, lgConfigK=14)

@@ -20,24 +20,7 @@ def revenue_forecast(
     a country that sells on fewer than half of its days is forecast 0. `flat` is the yardstick: the
     country's mean over the last `days` days. Unknown customers count under a null country.
     """
-    history = max(7 * weeks, days)
-    offset = F.datediff("order_date", F.lit(first_day))
-    # Older orders only say that a country exists, so they share one slot before the history.
-    spending = (
-        orders.where(offset < days)
-        .groupBy("customer_id", F.greatest(offset, F.lit(-history - 1)).alias("offset"))
-        .agg(F.sum("amount").alias("revenue"))
-    )
-    series = cut_lineage(
-        spending.join(customers.select("customer_id", "country"), "customer_id", "left")
-        .groupBy("country", "offset")
-        .agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
-        .groupBy("country")
-        .agg(F.expr("map_from_entries(collect_list(struct(offset, revenue))) AS by_offset"))
-        .where("array_min(map_keys(by_offset)) < 0")
-        .selectExpr("*", f"explode(sequence({-history}, {days - 1})) AS offset")
-        .selectExpr("country", "offset", "zeroifnull(by_offset[offset]) AS actual")
-    )
+    series = cut_lineage(_daily_series(orders, customers, first_day, max(7 * weeks, days), days))
 
     past, weekday = series.where("offset < 0"), F.pmod("offset", F.lit(7))
     totals = past.groupBy("offset").agg(F.sum("actual").alias("total"))
@@ -56,6 +39,33 @@ def revenue_forecast(
     )
 
 
+def _daily_series(
+    orders: DataFrame, customers: DataFrame, first_day: date, days_before: int, days: int
+) -> DataFrame:
+    """Each country's `actual` revenue on every day around `first_day`, by `offset` from it.
+
+    Only countries with an order before `first_day` have a series. Days without orders are 0.
+    """
+    offset = F.datediff("order_date", F.lit(first_day))
+    # Older orders only say that a country exists, so they share one slot. That leaves a customer
+    # or a country at most one row per day of the series.
+    spending = (
+        orders.where(offset < days)
+        .groupBy("customer_id", F.greatest(offset, F.lit(-days_before - 1)).alias("offset"))
+        .agg(F.sum("amount").alias("revenue"))
+    )
+    return (
+        spending.join(customers.select("customer_id", "country"), "customer_id", "left")
+        .groupBy("country", "offset")
+        .agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
+        .groupBy("country")
+        .agg(F.expr("map_from_entries(collect_list(struct(offset, revenue))) AS by_offset"))
+        .where("array_min(map_keys(by_offset)) < 0")
+        .selectExpr("*", f"explode(sequence({-days_before}, {days - 1})) AS offset")
+        .selectExpr("country", "offset", "zeroifnull(by_offset[offset]) AS actual")
+    )
+
+
 @dataclass(frozen=True)
 class ForecastError:
     """Summed absolute errors on the held-out days: of the forecast, and of the flat yardstick."""

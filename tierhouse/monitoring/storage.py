@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_start
-from tierhouse.functions.numbers import distinct_sketch, rounded_percent
+from tierhouse.functions.numbers import rounded_percent
+from tierhouse.functions.sketches import distinct_sketch, merge_lane
 from tierhouse.operators.cleanse import reject_incomplete
 from tierhouse.operators.partitions import Grain
+from tierhouse.sources.literals import literal_table
 from tierhouse.sources.table import Table
 
 
@@ -62,18 +64,30 @@ def rewrite_cost_profile(
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, count rows and nulls and estimate the distinct values, all in one scan."""
 
-    def profile(name: str) -> Column:
+    def summary(name: str) -> Column:
         # Sketches take only integers and text, and skip empty text, so they get a hash.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(hashed)).alias("approx_distinct"),
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+            distinct_sketch(hashed).alias("sketch"),
         )
 
-    profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    # The names alone give the columns of an empty table their rows.
+    names = literal_table(rows.sparkSession, zip(rows.columns), "column_name string")
+    return (
+        rows.groupBy(merge_lane())
+        .agg(F.array(*map(summary, rows.columns)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
+            F.zeroifnull(F.sum("nulls")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def superseded_versions(silver: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -7,6 +8,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.sketches import merge_lane
+
 MAX_BROADCAST_ROWS = 10_000
 HOT_KEY_SHARE = 0.01
 
@@ -30,9 +33,9 @@ def salted_join(
     """Join rows to a large table with one row per key, spreading each hot key over many tasks.
 
     Adaptive execution cannot split a skewed join whose other side has just been aggregated on
-    the join key, which is how such tables come about. So a sketch of the keys, computed
-    at once, finds those that hold over 1% of the rows (at most 100). Their rows are salted
-    and only their partners are copied.
+    the join key, which is how such tables come about. So this call first runs a job that sketches
+    the keys, to find those that hold over about 1% of the rows (at most 100). Their rows are
+    salted and only their partners are copied.
 
     The salt is the number of the input partition: unlike a hash of the row it also spreads exact
     copies, and unlike a random number it is the same when a lost task runs again.
@@ -60,8 +63,11 @@ def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
     """The values of a SQL expression that hold over `HOT_KEY_SHARE` of the rows, by a sketch."""
     most = int(1 / HOT_KEY_SHARE)
     sketch = f"approx_top_k({expression}, {most}, {10 * most})"
-    total, candidates = rows.selectExpr("count(*)", sketch).first()
-    return [value for value, count in candidates if count > HOT_KEY_SHARE * total]
+    total, counts = 0, Counter()
+    for _, size, top in rows.groupBy(merge_lane()).agg(F.count("*"), F.expr(sketch)).collect():
+        total += size
+        counts.update(dict(top))
+    return [value for value, count in counts.most_common(most) if count > HOT_KEY_SHARE * total]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -165,20 +165,22 @@ def _refresh_layer(
 ) -> None:
     if specs[0].layer == "gold":
         refresh_gold(warehouse, specs, run, scope)
-        return
-
-    def label_orders(bronze: DataFrame) -> DataFrame:
-        return silver_orders(bronze, warehouse[ORDER_STATUSES].read())
-
-    jobs = {
-        ORDER_STATUSES: partial(store_seed, landing.statuses),
-        BRONZE_ORDERS: partial(refresh_bronze, landing.orders, run=run),
-        BRONZE_CUSTOMERS: partial(refresh_bronze, landing.customers, run=run),
-        SILVER_ORDERS: partial(
-            refresh_silver, warehouse[BRONZE_ORDERS], transform=label_orders, run=run
-        ),
-        SILVER_CUSTOMERS: partial(
-            refresh_silver, warehouse[BRONZE_CUSTOMERS], transform=silver_customers, run=run
-        ),
-    }
-    side_by_side(warehouse.spark, lambda spec: jobs[spec](warehouse[spec]), specs)
+    else:
+        side_by_side(warehouse.spark, partial(_refresh_table, landing, warehouse, run), specs)
+
+
+def _refresh_table(landing: Landing, warehouse: Warehouse, run: Run, spec: TableSpec) -> None:
+    table = warehouse[spec]
+    if spec == ORDER_STATUSES:
+        store_seed(landing.statuses, table)
+    elif spec == BRONZE_ORDERS:
+        refresh_bronze(landing.orders, table, run)
+    elif spec == BRONZE_CUSTOMERS:
+        refresh_bronze(landing.customers, table, run)
+    elif spec == SILVER_ORDERS:
+        labelled = partial(silver_orders, statuses=warehouse[ORDER_STATUSES].read())
+        refresh_silver(warehouse[BRONZE_ORDERS], table, labelled, run)
+    elif spec == SILVER_CUSTOMERS:
+        refresh_silver(warehouse[BRONZE_CUSTOMERS], table, silver_customers, run)
+    else:
+        raise ValueError(f"no job loads {spec.name}")

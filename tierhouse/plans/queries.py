@@ -128,7 +128,7 @@ def build_with_check_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = reject_incomplete(landing.orders, landing.orders.columns)
     scenarios = {
         "raw": landing,
-        "screened": replace(landing, orders=complete.where(rejection_reason().isNull())),
+        "screened": landing.replacing(RAW_ORDERS, complete.where(rejection_reason().isNull())),
     }
 
     def outcomes(scenario: str) -> list[tuple]:

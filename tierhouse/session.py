@@ -36,7 +36,11 @@ def local_session(
     """Start a session for one machine, with any further `settings`."""
     sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tierhouse")
-    return builder.config(map={**_LOCAL_SETTINGS, **sizes, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_LOCAL_SETTINGS, **sizes, **(settings or {})}).getOrCreate()
+    # A checksum file beside each local file would double the number of files to create.
+    file_system = spark._jvm.org.apache.hadoop.fs.FileSystem
+    file_system.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
 
 
 def side_by_side(

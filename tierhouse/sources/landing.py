@@ -1,8 +1,10 @@
 """The landing zone: what the source systems deliver, read with declared schemas."""
 
 import re
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cache
 from typing import Self
 
 from pyspark.errors import AnalysisException
@@ -101,22 +103,43 @@ def _file_time(rows: DataFrame) -> Column | None:
 
 @dataclass(frozen=True)
 class Landing:
-    """The three inputs of the warehouse."""
+    """The inputs of the warehouse, given as a function from a source to its rows.
 
-    orders: DataFrame
-    customers: DataFrame
-    statuses: DataFrame
+    A source is opened only when a job asks for it, so a run of Silver or Gold alone never lists
+    the landing files.
+    """
+
+    rows_of: Callable[[Source], DataFrame]
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        """Read all three from one folder."""
-        sources = (RAW_ORDERS, RAW_CUSTOMERS, STATUS_LIST)
-        return cls(*(source.read(spark, folder) for source in sources))
+        """Take every source from one folder."""
+        return cls(cache(lambda source: source.read(spark, folder)))
+
+    @property
+    def orders(self) -> DataFrame:
+        """The delivered order versions."""
+        return self.rows_of(RAW_ORDERS)
+
+    @property
+    def customers(self) -> DataFrame:
+        """The delivered customer versions."""
+        return self.rows_of(RAW_CUSTOMERS)
 
-    def as_of(self, moment: date | datetime) -> Self:
+    @property
+    def statuses(self) -> DataFrame:
+        """The status list."""
+        return self.rows_of(STATUS_LIST)
+
+    def replacing(self, replaced: Source, rows: DataFrame) -> "Landing":
+        """The same inputs, with other rows for one source."""
+        return Landing(lambda source: rows if source == replaced else self.rows_of(source))
+
+    def as_of(self, moment: date | datetime) -> "Landing":
         """The landing zone as it was at `moment`, to repeat a past run or to pin a current one."""
-        return replace(
-            self,
-            orders=landed_before(self.orders, moment),
-            customers=landed_before(self.customers, moment),
-        )
+
+        def seen(source: Source) -> DataFrame:
+            rows = self.rows_of(source)
+            return rows if source == STATUS_LIST else landed_before(rows, moment)
+
+        return Landing(seen)
