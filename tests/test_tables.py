@@ -67,6 +67,22 @@ def test_covered_partitions_that_get_no_row_are_emptied(table):
     assert rows_of(table.newest_partition(), "d") == [(FIRST,)]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    table = NOTES.under(session, str(tmp_path))
+    rows = session.range(0, 200_000, numPartitions=8).selectExpr(
+        "id AS k", "xxhash64(id) AS version", f"if(id < 9, DATE '{FIRST}', DATE '{SECOND}') AS d"
+    )
+    table.full_refresh(table.with_partitions(rows))
+    files = files_of(table)
+    assert len(files["year=2024/month=1/day=1"]) == 1
+    assert len(files["year=2024/month=1/day=2"]) >= 4
+    assert table.read().count() == 200_000
+
+
 def test_a_failed_overwrite_changes_no_file(table):
     files = files_of(table)
     doomed = table.read().withColumn("version", F.expr("if(k = 2, raise_error('broken'), 9L)"))

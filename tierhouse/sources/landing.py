@@ -1,19 +1,18 @@
 """The landing zone: what the source systems deliver, read with declared schemas."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cache
 from typing import Self
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.dates import timestamp_literal
 from tierhouse.operators.cleanse import conform_types
+from tierhouse.sources.origins import file_time
 
 
 def read_source(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
@@ -79,28 +78,13 @@ def filter_skipping_files(rows: DataFrame, condition: Column) -> DataFrame:
     every column of the whole history. Here a first pass reads just the condition's columns, to
     find the span of file times that holds all matches. The result is that of a plain filter.
     """
-    written = _file_time(rows)
+    written = file_time(rows)
     if written is None:
         return rows.where(condition)
     first, last = rows.where(condition).agg(F.min(written), F.max(written)).first()
     return rows.where(condition & written.between(first, last))
 
 
-def _file_time(rows: DataFrame) -> Column | None:
-    """When each row's file was written, if the rows come straight from files.
-
-    Spark offers that column after joins and deduplications too, where it can be null or arbitrary.
-    """
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    steps = set(re.findall(r"^\W*(\w+)", plan, re.MULTILINE))
-    if not steps <= {"Relation", "SubqueryAlias", "Project", "Filter"}:
-        return None
-    try:
-        return F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
-    except AnalysisException:
-        return None
-
-
 @dataclass(frozen=True)
 class Landing:
     """The inputs of the warehouse, given as a function from a source to its rows.

@@ -18,11 +18,14 @@ from tierhouse.functions.dates import among_dates
 from tierhouse.operators.partitions import Grain, Period, with_partitions
 from tierhouse.sources.folders import matching_paths
 from tierhouse.sources.literals import literal_table
+from tierhouse.sources.origins import fits_one_task
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATED_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)(?:/day=(\d+))?$")
 
+_SMALL_TABLE_WRITERS = 8
+
 
 class SchemaDriftError(ValueError):
     """The offered rows do not have the columns of the table. Nothing was written."""
@@ -190,6 +193,9 @@ class Table:
     def arrange_for_writing(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition gets one file and a large one many tasks."""
         rows, parts = rows.select(self.schema.names), self.spec.partition_columns
+        if parts and fits_one_task(rows):
+            # Nothing needs splitting, and rebalancing would leave one task to create every file.
+            return rows.repartition(_SMALL_TABLE_WRITERS, *parts)
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.hint("rebalance", *parts)
         # Spark ignores that hint without adaptive execution, which stateful streams switch off.
