@@ -59,21 +59,27 @@ def count_tokens(
     with Workspace(spark, "token-counts") as work:
         size = F.octet_length("text").cast("long").alias("n_bytes")
         digests = work.store(texts.select("doc_id", "digest", size)).rows
-        wanted = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        misses = work.store(wanted.join(stored_counts(), "digest", "left_anti"))
+        firsts = digests.groupBy("digest", "doc_id").count()
+        firsts = firsts.groupBy("digest").agg(F.min(F.struct("count", "doc_id")).alias("first"))
+        misses = work.store(
+            firsts.join(stored_counts(), "digest", "left_anti"), most_repeats=F.max("first.count")
+        )
         if misses.count:
             _encode_misses(texts, misses, library, model).write.mode("append").parquet(partition)
-        fresh = misses.rows.select("digest", F.lit(True).alias("missed"))
-        counts = stored_counts().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-        counts = work.store(counts.join(wanted, "digest", "left_semi").join(fresh, "digest", "left"))
-        counted = digests.join(counts.lookup(), "digest")
-        was_cached = F.isnull("missed").alias("was_cached")
+        counts = work.store(stored_counts().join(firsts, "digest", "left_semi").distinct())
+        counted = digests.join(counts.lookup(), "digest").join(misses.lookup(), "digest", "left")
+        was_cached = F.isnull("first").alias("was_cached")
         return work.keep(counted.select("doc_id", "n_bytes", "n_tokens", was_cached)).rows
 
 
 def _encode_misses(texts: DataFrame, misses: Stored, library: str, model: bytes) -> DataFrame:
+    """Count one row for each miss. Only rows that repeat with their id have to meet for that."""
     chosen = misses.lookup().withColumnRenamed("digest", "missed")
-    firsts = texts.join(chosen, F.expr("digest = missed AND doc_id <=> first_id"), "left_semi")
+    is_first = F.expr("digest = missed AND doc_id <=> first.doc_id")
+    firsts = texts.join(chosen, is_first & F.expr("first.count = 1"), "left_semi")
+    if misses.figures["most_repeats"] > 1:
+        repeated = texts.join(chosen, is_first & F.expr("first.count > 1"), "left_semi")
+        firsts = firsts.union(repeated.distinct())
     shipped = texts.sparkSession.sparkContext.broadcast(model)
     counter = _sentencepiece_counter if library == "sentencepiece" else _json_counter
     data = F.col("text").cast("binary")
