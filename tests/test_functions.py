@@ -9,7 +9,7 @@ from hashlib import md5
 from pyspark.sql import functions as F
 
 from tests.made_up import at, on
-from tierhouse.functions.dates import hour_start, in_months, seconds_between, timestamp_literal
+from tierhouse.functions.dates import among_dates, hour_start, seconds_between, timestamp_literal
 from tierhouse.functions.numbers import exact_percent, parse_decimal, rounded_mean, rounded_percent
 from tierhouse.functions.text import is_address, mask_email, normalize_text
 from tierhouse.sources.literals import literal_table
@@ -60,9 +60,16 @@ def test_parse_decimal_reads_numbers_and_nothing_else(spark):
         "7.": "7.00",
         ".5": "0.50",
         "9999999999999999.994": "9999999999999999.99",
+        "1E-1000": "0.00",
+        "0E999": "0.00",
+        "-0.00e+" + "9" * 400: "0.00",
+        "1E-999999999": "0.00",
+        "5e-0003": "0.01",
+        "0." + "0" * 1500 + "25E1502": "25.00",
+        "7" + "0" * 1500 + "E-1500": "7.00",
     }
     unreadable = ["", ".", "12,50", "12.50 €", "NaN", "1_000", "1e", "9999999999999999.995", None]
-    hostile = ["1E999999999", "1E-999999999", "1" * 100_000 + "x"]
+    hostile = ["1E16", "1E999999999", "1E" + "9" * 400, "1" * 100_000 + "x"]
     cases = {text: Decimal(number) for text, number in readable.items()}
     cases |= dict.fromkeys(unreadable + hostile)
     assert_maps(spark, "amount string", parse_decimal(F.col("amount")), cases)
@@ -105,9 +112,9 @@ def test_times_ignore_the_daylight_saving_of_the_session_zone(spark):
     assert_maps(spark, "t timestamp_ntz", since, {at("03-31 03:30:00.5"): Decimal("3600.5")})
 
 
-def test_in_months_is_never_null(spark):
+def test_among_dates_is_never_null(spark):
     schema, last = "d date", date(9999, 12, 31)
     cases = {on("01-31"): False, on("02-29"): True, on("03-01"): False, last: True, None: False}
-    assert_maps(spark, schema, in_months("d", {on("02-01"), date(9999, 12, 1)}), cases)
-    assert_maps(spark, schema, in_months("d", {None}), dict.fromkeys(cases, False) | {None: True})
-    assert_maps(spark, schema, in_months("d", set()), {on("02-01"): False, None: False})
+    assert_maps(spark, schema, among_dates("d", {on("02-29"), last}), cases)
+    assert_maps(spark, schema, among_dates("d", {None}), dict.fromkeys(cases, False) | {None: True})
+    assert_maps(spark, schema, among_dates("d", set()), {on("02-01"): False, None: False})

@@ -9,17 +9,34 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 GRAND_TOTAL = "decimal(38,2)"
 
-# Outer spaces, a sign, digits around an optional point, and an exponent of up to three digits.
-_DECIMAL_TEXT = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
+# Outer spaces, a sign, digits around an optional point, and then possibly an exponent.
+_DIGITS = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
+_PLAIN_NUMBER = _DIGITS + r" *+\z"
+_SCALED_NUMBER = _DIGITS + r"[eE]([+-]?\d++) *+\z"
+_MAX_DECIMAL_DIGITS = 38
 
 
 def parse_decimal(text: Column, decimal_type: str = AMOUNT) -> Column:
     """Read text as a decimal; null if it is not a number or does not fit.
 
-    The pattern screens the text first, because a failed cast costs a JVM exception per row and
-    a huge exponent makes the cast work for minutes.
+    Patterns screen the text first, because a failed cast costs a JVM exception per row. And as a
+    huge exponent makes the cast work for minutes, numbers beyond the range of every decimal type
+    are settled by their magnitude alone: tiny ones are 0 and large ones null.
     """
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(decimal_type))
+
+    def count(digits: str) -> Column:
+        return F.length(F.regexp_extract(text, digits, 1))
+
+    exponent = F.regexp_extract(text, _SCALED_NUMBER, 1).try_cast("double")
+    magnitude = exponent + count(r"\A[ +-]*+0*+(\d*+)") - count(r"\A[ +-]*+0*+\.(0*+)")
+    vanishes = ~text.rlike(r"\A[^eE1-9]*+[1-9]") | (magnitude < -_MAX_DECIMAL_DIGITS)
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), text)
+        .when(~text.rlike(_SCALED_NUMBER), None)
+        .when(vanishes, "0")
+        .when(magnitude <= _MAX_DECIMAL_DIGITS, text)
+        .try_cast(decimal_type)
+    )
 
 
 def sum_or_zero(values: Column | str, decimal_type: str = TOTAL) -> Column:
