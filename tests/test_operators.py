@@ -142,6 +142,27 @@ def test_salted_join_spreads_exact_copies_over_tasks(shuffled_joins):
     assert max(task_sizes.values()) <= 400
 
 
+def test_salted_join_spreads_every_key_that_is_too_large_for_a_task(shuffled_joins):
+    shuffled_joins.conf.set("spark.sql.shuffle.partitions", "300")
+    # 200 keys hold 0.4% of the rows each, where a task should hold 0.33%.
+    rows = shuffled_joins.range(0, 50_000, numPartitions=10).selectExpr(
+        "if(id % 250 < 200, id % 250, id) AS k"
+    )
+    joined = joins.salted_join(rows, shuffled_joins.range(200).toDF("k"), ["k"])
+    pieces = Counter(joined.select("k", F.spark_partition_id()).collect())
+    assert pieces.total() == 40_000
+    assert max(pieces.values()) < 50_000 / 300
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_rows_are_kept_or_dropped_by_keys_that_include_null(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(6).selectExpr("nullif(id % 3, 0) AS k", "id")
+    keys = rows.where("id IN (0, 1, 4)").select("k")
+    assert rows_of(joins.having_keys(rows, keys), "id") == [(0,), (1,), (3,), (4,)]
+    assert rows_of(joins.having_keys(rows, keys, "left_anti"), "id") == [(2,), (5,)]
+
+
 def test_a_long_code_list_is_not_broadcast(shuffled_joins):
     rows = shuffled_joins.range(3).selectExpr("-id AS other", "id AS code")
     lookup = shuffled_joins.range(1, joins.MAX_BROADCAST_ROWS + 2).selectExpr("id code", "id label")

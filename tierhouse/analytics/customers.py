@@ -151,4 +151,5 @@ def duplicate_clusters(customer_versions: DataFrame) -> DataFrame:
         .withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
     )
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    return salted_join(members, sizes, ["cluster_id"], "left").fillna({"cluster_size": 1})
+    sized = salted_join(members, sizes, ["cluster_id"], "left", keys_like=followers)
+    return sized.fillna({"cluster_size": 1})

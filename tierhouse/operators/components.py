@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import salted_join
-from tierhouse.scratch import cut_lineage
+from tierhouse.scratch import cut_lineage, working_folder
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -15,14 +15,12 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     chain needs a number of passes logarithmic in its length, and the neighbours of a node are
     never gathered in one task.
     """
-    edges = cut_lineage(
-        links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .where("high > low")
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
-    return edges.toDF("node", "component")
+    ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    with working_folder(links.sparkSession, "components") as folder:
+        edges = cut_lineage(ordered.where("high > low").distinct(), folder)
+        while not _only_stars(edges):
+            edges = cut_lineage(_small_star(cut_lineage(_large_star(edges), folder)), folder)
+        return cut_lineage(edges.toDF("node", "component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

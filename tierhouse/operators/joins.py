@@ -1,17 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.sketches import merge_lane
+from tierhouse.sources.literals import literal_table
 
 MAX_BROADCAST_ROWS = 10_000
-HOT_KEY_SHARE = 0.01
+MAX_BROADCAST_KEYS = 1_000_000
+
+# The most counters that Spark's frequent-items sketch can keep.
+_MAX_SKETCH_COUNTERS = 1_000_000
 
 
 def join_matching_nulls(
@@ -29,13 +33,15 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a large table with one row per key, spreading each hot key over many tasks.
 
     Adaptive execution cannot split a skewed join whose other side has just been aggregated on
     the join key, which is how such tables come about. So this call first runs a job that sketches
-    the keys, to find those that hold over about 1% of the rows (at most 100). Their rows are
-    salted and only their partners are copied.
+    the keys; see `_salt_counts`. Only the rows of hot keys are salted, and only their partners are
+    copied. If `rows` are costly to compute, give as `keys_like` a plain scan whose keys are
+    distributed alike, and that is sketched instead.
 
     The salt is the number of the input partition: unlike a hash of the row it also spreads exact
     copies, and unlike a random number it is the same when a lost task runs again.
@@ -48,26 +54,48 @@ def salted_join(
     key_hash = f"xxhash64({', '.join(casts)})"
 
     left, right, on = rows, per_key, list(keys)
-    if hot_hashes := _frequent_values(rows, key_hash):
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.expr(f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {tasks}, 1)")
-        left = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hot := _salt_counts(rows if keys_like is None else keys_like, key_hash):
+        counts = F.broadcast(literal_table(rows.sparkSession, hot, "_hash bigint, _salts int"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            counted = side.join(counts, F.expr(f"{key_hash} = _hash"), "left")
+            return counted.withColumn("_salt", F.expr(salt)).drop("_hash", "_salts")
+
+        left = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+        right = salted(per_key, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         on.append("_salt")
     joined = join_matching_nulls(left, right, on, how) if match_nulls else left.join(right, on, how)
     added = [name for name in joined.columns if name not in left.columns]
     return joined.select(*rows.columns, *added)
 
 
-def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    """The values of a SQL expression that hold over `HOT_KEY_SHARE` of the rows, by a sketch."""
-    most = int(1 / HOT_KEY_SHARE)
-    sketch = f"approx_top_k({expression}, {most}, {10 * most})"
-    total, counts = 0, Counter()
-    for _, size, top in rows.groupBy(merge_lane()).agg(F.count("*"), F.expr(sketch)).collect():
-        total += size
-        counts.update(dict(top))
-    return [value for value, count in counts.most_common(most) if count > HOT_KEY_SHARE * total]
+def _salt_counts(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The hot values of a SQL expression, each with the number of pieces to cut its rows into.
+
+    A task should hold an even share of the rows. A key with more than a quarter of that is cut
+    into pieces of about that size, so there are at most four hot keys per task, whatever the data.
+    """
+    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counters = min(10 * pieces, _MAX_SKETCH_COUNTERS)
+    sketch = f"approx_top_k({key}, {min(pieces, counters)}, {counters})"
+    # The null item counts all rows, and so comes first.
+    everything = "array(named_struct('item', bigint(NULL), 'count', count(*)))"
+    lanes = rows.groupBy(merge_lane()).agg(F.expr(f"{everything} || {sketch} AS items"))
+    merged = lanes.select(F.inline("items")).groupBy("item").agg(F.sum("count").alias("count"))
+    top = merged.orderBy(F.desc("count"), "item").take(pieces + 1)
+    wanted = ((item, ceil(count * pieces / top[0]["count"])) for item, count in top[1:])
+    return [(item, salts) for item, salts in wanted if salts > 1]
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep the rows that agree with one of `keys` in all its columns, or with `left_anti` the rest.
+
+    Null equals null. The keys are counted first: if they prove few they are broadcast and the rows
+    stay where they are, and otherwise the join is salted.
+    """
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return join_matching_nulls(rows, F.broadcast(keys), keys.columns, how)
+    return salted_join(rows, keys.distinct(), keys.columns, how, match_nulls=True)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

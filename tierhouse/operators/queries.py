@@ -13,7 +13,9 @@ from tierhouse.functions import text
 from tierhouse.functions.numbers import AMOUNT
 from tierhouse.operators import cleanse, incremental, partitions, versions
 from tierhouse.operators.stacking import stack
+from tierhouse.plans.bronze import refresh_bronze
 from tierhouse.plans.silver import accepted_orders, clean_customers, current_orders
+from tierhouse.plans.warehouse import Warehouse, bronze_table
 from tierhouse.run import REPORT_DATE, Run
 from tierhouse.sources.landing import EVENTS, RAW_CUSTOMERS, RAW_ORDERS, STATUS_LIST, landed_before
 
@@ -70,8 +72,11 @@ def trailing_days(spark: SparkSession, data_dir: str, today: date = REPORT_DATE)
 
 
 def select_partition(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Keep the order rows that Bronze files under the current month."""
-    return partitions.select_partition(day_partitions(spark, data_dir), today.year, today.month)
+    """Store the order rows by day as Bronze does, and read back only the current month's files."""
+    table = Warehouse.scratch(spark)[bronze_table("landed_orders", RAW_ORDERS.columns)]
+    refresh_bronze(RAW_ORDERS.read(spark, data_dir), table, Run())
+    month = partitions.select_partition(table.read(), today.year, today.month)
+    return month.drop(*cleanse.AUDIT_COLUMNS)
 
 
 def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +88,11 @@ def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current orders of known customers with the customer's current name and country."""
-    orders = current_orders(RAW_ORDERS.read(spark, data_dir), through="amount")
+    delivered = RAW_ORDERS.read(spark, data_dir)
+    orders = current_orders(delivered, through="amount")
     customers = clean_customers(RAW_CUSTOMERS.read(spark, data_dir)).drop("landed_at")
-    return versions.join_current(orders, customers, "customer_id").drop("email")
+    joined = versions.join_current(orders, customers, "customer_id", keys_like=delivered)
+    return joined.drop("email")
 
 
 def high_watermark(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:

@@ -47,8 +47,15 @@ def first_seen_date(
 
 
 def join_current(
-    facts: DataFrame, dimension: DataFrame, key: str, order_column: str = "updated_at"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    order_column: str = "updated_at",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the columns of each key's latest dimension version; facts without one drop out."""
+    """Append the columns of each key's latest dimension version; facts without one drop out.
+
+    `keys_like` spares computing the facts twice; see `salted_join`.
+    """
     current = latest_version(dimension, [key], order_column).drop(order_column)
-    return salted_join(facts, current, [key])
+    return salted_join(facts, current, [key], keys_like=keys_like)

@@ -3,12 +3,14 @@
 import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.sources.folders import own_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,14 +40,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
+def working_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder inside the shared folder, removed at the end of a `with` block."""
+    return own_folder(spark, f"{shared_folder(spark).rstrip('/')}/{label}")
+
+
+def cut_lineage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows now and keep them in the shared folder, safe from the loss of executors.
 
     They are written as Parquet rather than by `DataFrame.checkpoint`, which would hand on the old
-    plan's size estimate: in a loop of joins that number grows until planning stalls.
+    plan's size estimate: in a loop of joins that number grows until planning stalls. Rows that are
+    needed only for a while belong in a `working_folder`.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = f"{folder}/{uuid4().hex}" if folder else scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,8 @@
-"""Listings and small text files, on whichever file system a path names."""
+"""Listings, moves and small text files, on whichever file system a path names."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +35,27 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder whose path begins with `prefix`, removed at the end of a `with` block."""
+    location = f"{prefix}-{uuid4().hex}"
+    file_system, path = _locate(spark, location)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
+def move_matching(spark: SparkSession, source: str, pattern: str, target: str) -> None:
+    """Move what matches a glob inside one folder to the same place inside another."""
+    depth = pattern.count("/") + 1
+    for found in matching_paths(spark, f"{source}/{pattern}"):
+        file_system, path = _locate(spark, "/".join([target, *found.split("/")[-depth:]]))
+        file_system.mkdirs(path.getParent())
+        if not file_system.rename(_locate(spark, found)[1], path):
+            raise OSError(f"could not move {found} into {target}")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
