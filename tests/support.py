@@ -2,9 +2,11 @@
 
 import inspect
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 
@@ -49,15 +51,44 @@ def _same(got, wanted):
     return got == wanted
 
 
-def stated_queries(queries, sql):
-    """Pair each query of a module with the SQL constant of the same name, where there is one."""
+def queries_in(module):
+    """The public functions of a module that take a session and a folder of tables, by name."""
+    return {
+        name: query
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__
+        and name[0] != "_"
+        and list(inspect.signature(query).parameters)[1:2] in (["data_dir"], ["sf_dir"])
+    }
+
+
+def stated_queries(queries, sql, tested_apart=()):
+    """Pair each query of a module with the SQL constant of its name, which has to exist."""
     return {
         name: (query, getattr(sql, name.upper()))
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and name[0] != "_" and hasattr(sql, name.upper())
+        for name, query in queries_in(queries).items()
+        if name not in tested_apart
     }
 
 
+@contextmanager
+def stage_totals(spark):
+    """Count the rows that the jobs of a `with` block shuffle and write, once it has ended."""
+    context, group, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals.update(shuffled=figures.shuffleWriteRecords(), written=figures.outputRecords())
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import on
-from tests.support import assert_matches_sql, rows_of, run_sql
-from tierhouse.analytics.lifecycle import absorption_chances
+from tests.support import assert_matches_sql, queries_in, rows_of, run_sql
+from tierhouse.analytics.lifecycle import absorption_chances, outcome_probabilities
 from tierhouse.learning import queries
 from tierhouse.learning.anomalies import customer_month_anomalies
 from tierhouse.learning.cancellation import cancellation_scores
 from tierhouse.learning.classifier import holdout_quality, score_with_logistic_model
 from tierhouse.learning.forecast import forecast_error, revenue_forecast
 from tierhouse.learning.repeat_purchase import repeat_purchase_scores
+from tierhouse.learning.scorecard import read_quality
 from tierhouse.learning.segments import customer_segments
 from tierhouse.plans.silver import current_customers, current_orders
 from tierhouse.plans.sql import CUSTOMERS, ORDERS
@@ -164,17 +165,49 @@ def test_the_forecast_learns_the_week_and_ignores_a_sale_and_the_future(spark):
     assert forecast_error(forecasts).forecast == pytest.approx(expected_error)
 
 
-def test_the_forecast_beats_a_flat_one(spark, medium):
+@pytest.mark.parametrize(("tables", "most"), [("medium", 1.0), ("large", 0.9)])
+def test_the_forecast_beats_a_flat_one(spark, request, tables, most):
+    data_dir = request.getfixturevalue(tables)
     _, flat = run_sql(
-        medium,
+        data_dir,
         f"""
         SELECT country, sum(amount) / 28 FROM {ORDERS} LEFT JOIN {CUSTOMERS} USING (customer_id)
         WHERE order_date BETWEEN '2024-05-06' AND '2024-06-02' GROUP BY 1
         """,
     )
-    rows = checked_result(spark, medium, "revenue_forecast").collect()
+    rows = checked_result(spark, data_dir, "revenue_forecast").collect()
     error = sum(abs(row.forecast - float(row.actual)) for row in rows)
-    assert error < sum(abs(dict(flat).get(row.country, 0) - float(row.actual)) for row in rows)
+    flat_error = sum(abs(dict(flat).get(row.country, 0) - float(row.actual)) for row in rows)
+    assert error < most * flat_error
+    assert last_recorded(spark, "revenue_forecast")["forecast"] == pytest.approx(error)
+
+
+def last_recorded(spark, model, path=None):
+    recorded = read_quality(spark, path).where(F.col("model") == model).orderBy("measured_at")
+    return dict(recorded.select("measure", "value").collect())
+
+
+@pytest.mark.parametrize("model", ["repeat_purchase", "cancellation_risk"])
+def test_a_classifier_stores_its_held_out_quality(spark, small, tmp_path, model):
+    query = getattr(queries, f"{model}_model")
+    scores = rows_of(query(spark, small, scorecard=str(tmp_path)), "score")
+    figures = last_recorded(spark, model, str(tmp_path))
+    assert figures["rows"] == len(scores) and 0 < figures["area_under_roc"] <= 1
+    assert figures["mean_score"] == pytest.approx(np.mean(scores))
+
+
+def test_every_model_is_tested():
+    assert STATED.keys() == queries_in(queries).keys()
+
+
+def test_outcomes_are_found_among_any_number_of_statuses(spark):
+    statuses = spark.range(1500).selectExpr("string(id) AS status_code", "id < 2 AS is_terminal")
+    moves = [("5", "0"), ("5", "1"), ("5", "1"), ("5", "1"), ("7", "5")]
+    moves = literal_table(spark, moves, "from_status string, to_status string")
+    chances = rows_of(outcome_probabilities(moves, statuses))
+    assert len(chances) == 1498 * 2
+    possible = [(origin, *ending) for origin in "57" for ending in (("0", 0.25), ("1", 0.75))]
+    assert [row for row in chances if row[2]] == possible
 
 
 def test_planted_months_are_flagged_and_a_steady_large_account_is_not(spark):

@@ -1,12 +1,17 @@
 """Every load against its SQL, on real and on awkward tables."""
 
+from pathlib import Path
+
+import duckdb
 import pytest
 
 from tests.support import assert_matches_sql, rows_of, run_sql, started_ahead, stated_queries
 from tierhouse.plans import queries, sql
+from tierhouse.plans.build import select_tables
+from tierhouse.plans.warehouse import READS
 from tierhouse.quality.sql import QUALITY_REPORT
 
-QUERIES = stated_queries(queries, sql)
+QUERIES = stated_queries(queries, sql, tested_apart=["build_with_check_gates"])
 AUDIT = ["_loaded_at", "_run_id"]
 UNSTATED = {
     "bronze_orders": AUDIT,
@@ -43,21 +48,37 @@ def test_load_matches_its_sql(results, data_dir, name):
         assert all(all(row) for row in rows_of(result.select(unstated).distinct()))
 
 
-def test_gates_stop_dirty_orders_and_let_screened_ones_through(spark, small):
-    outcomes = {
-        (scenario, table): tuple(rest)
-        for scenario, table, *rest in queries.build_with_check_gates(spark, small).collect()
-    }
-    failed = dict(
-        run_sql(small, f"SELECT table_name, sum(NOT passed) FROM ({QUALITY_REPORT}) GROUP BY 1")[1]
+def gate_outcomes(data_dir):
+    """What a gated build gives per table, from the SQL of a full load and of its checks."""
+    failures = f"SELECT table_name, sum(NOT passed) FROM ({QUALITY_REPORT}) GROUP BY 1"
+    sizes = f"SELECT table_name, sum(row_count) FROM ({sql.FULL_REFRESH_BUILD}) GROUP BY 1"
+    failed, rows = (dict(run_sql(data_dir, statement)[1]) for statement in (failures, sizes))
+    outcomes, blocked = {}, set()
+    for spec in select_tables(["bronze", "silver", "gold"]):
+        if blocked.intersection(READS[spec]):
+            outcomes[spec.name] = "skipped", None, None
+        else:
+            verdict = "failed" if failed[spec.name] else "passed"
+            outcomes[spec.name] = verdict, rows[spec.name], failed[spec.name]
+        if outcomes[spec.name][0] != "passed":
+            blocked.add(spec)
+    return outcomes
+
+
+def test_gates_stop_dirty_orders_and_let_screened_ones_through(spark, small, tmp_path):
+    for name in ("raw_customers.parquet", "order_statuses.parquet"):
+        (tmp_path / name).symlink_to(Path(small, name))
+    duckdb.sql(
+        f"FROM '{small}/raw_orders.parquet'"
+        f" WHERE COLUMNS(*) IS NOT NULL AND {sql.PARSED_AMOUNT} IS NOT NULL"
+    ).write_parquet(str(tmp_path / "raw_orders.parquet"))
+    expected = {"raw": gate_outcomes(small), "screened": gate_outcomes(tmp_path)}
+    assert [found["gold_daily_sales"][0] for found in expected.values()] == ["skipped", "passed"]
+
+    rows = rows_of(queries.build_with_check_gates(spark, small))
+    assert len(rows) == 12
+    assert rows == sorted(
+        (scenario, table, *outcome)
+        for scenario, outcomes in expected.items()
+        for table, outcome in outcomes.items()
     )
-    [(landed,)] = run_sql(small, "SELECT count(*) FROM raw_orders")[1]
-
-    assert len(outcomes) == 12
-    assert outcomes["raw", "bronze_orders"] == ("failed", landed, failed["bronze_orders"])
-    for table in ("silver_orders", "gold_daily_sales", "gold_customer_monthly"):
-        assert outcomes["raw", table] == ("skipped", None, None)
-    for table in ("bronze_orders", "silver_orders", "gold_daily_sales"):
-        outcome, row_count, failed_checks = outcomes["screened", table]
-        assert (outcome, failed_checks) == ("passed", 0)
-        assert 0 < row_count < landed

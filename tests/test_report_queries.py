@@ -11,10 +11,17 @@ QUERIES = {
     name: pair
     for package in PACKAGES
     for name, pair in stated_queries(
-        import_module(f"tierhouse.{package}.queries"), import_module(f"tierhouse.{package}.sql")
+        import_module(f"tierhouse.{package}.queries"),
+        import_module(f"tierhouse.{package}.sql"),
+        tested_apart=ESTIMATES,
     ).items()
 }
-UNSTATED = {"partition_profile": ["file_count", "byte_count"]}
+UNSTATED = {
+    "partition_profile": ["file_count", "byte_count"],
+    "stamp_audit": ["_loaded_at", "_run_id"],
+}
+# Estimates have no one right value; test_sketches.py holds them to their error bounds.
+ESTIMATES = ("approx_column_profile", "approx_distinct_customers", "approx_basket_quantiles")
 
 
 @pytest.fixture(scope="module", params=["small", "awkward", "empty"])
@@ -47,3 +54,8 @@ def test_report_is_sorted(spark, small, name, sort_key):
     rows = QUERIES[name][0](spark, small).collect()
     assert len(rows) > 1
     assert rows == sorted(rows, key=sort_key)
+
+
+def test_all_rows_of_a_run_get_one_stamp(spark, small):
+    [stamp] = QUERIES["stamp_audit"][0](spark, small)["_loaded_at", "_run_id"].distinct().collect()
+    assert all(stamp)

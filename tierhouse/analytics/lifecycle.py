@@ -17,9 +17,6 @@ from tierhouse.operators.versions import latest_version
 from tierhouse.plans.silver import clean_orders, latest_orders
 from tierhouse.sources.literals import literal_table
 
-# Outcome probabilities solve a dense system with one equation per status.
-MAX_STATUSES = 1000
-
 
 def status_moves(versions: DataFrame, statuses: DataFrame) -> DataFrame:
     """Return every move of an order from one listed status to another.
@@ -58,24 +55,26 @@ def outcome_probabilities(moves: DataFrame, statuses: DataFrame) -> DataFrame:
     """Give the chance that an order in each open status ends in each terminal one.
 
     The observed moves are read as an absorbing Markov chain. Spark counts them; what is left to
-    solve has the size of the status list.
+    solve has one equation per status that orders have moved through. Any other status of the
+    hand-kept list leads nowhere, and nothing leads to it.
     """
-    listed = statuses.select("status_code", "is_terminal").take(MAX_STATUSES + 1)
-    if len(listed) > MAX_STATUSES:
-        raise ValueError(f"the status list has more than {MAX_STATUSES} codes")
-    index = {row.status_code: position for position, row in enumerate(listed)}
-    terminal = np.array([row.is_terminal for row in listed], dtype=bool)
-
-    counts = np.zeros((len(index), len(index)))
-    for origin, target, count in moves.groupBy("from_status", "to_status").count().collect():
+    ends = dict(statuses.select("status_code", "is_terminal").collect())
+    counted = moves.groupBy("from_status", "to_status").count().collect()
+    seen = sorted({status for move in counted for status in move[:2]})
+    index = {status: position for position, status in enumerate(seen)}
+
+    # The last row and column stand for all the statuses that were never seen.
+    counts = np.zeros((len(seen) + 1, len(seen) + 1))
+    for origin, target, count in counted:
         counts[index[origin], index[target]] = count
-    chances = absorption_chances(counts, terminal)
+    chances = absorption_chances(counts, np.array([*map(ends.get, seen), False], dtype=bool))
 
+    outcomes = [status for status in ends if ends[status]]
     rows = [
-        (origin, outcome, float(chances[row, column]))
-        for origin, row in index.items()
-        for outcome, column in index.items()
-        if terminal[column] and not terminal[row]
+        (origin, outcome, float(chances[index.get(origin, -1), index.get(outcome, -1)]))
+        for origin in ends
+        if not ends[origin]
+        for outcome in outcomes
     ]
     schema = "from_status string, outcome string, probability double"
     return literal_table(moves.sparkSession, rows, schema)

@@ -1,10 +1,9 @@
 """Ready-made models, learned from the landing tables in `data_dir`.
 
 Those that predict hold out the most recent period, return what happened beside each prediction,
-and log their quality on it.
+and append their quality on it to the table at `scorecard`; see `scorecard.read_quality`.
 """
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,12 @@ from tierhouse.learning import anomalies, forecast, segments
 from tierhouse.learning.cancellation import cancellation_scores
 from tierhouse.learning.classifier import holdout_quality
 from tierhouse.learning.repeat_purchase import repeat_purchase_scores
+from tierhouse.learning.scorecard import record_quality
 from tierhouse.plans.gold import customer_monthly
 from tierhouse.plans.silver import current_customers, current_orders
 from tierhouse.run import REPORT_DATE
 from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS
 
-log = logging.getLogger(__name__)
-
 
 def _quarter_start(day: date) -> date:
     return date(day.year, day.month - (day.month - 1) % 3, 1)
@@ -35,17 +33,17 @@ def customer_segments(spark: SparkSession, data_dir: str, today: date = REPORT_D
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, scorecard: str | None = None
 ) -> DataFrame:
     """Predict which customers order again in the current quarter, from their earlier orders."""
     orders = current_orders(RAW_ORDERS.read(spark, data_dir), through="order_date")
     scored = repeat_purchase_scores(orders, _quarter_start(today), today)
-    log.info("repeat purchases in the held-out quarter: %s", holdout_quality(scored, "bought"))
+    record_quality(spark, "repeat_purchase", holdout_quality(scored, "bought"), scorecard)
     return scored
 
 
 def cancellation_risk_model(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, scorecard: str | None = None
 ) -> DataFrame:
     """Predict which orders of the current quarter are cancelled, from the earlier orders."""
     scored = cancellation_scores(
@@ -53,11 +51,13 @@ def cancellation_risk_model(
         current_customers(RAW_CUSTOMERS.read(spark, data_dir)),
         _quarter_start(today),
     )
-    log.info("cancellations among the held-out orders: %s", holdout_quality(scored, "cancelled"))
+    record_quality(spark, "cancellation_risk", holdout_quality(scored, "cancelled"), scorecard)
     return scored
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, scorecard: str | None = None
+) -> DataFrame:
     """Forecast each country's daily revenue for the last four weeks, from the weeks before."""
     forecasts = forecast.revenue_forecast(
         current_orders(RAW_ORDERS.read(spark, data_dir), through="amount"),
@@ -65,7 +65,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str, today: date = REPORT_DA
         first_day=today - timedelta(days=27),
         days=28,
     )
-    log.info("revenue in the held-out weeks: %s", forecast.forecast_error(forecasts))
+    record_quality(spark, "revenue_forecast", forecast.forecast_error(forecasts), scorecard)
     return forecasts.drop("flat")
 
 

@@ -50,19 +50,40 @@ def mean_and_median(
 ) -> DataFrame:
     """Give `count`, `mean` and the exact `median` of each group's non-null values.
 
-    Spark's own `median` gathers all distinct values of a group in one task's memory.
+    Spark's own `median` gathers all distinct values of a group in one task's memory. Here values
+    are counted per bucket of `bucket_width`, and only those in the one or two middle buckets of a
+    group are ranked. These buckets are broadcast, so the groups must come from a code list.
     """
-    number, size = F.col(value), F.col("group_size")
-    doubled_rank = (F.col("smaller") + F.col("occurrences")) * 2
-    lower_middle = F.min(F.when(doubled_rank >= size, number))
-    upper_middle = F.min(F.when(doubled_rank > size, number))
-    total = F.sum(number * F.col("occurrences")).cast("double")
+    valued = rows.where(F.isnotnull(value)).select(
+        *groups, value, F.floor(F.col(value) / bucket_width).alias("_bucket")
+    )
+    group = Window.partitionBy(*groups)
+    middle = (
+        valued.groupBy(*groups, "_bucket")
+        .agg(F.count("*").alias("_size"), F.sum(value).alias("_sum"))
+        .select(
+            *groups,
+            "_bucket",
+            "_size",
+            (F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")).alias("_below"),
+            F.sum("_size").over(group).alias("count"),
+            F.sum("_sum").over(group).cast("double").alias("_total"),
+        )
+        .where("count BETWEEN 2 * _below AND 2 * (_below + _size)")
+    )
+    candidates = (
+        join_matching_nulls(valued, F.broadcast(middle), [*groups, "_bucket"])
+        .groupBy(*groups, value, "_below", "count", "_total")
+        .agg(F.count("*").alias("_equal"))
+    )
+    rank = F.min("_below").over(group) + F.sum("_equal").over(group.orderBy(value))
+    lower_middle = F.min(F.when(F.expr("2 * _rank >= count"), F.col(value)))
+    upper_middle = F.min(F.when(F.expr("2 * _rank > count"), F.col(value)))
     return (
-        value_ranks(rows, groups, value, bucket_width)
-        .groupBy(*groups)
+        candidates.withColumn("_rank", rank)
+        .groupBy(*groups, "count")
         .agg(
-            F.max(size).alias("count"),
-            (total / F.max(size)).alias("mean"),
+            F.max(F.expr("_total / count")).alias("mean"),
             ((lower_middle + upper_middle).cast("double") / 2).alias("median"),
         )
     )

@@ -24,6 +24,8 @@ def _watermark(table: str) -> str:
     return f"(SELECT {newest} - INTERVAL 3 DAY FROM {_before_today(table)})"
 
 
+STAMP_AUDIT = "SELECT * FROM raw_customers"
+
 DAY_PARTITIONS = f"SELECT *, {day_parts('updated_at')} FROM raw_orders"
 
 MONTH_PARTITIONS = f"SELECT *, {month_parts('order_date')} FROM raw_orders"
