@@ -42,6 +42,11 @@ def medium():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

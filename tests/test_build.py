@@ -2,18 +2,27 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.made_up import at, customer, landing, on, order, orders_frame, statuses_frame
-from tests.support import files_of, rewritten, rows_of
+from tests.support import files_of, rewritten, rows_of, stage_totals
 from tierhouse.operators.partitions import Grain
 from tierhouse.plans import gold_refresh
 from tierhouse.plans.bronze import backfill, bronze_rows, refresh_bronze
-from tierhouse.plans.build import build, dry_run, select_tables
+from tierhouse.plans.build import (
+    build,
+    carry_backfill,
+    dry_run,
+    offending_rows,
+    run_checks,
+    select_tables,
+)
 from tierhouse.plans.gold import figures_of
 from tierhouse.plans.gold_refresh import GoldScope
+from tierhouse.plans.publish import publish
 from tierhouse.plans.silver import silver_orders
 from tierhouse.plans.warehouse import (
     BRONZE_ORDERS,
@@ -21,8 +30,12 @@ from tierhouse.plans.warehouse import (
     GOLD_DAILY_SALES,
     ORDER_STATUSES,
     SILVER_ORDERS,
+    Warehouse,
 )
+from tierhouse.quality.suite import STANDING_CHECKS
 from tierhouse.run import Run
+from tierhouse.sources.catalog import Environment
+from tierhouse.sources.landing import Landing
 from tierhouse.sources.table import Table
 
 DAILY_CHAIN = select_tables(["gold_daily_sales"], upstream=True)
@@ -109,6 +122,19 @@ def test_two_nights_give_the_figures_worked_out_by_hand(spark, warehouse):
         ("silver_orders", "rejection_rate", "order_id", 1),
     ]
 
+    checks = {(check.table, check.name, check.column): check for check in STANDING_CHECKS}
+
+    def offenders(*check):
+        return offending_rows(warehouse, checks[check])
+
+    assert rows_of(offenders("silver_orders", "not_null", "amount"), "order_id") == [(8,)]
+    loss = offenders("silver_orders", "rejection_rate", "order_id")
+    assert rows_of(loss, "source_keys", "target_keys") == [(9, 8)]
+    assert offenders("gold_daily_sales", "coverage", "order_date").isEmpty()
+    bronze = warehouse[BRONZE_ORDERS]
+    bronze.full_refresh(bronze.read().where("order_id != 5"))
+    assert rows_of(offenders("silver_orders", "orphan_keys", "order_id"), "order_id") == [(5,)]
+
 
 def test_a_night_rewrites_only_what_changed_orders_and_customers_touch(warehouse):
     orders = [
@@ -132,8 +158,8 @@ def test_a_night_rewrites_only_what_changed_orders_and_customers_touch(warehouse
         return [int(folder.rpartition("=")[2]) for folder in folders]
 
     assert touched(BRONZE_ORDERS) == touched(SILVER_ORDERS) == [17, 20]
-    assert touched(GOLD_DAILY_SALES) == [1, 6]
-    assert touched(GOLD_CUSTOMER_MONTHLY) == [1, 2, 3, 6]
+    assert touched(GOLD_DAILY_SALES) == [1]
+    assert touched(GOLD_CUSTOMER_MONTHLY) == [1, 2, 3]
 
 
 def test_an_order_leaves_its_old_month_even_when_silver_forgets_it(warehouse):
@@ -156,13 +182,13 @@ def test_gold_catches_up_after_skipped_failed_and_open_month_runs(warehouse, mon
     assert [count for _, count in orders_per_day(warehouse)] == [1, 1, 1, 1]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(gold_refresh, "daily_sales", lambda _: 1 / 0)
+        patch.setattr(gold_refresh, "daily_totals", lambda _: 1 / 0)
         run(warehouse, orders, tables=[GOLD_DAILY_SALES])
     run(warehouse, orders, tables=[GOLD_DAILY_SALES])
     assert [count for _, count in orders_per_day(warehouse)] == [2, 1, 1, 1]
 
 
-def test_recent_months_are_right_although_old_silver_days_are_skipped(warehouse):
+def test_open_months_follow_orders_that_enter_or_leave_them(warehouse):
     # Order 2 was placed long before its date, and order 3 is about to leave June for January.
     orders = [order(1, "01-15", "01-15"), order(2, "02-01", "06-01"), order(3, "03-01", "06-02")]
     orders += [order(4, "06-20", "06-20")]
@@ -208,6 +234,86 @@ def test_a_full_refresh_spares_protected_tables_and_carries_erasures_to_gold(war
     assert orders_per_day(warehouse) == [(on("06-20"), 1)]
 
 
+def test_gold_shuffles_as_much_for_one_night_over_ten_times_the_history(spark, tmp_path):
+    def shuffled_rows(history):
+        warehouse = Warehouse(spark, str(tmp_path / str(history)))
+        orders = [order(n, "01-20", f"0{1 + n % 5}-15", customer=n) for n in range(history)]
+        orders += [order(-1, "06-20", "06-20")]
+        run(warehouse, orders, tables=DAILY_CHAIN)
+        orders += [order(n, "06-21", f"0{1 + n % 5}-15", "25", customer=n) for n in range(20)]
+        run(warehouse, orders, tables=DAILY_CHAIN[:-1])
+        with stage_totals(spark) as totals:
+            run(warehouse, [], tables=[GOLD_DAILY_SALES])
+        revenue = sum(row.revenue for row in warehouse[GOLD_DAILY_SALES].read().collect())
+        assert revenue == 10 * (history + 1) + 15 * 20
+        return totals["shuffled"]
+
+    assert 20 <= shuffled_rows(10_000) <= 1.2 * shuffled_rows(1000) < 500
+
+
+def test_a_ledger_entry_that_was_written_in_part_is_made_good(warehouse, monkeypatch):
+    orders = [order(1, "01-15", "01-15"), order(2, "02-15", "02-15"), order(3, "06-20", "06-20")]
+    run(warehouse, orders, tables=DAILY_CHAIN)
+    orders += [order(1, "06-21", "02-15")]
+    append = Table.append
+
+    def append_only_january(self, rows):
+        append(self, rows.where("month = 1"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "append", append_only_january)
+        run(warehouse, orders, tables=DAILY_CHAIN)
+    run(warehouse, [], tables=[GOLD_DAILY_SALES])
+    daily = rows_of(warehouse[GOLD_DAILY_SALES].read(), "month", "order_count", "customer_count")
+    assert daily == [(2, 2, 1), (6, 1, 1)]
+
+
+def test_a_backfill_reaches_gold_and_leaves_its_other_months_alone(spark, warehouse):
+    orders = [order(1, "03-05", "01-15"), order(2, "03-06", "02-15"), order(3, "06-20", "06-20")]
+    run(warehouse, orders, tables=DAILY_CHAIN)
+    before = {spec: files_of(warehouse[spec]) for spec in DAILY_CHAIN}
+
+    late = orders_frame(spark, [*orders, order(4, "03-07", "02-15"), order(3, "03-08", "04-15")])
+    days = backfill(late, warehouse[BRONZE_ORDERS], Run(), 2024, 3)
+    carry_backfill(warehouse, BRONZE_ORDERS, days)
+    run(warehouse, [], tables=[GOLD_DAILY_SALES])
+    assert orders_per_day(warehouse) == [(on("01-15"), 1), (on("02-15"), 2), (on("06-20"), 1)]
+    assert rewritten(before[GOLD_DAILY_SALES], warehouse[GOLD_DAILY_SALES]) == ["year=2024/month=2"]
+    silver_days = rewritten(before[SILVER_ORDERS], warehouse[SILVER_ORDERS])
+    assert all("month=3" in day for day in silver_days)
+
+
+def test_a_failed_full_refresh_keeps_gold_readable_but_unfinished(spark, warehouse, monkeypatch):
+    run(warehouse, [order(1, "01-15", "01-15")])
+    totals = gold_refresh.daily_totals
+
+    def doomed(days):
+        return totals(days).where("assert_true(order_count = 0, 'broken') IS NULL")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken"):
+        patch.setattr(gold_refresh, "daily_totals", doomed)
+        run(warehouse, [], tables=[GOLD_DAILY_SALES], full_refresh=True)
+    assert orders_per_day(warehouse) == [(on("01-15"), 1)]
+    with pytest.raises(FileNotFoundError, match="build gold_daily_sales under"):
+        run_checks(warehouse)
+    with pytest.raises(FileNotFoundError, match="build gold_daily_sales under"):
+        publish(warehouse, Environment(spark, "unfinished"), Run())
+
+    run(warehouse, [], tables=[GOLD_DAILY_SALES])
+    warehouse.require([GOLD_DAILY_SALES])
+
+
+def test_a_stalled_load_is_reported_until_a_horizon_frees_it(spark, small, warehouse):
+    def stalled(**options):
+        sources = Landing.read(spark, small)
+        return build(sources, warehouse, Run(**options), [BRONZE_ORDERS], checks=()).stalled
+
+    assert stalled() == {}
+    assert stalled(loaded_at=datetime.max)["bronze_orders"] > on("12-31")
+    assert stalled(horizon=on("06-30")) == {}
+
+
 def test_a_gate_skips_only_what_reads_a_failed_table(spark, warehouse):
     sources = landing(spark, [order(1, "01-15")], [customer(1, "01-15", email="no-address")])
     report = build(sources, warehouse, Run(), gate=True)

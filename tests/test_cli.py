@@ -1,8 +1,8 @@
 """The command line, from a first build to a published warehouse."""
 
-from tests.made_up import customer, order, write_tables
+from tests.made_up import customer, order, orders_frame, write_tables
 from tests.support import rows_of
-from tierhouse.cli import CHECKS_FAILED, main
+from tierhouse.cli import CHECKS_FAILED, LOAD_STALLED, main
 
 
 def test_build_backfill_check_and_publish(spark, warehouse, tmp_path, capsys):
@@ -17,8 +17,12 @@ def test_build_backfill_check_and_publish(spark, warehouse, tmp_path, capsys):
     assert capsys.readouterr().out.count("written, 0 of its checks failed") == 7
 
     assert main(["backfill", *root, *landing, "bronze_orders", "2024", "1"]) == 0
-    assert main(["check", *root, "--select", "bronze"]) == CHECKS_FAILED
-    assert "6 of 7 checks passed" in capsys.readouterr().out
+    assert main(["check", *root, "--select", "bronze", "--show", "5"]) == CHECKS_FAILED
+    printed = capsys.readouterr().out
+    assert "6 of 7 checks passed" in printed and "2024-01-15 00:00:00" in printed
+
+    assert main(["monitor", *root, "--today", "2024-01-31"]) == 0
+    assert "rejected_keys" in capsys.readouterr().out
 
     assert main(["build", *root, "--landing", str(tmp_path / "absent"), "--select", "gold"]) == 0
 
@@ -26,3 +30,22 @@ def test_build_backfill_check_and_publish(spark, warehouse, tmp_path, capsys):
     silver = spark.table("trial_silver.silver_orders")
     assert rows_of(silver, "order_id", "status_label", "_run_id") == [(1, "From the seed", "first")]
     assert {"name", "email"}.isdisjoint(spark.table("trial.masked_customers").columns)
+
+
+def test_nights_from_catalog_sources_show_in_the_catalog(spark, warehouse, capsys):
+    spark.sql("CREATE DATABASE delivered")
+    origin = ["--landing-database", "delivered", "--select", "bronze_orders"]
+
+    def night(*orders):
+        orders_frame(spark, orders).write.saveAsTable("delivered.raw_orders", mode="append")
+        return main(["build", "--root", warehouse.root, *origin, "--publish", "live"])
+
+    assert night(order(1, "03-10")) == 0
+    # This would be lost if the entry were dropped and created again.
+    spark.sql("ALTER TABLE live_bronze.bronze_orders SET TBLPROPERTIES (steward = 'sales')")
+    assert night(order(2, "03-11"), order(3, "12-31", landed="03-11")) == 0
+    assert rows_of(spark.table("live_bronze.bronze_orders"), "order_id") == [(1,), (2,), (3,)]
+    assert "steward" in dict(spark.sql("SHOW TBLPROPERTIES live_bronze.bronze_orders").collect())
+
+    assert night(order(4, "03-12")) == LOAD_STALLED
+    assert "bronze_orders: stalled" in capsys.readouterr().out

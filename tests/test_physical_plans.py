@@ -6,13 +6,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import on, order, orders_frame, write_file
-from tests.support import plan_of
+from tests.made_up import at, landing, on, order, orders_frame, write_file
+from tests.support import plan_of, rows_of, stage_totals
 from tierhouse.analytics import queries as analytics
-from tierhouse.functions.dates import in_months
 from tierhouse.migration import queries as migration
+from tierhouse.monitoring import queries as monitoring
+from tierhouse.monitoring.stored import morning_reports
 from tierhouse.operators import queries as operators
+from tierhouse.operators.ranks import mean_and_median
 from tierhouse.plans.bronze import refresh_bronze
+from tierhouse.plans.build import build, select_tables
 from tierhouse.plans.silver import current_orders
 from tierhouse.plans.warehouse import BRONZE_ORDERS
 from tierhouse.run import Run
@@ -63,15 +66,57 @@ def test_no_file_is_skipped_under_a_join(spark, small):
     assert filter_skipping_files(joined, F.col("order_id") < -1).count() == 2
 
 
-def test_stored_tables_are_pruned_by_partition_and_by_month(spark, warehouse):
+def test_stored_tables_are_pruned_by_partition_and_by_date(spark, warehouse):
     table = warehouse[BRONZE_ORDERS]
     days = ["01-01", "01-02", "01-03"]
     refresh_bronze(orders_frame(spark, [order(1, day) for day in days]), table, Run())
-    plan = plan_of(table.read_since(on("01-02")).where(in_months("order_date", [on("01-01")])))
+    recent = table.read_since(on("01-02"))
+    plan = plan_of(recent.where(F.col("order_date") >= on("01-01")))
+    assert len(recent.inputFiles()) == 2
     assert re.search(r"PartitionFilters: \[[^]]*make_date", plan)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(order_date", plan)
 
 
+def test_a_stored_month_is_selected_by_its_partitions(spark, small):
+    plan = plan_of(operators.select_partition(spark, small))
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2024[^]]*month#\d+ = 6", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(analytics.revenue_trend, "order_date"), (monitoring.layer_key_delta, "updated_at")],
+)
+def test_reports_on_recent_days_narrow_the_orders_before_any_shuffle(spark, small, query, column):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(query(session, small))
+    assert re.search(rf"PushedFilters: \[[^]]*GreaterThanOrEqual\({column}", plan)
+    beneath_the_semi_join = re.split(r"BroadcastHashJoin .* LeftSemi", plan)[1]
+    assert "Exchange hashpartitioning" not in beneath_the_semi_join
+
+
+def test_only_durations_in_the_middle_buckets_are_shuffled_for_a_median(spark):
+    rows = spark.range(100_000).selectExpr("id % 2 AS kind", "id AS seconds")
+    with stage_totals(spark) as totals:
+        medians = rows_of(mean_and_median(rows, ["kind"], "seconds", 500), "median")
+    assert medians == [(49_999,), (50_000,)] and totals["shuffled"] < 3000
+
+
+def test_morning_reports_read_real_load_times_and_only_recent_partitions(spark, warehouse):
+    chain = select_tables(["gold_daily_sales"], upstream=True)
+    orders = [order(1, "01-15", "01-15"), order(2, "03-01", "03-01"), order(3, "03-10", "03-10")]
+    build(landing(spark, orders), warehouse, Run(loaded_at=at("03-11")), chain, checks=())
+    orders += [order(4, "03-19", "03-19"), order(5, "03-19", "03-19", amount=None)]
+    build(landing(spark, orders), warehouse, Run(loaded_at=at("03-20")), chain, checks=())
+
+    loads, delta, trend = morning_reports(warehouse, on("03-20")).values()
+    assert rows_of(loads) == [(2024, 3, 10, 1, at("03-20")), (2024, 3, 19, 2, at("03-20"))]
+    assert rows_of(delta, "day", "rejected_keys") == [(1, 0), (10, 0), (19, 1)]
+    assert [row.order_date.day for row in trend.collect()] == [1, 10, 19]
+    read = [path for path in delta.inputFiles() + trend.inputFiles() if "/silver/" not in path]
+    assert read and all("month=3" in path for path in read)
+
+
 def test_labelling_statuses_shuffles_nothing(spark, small):
     plan = plan_of(operators.enrich_lookup(spark, small))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
@@ -97,3 +142,8 @@ def test_intricate_reports_scan_the_orders_once_inside_the_jvm(spark, small, que
     plan = final_plan_of(query(spark, small))
     assert len(re.findall(r"FileScan parquet \[order_id", plan)) == 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_transition_times_take_at_most_seven_shuffles(spark, small):
+    plan = final_plan_of(analytics.status_transition_times(spark, small))
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 7

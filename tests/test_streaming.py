@@ -1,17 +1,29 @@
 """Streams fed file by file, stopped after every delivery and resumed from their checkpoint."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up import at, awkward_tables, customer, on, order, statuses_frame, write_file
+from tests.made_up import (
+    at,
+    awkward_tables,
+    customer,
+    on,
+    order,
+    orders_frame,
+    statuses_frame,
+    write_file,
+)
 from tests.support import assert_matches_sql, files_of, rewritten, rows_of
 from tierhouse.plans import sql
+from tierhouse.plans.bronze import backfill, refresh_bronze
 from tierhouse.plans.gold import figures_of
 from tierhouse.plans.warehouse import BRONZE_ORDERS, GOLD_CUSTOMER_MONTHLY, GOLD_DAILY_SALES
 from tierhouse.run import Run
 from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS
+from tierhouse.sources.table import StreamedTableError
 from tierhouse.streaming import alerts, gold
 from tierhouse.streaming.bronze import stream_bronze
 
@@ -59,6 +71,35 @@ def test_bronze_gets_every_row_exactly_once(inbox, warehouse):
     assert run("replay") == stored
 
 
+def test_a_streamed_table_refuses_batch_writes_and_hides_uncommitted_files(inbox, warehouse):
+    table, orders = warehouse[BRONZE_ORDERS], [order(day, f"01-0{day}") for day in (1, 2, 3)]
+    inbox.deliver(orders)
+    clocked = Run(loaded_at=at("02-01"))
+    stream_bronze(inbox.orders, table, inbox.checkpoint, clocked).awaitTermination()
+    committed = next(Path(table.path).glob("*/*/day=1/*.parquet"))
+    committed.with_name("uncommitted.parquet").write_bytes(committed.read_bytes())
+    assert rows_of(table.read([on("01-01")]), "order_id", "_loaded_at") == [(1, at("02-01"))]
+
+    files, source = files_of(table), orders_frame(table.spark, orders)
+    with pytest.raises(StreamedTableError):
+        backfill(source, table, Run(), 2024, 1)
+    with pytest.raises(StreamedTableError):
+        refresh_bronze(source, table, Run(full_refresh=True))
+    assert rewritten(files, table) == []
+    warehouse.require([BRONZE_ORDERS])
+
+
+def test_each_batch_of_a_running_stream_gets_its_own_load_time(inbox, warehouse):
+    table, run = warehouse[BRONZE_ORDERS], Run()
+    query = stream_bronze(inbox.orders, table, inbox.checkpoint, run, every="100 milliseconds")
+    for number in (1, 2):
+        inbox.deliver([order(number, "01-15")])
+        query.processAllAvailable()
+    query.stop()
+    (_, first), (_, second) = rows_of(table.read(), "order_id", "_loaded_at")
+    assert run.loaded_at < first < second < Run().loaded_at
+
+
 def test_daily_sales_survive_a_failure_between_silver_and_gold(inbox, warehouse, monkeypatch):
     table = warehouse[GOLD_DAILY_SALES]
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import on
-from tests.support import files_of, rewritten, rows_of
+from tests.support import files_of, rewritten, rows_of, stage_totals
 from tierhouse.monitoring.storage import partition_profile
 from tierhouse.plans.warehouse import ORDER_STATUSES
 from tierhouse.scratch import cut_lineage, shared_folder
+from tierhouse.sources.folders import move_matching
 from tierhouse.sources.landing import read_source
 from tierhouse.sources.literals import literal_table
 from tierhouse.sources.seeds import load_seed
@@ -88,7 +89,10 @@ def test_a_failed_overwrite_changes_no_file(table):
     doomed = table.read().withColumn("version", F.expr("if(k = 2, raise_error('broken'), 9L)"))
     with pytest.raises(Exception, match="broken"):
         table.overwrite_partitions(doomed, covering=table.periods())
+    with pytest.raises(Exception, match="broken"):
+        table.full_refresh(doomed)
     assert rewritten(files, table) == []
+    assert [path.name for path in Path(table.path).parent.iterdir()] == [table.name]
 
 
 def test_a_full_refresh_leaves_nothing_behind_unless_the_table_is_protected(table):
@@ -169,6 +173,30 @@ def test_an_upsert_that_died_while_swapping_a_partition_loses_no_row(table, monk
     assert content(table) == [(None, 1, SECOND), (1, 1, FIRST), (2, 2, SECOND), (3, 1, None)]
 
 
+def test_an_upsert_that_died_while_moving_files_back_loses_no_row(table, monkeypatch):
+    def move_one_day_and_die(spark, source, _files, target):
+        move_matching(spark, source, "*/*/day=1/*.parquet", target)
+        raise KeyboardInterrupt
+
+    offered = [(8, 1, FIRST), (9, 1, SECOND)]
+    versions = literal_table(table.spark, offered, NOTES.columns)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("tierhouse.sources.upsert.move_matching", move_one_day_and_die)
+        upsert(table, versions, ["k"], ["version", "d"])
+    upsert(table, versions.limit(0), ["k"], ["version", "d"])
+    assert content(table) == STORED + offered
+
+
+def test_an_upsert_writes_unchanged_rows_once_and_does_not_rank_them(spark, table):
+    table.overwrite_partitions(notes(table, [(k, 1, THIRD) for k in range(10, 5010)]))
+    versions = literal_table(spark, [(10, 2, THIRD)], NOTES.columns)
+    with stage_totals(spark) as totals:
+        upsert(table, versions, ["k"], ["version", "d"])
+    assert table.read().count() == 5004
+    # Their one shuffle only sizes the files.
+    assert 5000 <= totals["written"] < 5010 and totals["shuffled"] < 5100
+
+
 def test_the_profile_matches_the_storage(table):
     notes(table, [(7, 1, FIRST)]).write.parquet(table.path, "append", NOTES.partition_columns)
     table.overwrite_partitions(notes(table, []), covering={SECOND})

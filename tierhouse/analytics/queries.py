@@ -3,14 +3,21 @@
 The functions that they call take DataFrames, and run just as well on a stored warehouse.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.analytics import customers, lifecycle, sales, sketches
 from tierhouse.functions.text import mask_email
 from tierhouse.plans.gold import customer_monthly, daily_sales
-from tierhouse.plans.silver import clean_customers, current_customers, current_orders
+from tierhouse.plans.silver import (
+    clean_customers,
+    clean_orders,
+    current_customers,
+    current_orders,
+    latest_orders_among,
+)
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.run import REPORT_DATE
 from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS, STATUS_LIST
@@ -31,7 +38,9 @@ def _customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Feed the dashboard with orders, revenue, basket and cancellations of the last 30 days."""
-    return sales.revenue_trend(daily_sales(_orders(spark, data_dir)), today)
+    recent = F.col("order_date") >= today - timedelta(days=sales.TREND_DAYS)
+    orders = latest_orders_among(clean_orders(RAW_ORDERS.read(spark, data_dir)), recent)
+    return sales.revenue_trend(daily_sales(orders), today)
 
 
 def sales_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@ from tierhouse.operators.joins import join_matching_nulls
 from tierhouse.operators.partitions import trailing_days
 from tierhouse.plans.silver import dated_customer_versions
 
+TREND_DAYS = 30
+
 # 52 weeks back is the same weekday a year earlier.
 _YEAR_OF_WEEKS = 364
 
 
-def revenue_trend(daily: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+def revenue_trend(daily: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
     """The dashboard's figures from daily sales, since the day `days` before `as_of`."""
     return (
         trailing_days(daily, "order_date", days, as_of)

@@ -8,8 +8,9 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from tierhouse.monitoring.stored import morning_reports
 from tierhouse.plans.bronze import backfill
-from tierhouse.plans.build import build, run_checks, select_tables
+from tierhouse.plans.build import build, carry_backfill, offending_rows, run_checks, select_tables
 from tierhouse.plans.gold_refresh import GoldScope
 from tierhouse.plans.publish import publish
 from tierhouse.plans.warehouse import BRONZE_CUSTOMERS, BRONZE_ORDERS, LAYERS, TABLES, Warehouse
@@ -20,9 +21,11 @@ from tierhouse.sources.catalog import Environment
 from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS, STATUS_LIST, Landing
 from tierhouse.sources.seeds import read_seed
 
-# Python exits with 1 on an error and argparse with 2, so failed checks can be told apart.
+# Python exits with 1 on an error and argparse with 2, so these outcomes can be told apart.
 CHECKS_FAILED = 3
+LOAD_STALLED = 4
 
+_REPORT_LINES = 100
 _BRONZE_SOURCES = {BRONZE_ORDERS.name: RAW_ORDERS, BRONZE_CUSTOMERS.name: RAW_CUSTOMERS}
 
 
@@ -36,8 +39,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return options.command(Warehouse(spark, options.root), run, options)
 
 
+def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
+    if options.landing_database:
+        return Landing.from_catalog(spark, options.landing_database)
+    return Landing.read(spark, options.landing)
+
+
 def _build(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
-    landing = Landing.read(warehouse.spark, options.landing)
+    landing = _landing(warehouse.spark, options)
     if options.seed:
         seed = read_seed(warehouse.spark, options.seed, STATUS_LIST.columns)
         landing = landing.replacing(STATUS_LIST, seed)
@@ -53,27 +62,44 @@ def _build(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
         select_tables(options.select, options.upstream),
         gate=options.gate,
         gold_scope=options.gold_scope,
+        environment=options.publish and Environment(warehouse.spark, options.publish),
     )
     for table in report.built:
         print(f"{table}: written, {len(report.failures(table))} of its checks failed")
     for table in report.skipped:
         print(f"{table}: skipped")
+    for table, cutoff in report.stalled.items():
+        print(f"{table}: stalled, as it reads only rows dated from {cutoff}; give a --horizon")
+    if report.stalled:
+        return LOAD_STALLED
     return CHECKS_FAILED if report.failures() else 0
 
 
 def _backfill(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
-    source = _BRONZE_SOURCES[options.table].read(warehouse.spark, options.landing)
-    table = warehouse[TABLES[options.table]]
-    backfill(source, table, run, options.year, options.month, options.day)
+    source = _landing(warehouse.spark, options).rows_of(_BRONZE_SOURCES[options.table])
+    spec = TABLES[options.table]
+    days = backfill(source, warehouse[spec], run, options.year, options.month, options.day)
+    if options.through_silver:
+        carry_backfill(warehouse, spec, days)
     return 0
 
 
 def _check(warehouse: Warehouse, _run: Run, options: argparse.Namespace) -> int:
-    names = [spec.name for spec in select_tables(options.select)]
-    verdicts = run_checks(warehouse, checks_of(names))
-    passed = sum(verdict.passed for verdict in verdicts)
-    print(f"{passed} of {len(verdicts)} checks passed")
-    return 0 if passed == len(verdicts) else CHECKS_FAILED
+    checks = checks_of([spec.name for spec in select_tables(options.select)])
+    failed = {verdict[:3] for verdict in run_checks(warehouse, checks) if not verdict.passed}
+    for check in checks if options.show else ():
+        if (check.table, check.name, check.column) in failed:
+            print(f"{check.name} on {check.table}.{check.column}:")
+            offending_rows(warehouse, check).show(options.show)
+    print(f"{len(checks) - len(failed)} of {len(checks)} checks passed")
+    return CHECKS_FAILED if failed else 0
+
+
+def _monitor(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
+    for name, report in morning_reports(warehouse, options.today or run.loaded_at.date()).items():
+        print(f"{name}:")
+        report.show(_REPORT_LINES, truncate=False)
+    return 0
 
 
 def _publish(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
@@ -88,7 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--run-id", help="identifier to stamp on rows; random by default")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("--landing", required=True, help="folder of the landing tables")
+    origin = landing.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--landing", help="folder of the landing tables")
+    origin.add_argument("--landing-database", help="catalog database of the landing tables")
     selection = argparse.ArgumentParser(add_help=False)
     selection.add_argument(
         "--select", nargs="+", choices=[*LAYERS, *TABLES], metavar="NAME", help="layers or tables"
@@ -105,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--seed", metavar="CSV", help="take the status list from this file")
     job.add_argument("--full-refresh", action="store_true", help="rebuild instead of resuming")
     job.add_argument("--protect", nargs="+", default=(), metavar="TABLE", help="never rebuild")
+    job.add_argument("--publish", metavar="ENVIRONMENT", help="keep its catalog entries current")
     job.add_argument("--gate", action="store_true", help="skip tables that read a failed one")
     job.add_argument(
         "--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="days to read again"
@@ -127,9 +156,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("year", type=int)
     job.add_argument("month", type=int)
     job.add_argument("day", type=int, nargs="?")
+    job.add_argument("--through-silver", action="store_true", help="redo these Silver days too")
 
     job = commands.add_parser("check", parents=[common, selection], help="check the stored tables")
     job.set_defaults(command=_check)
+    job.add_argument("--show", type=int, metavar="ROWS", help="print so many offenders per check")
+
+    job = commands.add_parser("monitor", parents=[common], help="report on recent loads and sales")
+    job.set_defaults(command=_monitor)
+    job.add_argument("--today", type=date.fromisoformat, help="the day to report on")
 
     job = commands.add_parser("publish", parents=[common], help="name the tables in the catalog")
     job.set_defaults(command=_publish)

@@ -12,6 +12,12 @@ def timestamp_literal(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    """The zoneless time in UTC at which the query, or a stream's current batch, began."""
+    since_1970 = F.unix_micros(F.current_timestamp()) * F.expr("INTERVAL '0.000001' SECOND")
+    return timestamp_literal(date(1970, 1, 1)) + since_1970
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(moment, "month")
@@ -31,14 +37,3 @@ def among_dates(expression: str, dates: Collection[date | None]) -> Column:
     """Whether a SQL date expression is one of the dates, where `None` matches null. Never null."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates))) or "NULL"
     return F.expr(f"coalesce({expression} IN ({listed}), {expression} IS NULL AND {None in dates})")
-
-
-def in_months(date_column: str, months: Collection[date | None]) -> Column:
-    """Whether a date lies in one of the months, given by their first days. Never null.
-
-    `None` among the months matches null dates. The lower bound is implied by the list, but
-    unlike the list it reaches the Parquet scan and skips row groups.
-    """
-    earliest = min(filter(None, months), default=date.max)
-    late_enough = F.expr(f"`{date_column}` IS NULL OR `{date_column}` >= DATE '{earliest}'")
-    return late_enough & among_dates(f"trunc(`{date_column}`, 'month')", months)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_start
 from tierhouse.functions.numbers import GRAND_TOTAL, sum_or_zero
+from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Grain, select_partition, trailing_days
 
 _DAY = Grain.DAY.columns
@@ -26,10 +27,11 @@ def recent_loads(
 
 def layer_key_delta(bronze: DataFrame, silver: DataFrame, key: str, as_of: date) -> DataFrame:
     """Per Bronze day of the month of `as_of`: its keys, those anywhere in Silver, and the rest."""
-    delivered = select_partition(bronze, as_of.year, as_of.month).select(*_DAY, key).distinct()
-    kept = silver.select(F.col(key).alias("_kept")).distinct()
+    delivered = select_partition(bronze, as_of.year, as_of.month).select(*_DAY, key)
+    kept = having_keys(silver.select(key), delivered.select(key)).toDF("_kept").distinct()
     return (
-        delivered.join(kept, F.col(key) == F.col("_kept"), "left")
+        delivered.distinct()
+        .join(kept, F.col(key) == F.col("_kept"), "left")
         .groupBy(*_DAY)
         .agg(F.count(key).alias("bronze_keys"), F.count("_kept").alias("silver_keys"))
         .withColumn("rejected_keys", F.expr("bronze_keys - silver_keys"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.monitoring import lateness, loads, storage
-from tierhouse.operators.partitions import day_partitions
+from tierhouse.operators.partitions import Grain, day_partitions, rows_since
 from tierhouse.operators.stacking import stack
 from tierhouse.plans.bronze import refresh_bronze
 from tierhouse.plans.silver import accepted_orders, current_orders
@@ -27,7 +27,8 @@ def recent_loads(spark: SparkSession, data_dir: str, today: date = REPORT_DATE)
 def layer_key_delta(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Per day of the current month, count the order keys that reach Silver and those lost."""
     orders = RAW_ORDERS.read(spark, data_dir)
-    return loads.layer_key_delta(day_partitions(orders), accepted_orders(orders), "order_id", today)
+    recent = rows_since(orders, "updated_at", Grain.MONTH.floor(today))
+    return loads.layer_key_delta(day_partitions(recent), accepted_orders(orders), "order_id", today)
 
 
 def gold_totals_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

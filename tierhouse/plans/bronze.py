@@ -1,5 +1,6 @@
 """Bronze: faithful copies of landing tables. A declaration is all that a new source needs."""
 
+import logging
 from calendar import monthrange
 from datetime import date, datetime, time
 
@@ -14,6 +15,8 @@ from tierhouse.run import Run
 from tierhouse.sources.landing import filter_skipping_files
 from tierhouse.sources.table import Table, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 def bronze_rows(source: DataFrame, spec: TableSpec, run: Run) -> DataFrame:
     """Copy the declared columns of every source row, adding audit and partition columns."""
@@ -27,28 +30,44 @@ def bronze_rows(source: DataFrame, spec: TableSpec, run: Run) -> DataFrame:
     return with_partitions(stamp_audit(copied, run), spec.time_column, spec.grain)
 
 
-def refresh_bronze(source: DataFrame, table: Table, run: Run) -> None:
+def refresh_bronze(source: DataFrame, table: Table, run: Run) -> date | None:
     """Load everything into an empty table; later, replace the partitions within the lookback.
 
     Rows that land later than the lookback, or without a time, are not picked up by later runs.
     A wider lookback, a backfill or a full refresh recovers them.
+
+    A future-dated row stalls the load: its cutoff then lies ahead of the run's clock, or of the
+    landing of all that it reads. In that case the cutoff day is returned; see `Run.horizon`.
     """
     first_day = resume_point(table, run)
     if first_day is not None:
         source = filter_skipping_files(source, F.col(table.spec.time_column) >= first_day)
     load(table, bronze_rows(source, table.spec, run), first_day)
+    if first_day is None or not _lies_ahead(first_day, source, run):
+        return None
+    log.warning("%s is stalled: it skips all rows dated before %s", table.name, first_day)
+    return first_day
+
+
+def _lies_ahead(first_day: date, increment: DataFrame, run: Run) -> bool:
+    if first_day > run.loaded_at.date():
+        return True
+    landed_since = F.col("landed_at") >= first_day
+    return "landed_at" in increment.columns and increment.where(landed_since).isEmpty()
 
 
 def backfill(
     source: DataFrame, table: Table, run: Run, year: int, month: int, day: int | None = None
-) -> None:
-    """Reload one month or one day from the source, leaving all other partitions as they are."""
+) -> list[date]:
+    """Reload one month or one day, leaving all other partitions as they are; return its days."""
+    table.require_batch_writes()
     if day is not None and table.spec.grain is not Grain.DAY:
         raise ValueError(f"reloading one day would erase the rest of its month in {table.name}")
-    first, last = (1, monthrange(year, month)[1]) if day is None else (day, day)
+    numbers = range(1, monthrange(year, month)[1] + 1) if day is None else [day]
+    days = [date(year, month, number) for number in numbers]
     in_period = F.col(table.spec.time_column).between(
-        date(year, month, first),
-        timestamp_literal(datetime.combine(date(year, month, last), time.max)),
+        days[0], timestamp_literal(datetime.combine(days[-1], time.max))
     )
     reloaded = filter_skipping_files(source, in_period)
     table.overwrite_partitions(bronze_rows(reloaded, table.spec, run))
+    return days

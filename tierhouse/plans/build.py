@@ -1,16 +1,18 @@
 """The build: status list, Bronze, Silver, Gold and the checks, for first and later runs alike."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tierhouse.plans.bronze import bronze_rows, refresh_bronze
-from tierhouse.plans.gold import gold_customer_monthly, gold_daily_sales
+from tierhouse.plans.gold import as_gold, customer_monthly, daily_sales
 from tierhouse.plans.gold_refresh import GoldScope, refresh_gold
-from tierhouse.plans.silver import refresh_silver, silver_customers, silver_orders
+from tierhouse.plans.resume import load
+from tierhouse.plans.silver import backfill_silver, refresh_silver, silver_customers, silver_orders
 from tierhouse.plans.warehouse import (
     BRONZE_CUSTOMERS,
     BRONZE_ORDERS,
@@ -28,8 +30,8 @@ from tierhouse.quality.suite import STANDING_CHECKS, Check, Verdict, checks_of,
 from tierhouse.run import Run
 from tierhouse.scratch import cut_lineage
 from tierhouse.session import side_by_side
+from tierhouse.sources.catalog import Environment
 from tierhouse.sources.landing import Landing
-from tierhouse.sources.seeds import store_seed
 from tierhouse.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
@@ -43,11 +45,13 @@ class BuildReport:
         built: The tables that it wrote, whether or not they passed their checks.
         skipped: The tables that a gate kept from being written.
         checks: The verdict of every check that ran.
+        stalled: The tables whose load a future-dated row has stalled, each with its cutoff day.
     """
 
     built: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
     checks: list[Verdict] = field(default_factory=list)
+    stalled: dict[str, date] = field(default_factory=dict)
 
     def failures(self, table: str | None = None) -> list[Verdict]:
         """The checks that failed, on one table or on all."""
@@ -84,6 +88,7 @@ def build(
     checks: Sequence[Check] = STANDING_CHECKS,
     gate: bool = False,
     gold_scope: GoldScope = GoldScope.CHANGED_MONTHS,
+    environment: Environment | None = None,
 ) -> BuildReport:
     """Refresh tables layer by layer, each from the stored layer before it, then check them.
 
@@ -100,6 +105,7 @@ def build(
         gate: Check each layer as soon as it is written, and skip every table that reads a failed
             or skipped one. A failed table stays stored, for diagnosis.
         gold_scope: Which Gold months an incremental run recomputes.
+        environment: Where to keep the catalog entry of each written table current.
     """
     # An absent input would read as empty, and a full refresh from it would wipe a good table.
     inputs = {source for spec in tables for source in READS[spec]}.difference(tables)
@@ -117,8 +123,10 @@ def build(
         if ready:
             names = [spec.name for spec in ready]
             log.info("run %s: refreshing %s", run.run_id, ", ".join(names))
-            _refresh_layer(landing, warehouse, run, ready, gold_scope)
+            report.stalled |= _refresh_layer(landing, warehouse, run, ready, gold_scope)
             report.built += names
+            for spec in ready if environment else ():
+                environment.publish_table(warehouse[spec], run)
             if gate:
                 report.checks += run_checks(warehouse, checks_of(names, checks))
     if not gate:
@@ -138,6 +146,20 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS)
     return verdicts
 
 
+def offending_rows(warehouse: Warehouse, check: Check) -> DataFrame:
+    """What makes a check fail on the stored tables; empty if it passes."""
+    specs = [TABLES[name] for name in check.reads]
+    warehouse.require(specs)
+    return check.offending_rows(*(warehouse[spec].read() for spec in specs))
+
+
+def carry_backfill(warehouse: Warehouse, bronze: TableSpec, days: Collection[date]) -> None:
+    """Redo in Silver the days that `backfill` has reloaded in a Bronze table."""
+    silver = next(spec for spec, sources in READS.items() if bronze in sources)
+    warehouse.require([silver, *READS[silver]])
+    backfill_silver(warehouse[bronze], warehouse[silver], _cleaning(warehouse, silver), days)
+
+
 def dry_run(landing: Landing, run: Run) -> dict[str, DataFrame]:
     """Compute what a full load would store, by table name, without touching a warehouse.
 
@@ -148,7 +170,10 @@ def dry_run(landing: Landing, run: Run) -> dict[str, DataFrame]:
     bronze_customers = bronze_rows(landing.customers, BRONZE_CUSTOMERS, run)
     silver = silver_orders(bronze_orders, landing.statuses), silver_customers(bronze_customers)
     orders, customers = side_by_side(spark, cut_lineage, silver)
-    gold = gold_daily_sales(orders, run), gold_customer_monthly(orders, customers, run)
+    gold = (
+        as_gold(daily_sales(orders), GOLD_DAILY_SALES.time_column, run),
+        as_gold(customer_monthly(orders, customers), GOLD_CUSTOMER_MONTHLY.time_column, run),
+    )
     daily, monthly = side_by_side(spark, cut_lineage, gold)
     return {
         BRONZE_ORDERS.name: bronze_orders,
@@ -162,25 +187,34 @@ def dry_run(landing: Landing, run: Run) -> dict[str, DataFrame]:
 
 def _refresh_layer(
     landing: Landing, warehouse: Warehouse, run: Run, specs: list[TableSpec], scope: GoldScope
-) -> None:
+) -> dict[str, date]:
+    """Refresh some tables of one layer; return those that are stalled."""
     if specs[0].layer == "gold":
         refresh_gold(warehouse, specs, run, scope)
-    else:
-        side_by_side(warehouse.spark, partial(_refresh_table, landing, warehouse, run), specs)
+        return {}
+    stalls = side_by_side(warehouse.spark, partial(_refresh_table, landing, warehouse, run), specs)
+    return {spec.name: cutoff for spec, cutoff in zip(specs, stalls, strict=True) if cutoff}
 
 
-def _refresh_table(landing: Landing, warehouse: Warehouse, run: Run, spec: TableSpec) -> None:
+def _refresh_table(
+    landing: Landing, warehouse: Warehouse, run: Run, spec: TableSpec
+) -> date | None:
     table = warehouse[spec]
+    if spec == BRONZE_ORDERS:
+        return refresh_bronze(landing.orders, table, run)
+    if spec == BRONZE_CUSTOMERS:
+        return refresh_bronze(landing.customers, table, run)
     if spec == ORDER_STATUSES:
-        store_seed(landing.statuses, table)
-    elif spec == BRONZE_ORDERS:
-        refresh_bronze(landing.orders, table, run)
-    elif spec == BRONZE_CUSTOMERS:
-        refresh_bronze(landing.customers, table, run)
-    elif spec == SILVER_ORDERS:
-        labelled = partial(silver_orders, statuses=warehouse[ORDER_STATUSES].read())
-        refresh_silver(warehouse[BRONZE_ORDERS], table, labelled, run)
-    elif spec == SILVER_CUSTOMERS:
-        refresh_silver(warehouse[BRONZE_CUSTOMERS], table, silver_customers, run)
+        load(table, landing.statuses, first_day=None)
+    elif spec in (SILVER_ORDERS, SILVER_CUSTOMERS):
+        refresh_silver(warehouse[READS[spec][0]], table, _cleaning(warehouse, spec), run)
     else:
         raise ValueError(f"no job loads {spec.name}")
+    return None
+
+
+def _cleaning(warehouse: Warehouse, silver: TableSpec) -> Callable[[DataFrame], DataFrame]:
+    """The step from Bronze rows to those of a Silver table."""
+    if silver == SILVER_CUSTOMERS:
+        return silver_customers
+    return partial(silver_orders, statuses=warehouse[ORDER_STATUSES].read())

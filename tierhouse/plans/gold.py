@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_start, timestamp_literal
-from tierhouse.functions.numbers import rounded_mean, rounded_percent
+from tierhouse.functions.numbers import TOTAL, rounded_mean, rounded_percent
 from tierhouse.operators.partitions import Grain, month_partitions
 from tierhouse.plans.silver import latest_customers, latest_orders
 from tierhouse.run import Run
@@ -18,9 +18,46 @@ VALIDATED = "VALIDE"
 DELIVERED = "LIVRE"
 CANCELLED = "ANNULE"
 
+# One customer's orders of one date: the finest grain that the figures need.
+CUSTOMER_DAY = ("order_date", "customer_id")
 
-def _average_basket() -> Column:
-    return rounded_mean(F.sum("amount"), F.count("amount")).alias("avg_basket")
+
+def order_measures(
+    orders: DataFrame, validated: str = VALIDATED, cancelled: str = CANCELLED
+) -> DataFrame:
+    """What each current order adds to its customer's day. Measures add up and can be taken back.
+
+    Beside each sum of money stands the number of its terms, which tells a null sum from 0.
+    """
+    status, amount = F.col("status_code"), F.col("amount")
+    validated_amount = F.when(status == validated, amount).otherwise(0)
+    return orders.select(
+        *CUSTOMER_DAY,
+        F.lit(1).alias("order_count"),
+        amount.alias("revenue"),
+        amount.isNotNull().cast("int").alias("revenue_terms"),
+        validated_amount.alias("validated_revenue"),
+        validated_amount.isNotNull().cast("int").alias("validated_revenue_terms"),
+        status.eqNullSafe(cancelled).cast("int").alias("cancelled_count"),
+    )
+
+
+def per_customer_day(measures: DataFrame) -> DataFrame:
+    """Add up measures to one row per date and customer."""
+    sums = (
+        f"CAST(zeroifnull(sum({name})) AS {TOTAL if name.endswith('revenue') else 'bigint'}) {name}"
+        for name in measures.columns
+        if name not in CUSTOMER_DAY
+    )
+    return measures.groupBy(*CUSTOMER_DAY).agg(*map(F.expr, sums))
+
+
+def customer_days(
+    orders: DataFrame, validated: str = VALIDATED, cancelled: str = CANCELLED
+) -> DataFrame:
+    """The measures of current orders per date and customer, who counts as one of its `buyers`."""
+    days = per_customer_day(order_measures(orders, validated, cancelled))
+    return days.withColumn("buyers", F.isnotnull("customer_id").cast("bigint"))
 
 
 def daily_sales(
@@ -28,42 +65,59 @@ def daily_sales(
 ) -> DataFrame:
     """Sum up current orders per order date.
 
-    Spark counts distinct buyers by aggregating per date and customer first, so neither a large
-    day nor a large account falls to one task.
+    They are summed per date and customer first, so neither a large day nor a large account falls
+    to one task.
     """
-    status = F.col("status_code")
-    order_count, cancelled_count = F.count("*"), F.count_if(status == cancelled)
-    validated_amount = F.when(status == validated, F.col("amount")).otherwise(0)
-    return orders.groupBy("order_date").agg(
+    return daily_totals(customer_days(orders, validated, cancelled))
+
+
+def daily_totals(days: DataFrame) -> DataFrame:
+    """Daily sales from `customer_days` and any signed corrections to them."""
+    order_count, cancelled_count = F.sum("order_count"), F.sum("cancelled_count")
+    totals = days.groupBy("order_date").agg(
         order_count.alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("amount").alias("revenue"),
+        F.sum("buyers").alias("customer_count"),
+        _money("revenue"),
         _average_basket(),
-        F.sum(validated_amount).alias("validated_revenue"),
+        _money("validated_revenue"),
         cancelled_count.alias("cancelled_count"),
         rounded_percent(cancelled_count, order_count).alias("cancellation_pct"),
     )
+    return totals.where("order_count > 0")
 
 
 def customer_monthly(
     orders: DataFrame, customers: DataFrame, cancelled: str = CANCELLED
 ) -> DataFrame:
-    """Sum up current orders per current customer and month. Unknown customers' orders drop out.
+    """Sum up current orders per current customer and month. Unknown customers' orders drop out."""
+    return monthly_totals(order_measures(orders, cancelled=cancelled), customers)
+
+
+def monthly_totals(measures: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly customer figures from rows of measures that each hold at least one order.
 
     Aggregating before the join leaves even the largest account one row per month to join.
     """
-    figures = orders.groupBy("customer_id", month_start("order_date").alias("month_start")).agg(
-        F.count("*").alias("order_count"),
-        F.sum("amount").alias("revenue"),
+    figures = measures.groupBy("customer_id", month_start("order_date").alias("month_start")).agg(
+        F.sum("order_count").alias("order_count"),
+        _money("revenue"),
         _average_basket(),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.count_if(F.col("status_code") == cancelled).alias("cancelled_count"),
+        F.sum("cancelled_count").alias("cancelled_count"),
     )
     named = customers.selectExpr("customer_id", "name AS customer_name", "country")
     return named.join(figures, "customer_id")
 
 
+def _money(measure: str) -> Column:
+    return F.when(F.sum(f"{measure}_terms") > 0, F.sum(measure)).cast(TOTAL).alias(measure)
+
+
+def _average_basket() -> Column:
+    return rounded_mean(F.sum("revenue"), F.sum("revenue_terms")).alias("avg_basket")
+
+
 def as_gold(figures: DataFrame, date_column: str, run: Run) -> DataFrame:
     """Add the load time and the month partitions that stored Gold tables have."""
     stamped = figures.withColumn("_loaded_at", timestamp_literal(run.loaded_at))

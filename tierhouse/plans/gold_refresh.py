@@ -1,26 +1,24 @@
-"""Deciding which Gold months are out of date, and recomputing them from Silver."""
+"""Deciding which Gold rows are out of date, and recomputing them."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Collection, Sequence
 from datetime import date
 from enum import StrEnum
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import in_months
-from tierhouse.operators.cleanse import reject_incomplete
-from tierhouse.operators.incremental import changed_months, distinct_months
+from tierhouse.operators.incremental import distinct_months
+from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Period
-from tierhouse.plans.gold import as_gold, customer_monthly, daily_sales
-from tierhouse.plans.resume import rebuilds, resume_point
-from tierhouse.plans.silver import REQUIRED_IN_ORDERS, latest_customers, latest_orders
+from tierhouse.plans.gold import as_gold, customer_days, daily_totals, monthly_totals
+from tierhouse.plans.ledger import Position, balances, update_ledger
+from tierhouse.plans.resume import load, loading, resume_point, unfinished_load
+from tierhouse.plans.silver import latest_customers, latest_orders, latest_orders_among
 from tierhouse.plans.warehouse import (
-    BRONZE_ORDERS,
     GOLD_DAILY_SALES,
-    READS,
+    SALES_LEDGER,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
     Warehouse,
@@ -28,8 +26,13 @@ from tierhouse.plans.warehouse import (
 from tierhouse.run import Run
 from tierhouse.scratch import cached
 from tierhouse.session import side_by_side
-from tierhouse.sources.progress import InputStamps, record_progress, unprocessed_partitions
-from tierhouse.sources.table import Table, TableSpec
+from tierhouse.sources.progress import (
+    note_progress,
+    read_progress,
+    record_progress,
+    unprocessed_partitions,
+)
+from tierhouse.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -56,115 +59,78 @@ def refresh_gold(
     if GoldScope(scope) is GoldScope.OPEN_MONTHS:
         side_by_side(warehouse.spark, partial(_refresh_open_months, warehouse, run), specs)
     else:
-        _refresh_changed_months(warehouse, run, specs)
+        position = update_ledger(warehouse, rebuild=run.full_refresh)
+        side_by_side(warehouse.spark, partial(_follow_ledger, warehouse, run, position), specs)
 
 
-def _gold_rows(warehouse: Warehouse, spec: TableSpec, orders: DataFrame, run: Run) -> DataFrame:
+def _gold_rows(warehouse: Warehouse, run: Run, spec: TableSpec, days: DataFrame) -> DataFrame:
     if spec == GOLD_DAILY_SALES:
-        figures = daily_sales(orders)
+        figures = daily_totals(days)
     else:
-        figures = customer_monthly(orders, latest_customers(warehouse[SILVER_CUSTOMERS].read()))
+        customers = latest_customers(warehouse[SILVER_CUSTOMERS].read())
+        figures = monthly_totals(balances(days), customers)
     return as_gold(figures, spec.time_column, run)
 
 
 def _refresh_open_months(warehouse: Warehouse, run: Run, spec: TableSpec) -> None:
-    table = warehouse[spec]
+    table, silver = warehouse[spec], warehouse[SILVER_ORDERS].read()
     first_day = resume_point(table, run)
     if first_day is None:
-        _refresh_changed_months(warehouse, run, [spec])
-        return
-    log.info("%s: recomputing the months from %s", spec.name, first_day)
-    orders = _current_orders(warehouse[SILVER_ORDERS], F.col("order_date") >= first_day, first_day)
-    table.overwrite_partitions(_gold_rows(warehouse, spec, orders, run))
-
-
-def _refresh_changed_months(warehouse: Warehouse, run: Run, specs: Sequence[TableSpec]) -> None:
-    stamps_of = cache(lambda source: warehouse[source].stamps())
-    inputs = {spec: {source.name: stamps_of(source) for source in READS[spec]} for spec in specs}
-    whole = [spec for spec in specs if rebuilds(warehouse[spec], run) or warehouse[spec].is_empty()]
-    stale = _stale_months(warehouse, {spec: inputs[spec] for spec in specs if spec not in whole})
-
-    silver, needed = warehouse[SILVER_ORDERS], set().union(*stale.values())
-    if whole:
-        orders = latest_orders(silver.read())
+        orders = latest_orders(silver)
     else:
-        earliest = min(filter(None, needed), default=date.min)
-        orders = _current_orders(silver, in_months("order_date", needed), earliest)
-
-    def write(spec: TableSpec) -> None:
-        table = warehouse[spec]
-        if spec in whole:
+        orders = latest_orders_among(silver, F.col("order_date") >= first_day)
+        # Open and closed months will no longer show one and the same state of the ledger.
+        note_progress(table, position=Position())
+    load(table, _gold_rows(warehouse, run, spec, customer_days(orders)), first_day)
+
+
+def _follow_ledger(warehouse: Warehouse, run: Run, position: Position, spec: TableSpec) -> None:
+    """Apply the ledger entries, and the customer changes, that the table has not seen yet."""
+    table, ledger = warehouse[spec], warehouse[SALES_LEDGER]
+    seen = Position(*read_progress(table).get("position", ()))
+    stamps = {} if spec == GOLD_DAILY_SALES else warehouse[SILVER_CUSTOMERS].stamps()
+    inputs = {SILVER_CUSTOMERS.name: stamps}
+    changed_days = unprocessed_partitions(table, inputs)[SILVER_CUSTOMERS.name]
+    # Rebuilt customers may have lost keys, which leave no trace.
+    customers_rebuilt = changed_days and changed_days >= stamps.keys()
+    whole = seen.edition != position.edition or customers_rebuilt or unfinished_load(table)
+
+    entries = ledger.read()
+    news = entries.where(F.col("entry") > seen.entry)
+    with loading(table):
+        if whole:
             log.info("%s: computing every month", spec.name)
-            table.full_refresh(_gold_rows(warehouse, spec, orders, run))
-        elif months := stale[spec]:
+            rows = _gold_rows(warehouse, run, spec, entries)
+            if table.spec.protected:
+                table.overwrite_partitions(rows, covering=table.periods())
+            else:
+                table.full_refresh(rows)
+        elif spec != GOLD_DAILY_SALES:
+            _correct_customers(warehouse, run, spec, news, changed_days)
+        elif months := distinct_months(news, "order_date"):
             log.info("%s: recomputing %d months", spec.name, len(months))
-            rows = _gold_rows(warehouse, spec, orders.where(in_months("order_date", months)), run)
+            rows = _gold_rows(warehouse, run, spec, ledger.read(months))
             table.overwrite_partitions(rows, covering=months)
-        record_progress(table, inputs[spec])
-
-    # Choosing the current versions is the one large shuffle, so the tables share it.
-    with cached(orders) if len(specs) > 1 else nullcontext():
-        side_by_side(warehouse.spark, write, specs)
-
-
-def _stale_months(
-    warehouse: Warehouse, inputs: dict[TableSpec, InputStamps]
-) -> dict[TableSpec, set[Period]]:
-    """Per Gold table, the months touched by the Silver days that it has not processed yet."""
-    months_of_orders = cache(partial(_months_of_changed_orders, warehouse))
-    stale = {}
-    for spec, stamps in inputs.items():
-        published = frozenset(warehouse[spec].periods())
-        days = unprocessed_partitions(warehouse[spec], stamps)
-        months = set(months_of_orders(frozenset(days[SILVER_ORDERS.name]), published))
-        if any(days[name] >= partitions.keys() for name, partitions in stamps.items()):
-            # A rebuilt input may have lost keys, which leave no trace of their months.
-            months |= published
-        if customer_days := days.get(SILVER_CUSTOMERS.name):
-            customers = warehouse[SILVER_CUSTOMERS].read(customer_days).select("customer_id")
-            months |= _months_holding(warehouse, customers, ~in_months("order_date", months))
-        stale[spec] = months
-    return stale
-
-
-def _months_of_changed_orders(
-    warehouse: Warehouse, days: frozenset[Period], published: frozenset[Period]
-) -> set[Period]:
-    """The months that orders changed on these days are in now, or were published in before.
-
-    Rewriting a day drops its superseded versions from Silver, and with them the trace of a month
-    that an order has left. Bronze still has those versions.
-    """
-    if not days:
-        return set()
-    kept = warehouse[SILVER_ORDERS].read(days)
-    delivered = reject_incomplete(warehouse[BRONZE_ORDERS].read(days), REQUIRED_IN_ORDERS)
-    dates = kept.select("order_date").union(delivered.select("order_date"))
-    months = distinct_months(dates, "order_date")
-    if others := published - months:
-        keys = kept.select("order_id")
-        months |= _months_holding(warehouse, keys, in_months("order_date", others))
-    return months
-
-
-def _months_holding(warehouse: Warehouse, keys: DataFrame, searched: Column) -> set[Period]:
-    """The months in which the keys have a version, among the `searched` Silver orders."""
-    versions = warehouse[SILVER_ORDERS].read().where(searched)
-    return distinct_months(changed_months(versions, "order_date", {"keys": keys}), "month_start")
-
-
-def _current_orders(silver: Table, wanted: Column, earliest: date) -> DataFrame:
-    """The current orders on `wanted` dates, which begin at `earliest`.
-
-    An order's date can change, so dates can be narrowed only after versions are chosen. But only
-    a later version can supersede one, so the days before the first wanted version are skipped.
-    Finding that day takes a pass, which is spared if the dates reach back before Silver's start.
+        record_progress(table, inputs, position=position)
+
+
+def _correct_customers(
+    warehouse: Warehouse, run: Run, spec: TableSpec, news: DataFrame, days: Collection[Period]
+) -> None:
+    """Recompute the customers with new entries or a version on these Silver days.
+
+    The other rows of their months are carried over as they are.
     """
-    days = silver.periods()
-    if earliest > min(filter(None, days), default=date.max):
-        holding = silver.read().where(wanted).selectExpr(silver.spec.grain.first_day_sql)
-        found = {row[0] for row in holding.distinct().collect()}
-        if None not in found:
-            first_day = min(found, default=date.max)
-            days = {day for day in days if day and day >= first_day}
-    return latest_orders(silver.read(days)).where(wanted)
+    table, ledger, customers = warehouse[spec], warehouse[SALES_LEDGER], warehouse[SILVER_CUSTOMERS]
+    renamed = customers.read(days).select("customer_id")
+    with cached(news.union(having_keys(ledger.read(), renamed))) as touched:
+        if months := distinct_months(touched, "order_date"):
+            log.info("%s: correcting %d months", spec.name, len(months))
+            affected = touched.select("customer_id").distinct()
+            figures = monthly_totals(
+                balances(having_keys(ledger.read(months), affected)),
+                latest_customers(having_keys(customers.read(), affected)),
+            )
+            carried = having_keys(table.read(months), affected, "left_anti")
+            rows = carried.unionByName(as_gold(figures, spec.time_column, run))
+            table.overwrite_partitions(rows, covering=months)

@@ -13,9 +13,10 @@ PERSONAL_COLUMNS = ("name", "email")
 def publish(warehouse: Warehouse, environment: Environment, run: Run) -> list[str]:
     """Register every stored table, and a view of the customers without clear personal data.
 
-    Run it after each build, so that the catalog learns of new partitions. Returns the qualified
-    names.
+    A build that is given the environment keeps the entries current from then on. Nothing is
+    published while a table is absent or unfinished. Returns the qualified names.
     """
+    warehouse.require(TABLES.values())
     tables = [warehouse[spec] for spec in TABLES.values()]
     names = side_by_side(warehouse.spark, partial(environment.publish_table, run=run), tables)
 

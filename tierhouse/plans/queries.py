@@ -20,7 +20,7 @@ from tierhouse.operators.partitions import Grain
 from tierhouse.operators.stacking import stack
 from tierhouse.plans import gold
 from tierhouse.plans.bronze import backfill, refresh_bronze
-from tierhouse.plans.build import build, select_tables
+from tierhouse.plans.build import build, carry_backfill, select_tables
 from tierhouse.plans.gold_refresh import GoldScope
 from tierhouse.plans.publish import publish
 from tierhouse.plans.silver import clean_customers, clean_orders, silver_by_business_date
@@ -292,12 +292,12 @@ def backfill_month(
 def backfill_through_gold(
     spark: SparkSession, data_dir: str, first_load: date = date(2024, 4, 1)
 ) -> DataFrame:
-    """Carry a backfilled month up the chain: rebuild Silver, and let daily Gold catch up."""
+    """Carry a backfilled month up the chain: redo its Silver days and the Gold months hit."""
     warehouse, landing = Warehouse.scratch(spark), Landing.read(spark, data_dir)
     chain = select_tables([GOLD_DAILY_SALES.name], upstream=True)
     build(landing.as_of(first_load), warehouse, Run(), chain, checks=())
     eve = first_load - timedelta(days=1)
-    backfill(landing.orders, warehouse[BRONZE_ORDERS], Run(), eve.year, eve.month)
-    build(landing, warehouse, Run(full_refresh=True), [SILVER_ORDERS], checks=())
+    days = backfill(landing.orders, warehouse[BRONZE_ORDERS], Run(), eve.year, eve.month)
+    carry_backfill(warehouse, BRONZE_ORDERS, days)
     build(landing, warehouse, Run(), [GOLD_DAILY_SALES], checks=())
     return gold.figures_of(warehouse[GOLD_DAILY_SALES].read())

@@ -1,6 +1,8 @@
 """Where an incremental table picks up, and the write that all such tables share."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,18 +50,26 @@ def unfinished_load(table: Table) -> str:
 
 
 def load(table: Table, rows: DataFrame, first_day: date | None) -> None:
-    """Store the rows of a full load, or those of the partitions from `first_day` on.
+    """Store the rows of a full load, or those of the partitions from `first_day` on."""
+    log.info("%s: loading %s", table.name, f"from {first_day}" if first_day else FULL_LOAD)
+    with loading(table, first_day):
+        if first_day is None and not table.spec.protected:
+            table.full_refresh(rows)
+        else:
+            table.overwrite_partitions(rows)
+
+
+@contextmanager
+def loading(table: Table, first_day: date | None = None) -> Iterator[None]:
+    """Mark a table as unfinished, from `first_day` on or as a whole, until the block succeeds.
 
     An application that dies while committing can leave new partitions beside missing ones, and so
-    a high-water mark that lies too far ahead. Until the write has succeeded, a note beside the
-    table therefore tells the next run where this one began.
+    a high-water mark that lies too far ahead. A note beside the table therefore keeps checks and
+    later layers away, and tells the next run where this one began.
     """
-    log.info("%s: loading %s", table.name, f"from {first_day}" if first_day else FULL_LOAD)
+    table.require_batch_writes()
     write_text(table.spark, _note_of(table), str(first_day or FULL_LOAD))
-    if first_day is None and not table.spec.protected:
-        table.full_refresh(rows)
-    else:
-        table.overwrite_partitions(rows)
+    yield
     write_text(table.spark, _note_of(table), "")
 
 

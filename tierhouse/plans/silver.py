@@ -4,9 +4,11 @@ Rows are rejected before versions are chosen, so an invalid newest version leave
 one current.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.functions.numbers import AMOUNT
 from tierhouse.functions.text import mask_email, normalize_email, normalize_text
@@ -16,18 +18,14 @@ from tierhouse.operators.cleanse import (
     enrich_lookup,
     reject_incomplete,
 )
-from tierhouse.operators.partitions import day_partitions
+from tierhouse.operators.incremental import BEGINNING_OF_TIME
+from tierhouse.operators.joins import having_keys
+from tierhouse.operators.partitions import Period, day_partitions
 from tierhouse.operators.versions import latest_version
-from tierhouse.plans.resume import (
-    FULL_LOAD,
-    first_day_to_read,
-    load,
-    rebuilds,
-    resume_point,
-    unfinished_load,
-)
+from tierhouse.plans.resume import FULL_LOAD, load, loading, rebuilds, resume_point, unfinished_load
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, SILVER_ORDERS
 from tierhouse.run import Run
+from tierhouse.sources.progress import note_progress, read_progress
 from tierhouse.sources.table import Table
 from tierhouse.sources.upsert import upsert
 
@@ -76,6 +74,15 @@ def latest_orders(
     return latest_version(cleaned.select(*keys, *ranking), keys)
 
 
+def latest_orders_among(cleaned: DataFrame, wanted: Column) -> DataFrame:
+    """The current orders that are `wanted`, ranking only the orders with any such version.
+
+    The other versions of these orders have to compete too, since one of them may be current.
+    """
+    contenders = having_keys(cleaned, cleaned.where(wanted).select("order_id"))
+    return latest_orders(contenders).where(wanted)
+
+
 def latest_customers(cleaned: DataFrame) -> DataFrame:
     """Keep the current version of each customer."""
     return latest_version(cleaned.select("customer_id", *CUSTOMER_RANKING), ["customer_id"])
@@ -126,6 +133,22 @@ def refresh_silver(
     load(silver, transform(taken), first_day)
 
 
+def backfill_silver(
+    bronze: Table,
+    silver: Table,
+    transform: Callable[[DataFrame], DataFrame],
+    days: Collection[Period],
+) -> None:
+    """Redo the Silver days that were reloaded in Bronze. Gold follows in its next run.
+
+    Days after Silver's newest are left to its next run, whose mark they would move.
+    """
+    newest = resume_point(silver, Run(lookback_days=0))
+    if days := [day for day in days if newest and day <= newest]:
+        with loading(silver, min(days)):
+            silver.overwrite_partitions(transform(bronze.read(days)), covering=days)
+
+
 def upsert_orders(versions: DataFrame, table: Table) -> None:
     """Merge delivered order rows into a single-version table."""
     cleaned = clean_orders(versions).select("order_id", *ORDER_RANKING)
@@ -139,9 +162,19 @@ def upsert_customers(versions: DataFrame, table: Table) -> None:
 
 
 def silver_by_business_date(bronze: Table, target: Table, run: Run) -> None:
-    """Refresh single-version orders, rewriting only the order dates with a change."""
-    if rebuilds(target, run) or unfinished_load(target) == FULL_LOAD or target.is_empty():
-        load(target, target.with_partitions(current_orders(bronze.read())), first_day=None)
+    """Refresh single-version orders, rewriting only the order dates with a change.
+
+    The table is not partitioned by modification day, so the days that it has taken in are noted
+    beside it, and finding its high-water mark needs no scan.
+    """
+    seen = set(map(date.fromisoformat, read_progress(target).get("modification_days", [])))
+    if rebuilds(target, run) or unfinished_load(target) == FULL_LOAD or not seen:
+        taken, seen = bronze.read(), set()
+        load(target, target.with_partitions(current_orders(taken)), first_day=None)
     else:
-        first_day = first_day_to_read(target.read(), "updated_at", run)
-        upsert_orders(bronze.read_since(first_day), target)
+        trusted = (day for day in seen if day <= (run.horizon or date.max))
+        mark = max(trusted, default=BEGINNING_OF_TIME.date())
+        taken = bronze.read_since(mark - timedelta(days=run.lookback_days))
+        upsert_orders(taken, target)
+    days = accepted_orders(taken).select(F.to_date("updated_at")).dropna().distinct().collect()
+    note_progress(target, modification_days=sorted(seen.union(day for (day,) in days)))

@@ -114,7 +114,7 @@ GOLD_DAILY_SALES = TableSpec(
     validated_revenue decimal(28,2) COMMENT 'Revenue of the orders now in the validated status',
     cancelled_count bigint COMMENT 'Cancelled orders; returns do not count',
     cancellation_pct decimal(5,2) COMMENT 'Cancelled orders per 100 orders',
-    _loaded_at timestamp_ntz COMMENT 'When the month was last computed'
+    _loaded_at timestamp_ntz COMMENT 'When the row was last computed'
     """,
     layer="gold",
     time_column="order_date",
@@ -135,7 +135,7 @@ GOLD_CUSTOMER_MONTHLY = TableSpec(
     first_order_date date COMMENT 'Earliest order date in the month',
     last_order_date date COMMENT 'Latest order date in the month',
     cancelled_count bigint COMMENT 'Cancelled orders; returns do not count',
-    _loaded_at timestamp_ntz COMMENT 'When the month was last computed'
+    _loaded_at timestamp_ntz COMMENT 'When the row was last computed'
     """,
     layer="gold",
     time_column="month_start",
@@ -156,6 +156,17 @@ READS = {
 TABLES = {spec.name: spec for spec in READS}
 LAYERS = tuple(dict.fromkeys(spec.layer for spec in READS))
 
+SALES_LEDGER = TableSpec(
+    "sales_ledger",
+    "order_date date, customer_id bigint, order_count bigint, revenue decimal(28,2),"
+    " revenue_terms bigint, validated_revenue decimal(28,2), validated_revenue_terms bigint,"
+    " cancelled_count bigint, buyers bigint, entry int",
+    layer="state",
+    time_column="order_date",
+    grain=Grain.MONTH,
+    description="Signed sales per date and customer, which both Gold tables are summed from",
+)
+
 # Single-version alternatives to the Silver tables, kept by upserts. Readers need no deduplication,
 # at the price of rewriting an old partition for every late correction.
 CURRENT_ORDERS = TableSpec(

@@ -1,5 +1,6 @@
 """Checks declared per table and column, and the report that runs many of them together."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,9 @@ from tierhouse.quality.checks import (
     SOURCE_KEYS,
     TARGET_KEYS,
     check_coverage,
+    check_orphan_keys,
     check_partition_not_empty,
+    check_rejection_rate,
     check_unique,
     key_census,
 )
@@ -34,6 +37,8 @@ class Check:
         evidence: Derives the frame to count in from the table, followed by the `others`. Without
             it the table itself is counted. Checks with the same evidence share one pass over it.
         others: Further tables that the evidence needs.
+        offenders: Derives the offending rows from the same tables. It is needed only if these are
+            neither the whole evidence nor the rows that a `count_if` counts.
     """
 
     table: str
@@ -42,12 +47,24 @@ class Check:
     failures: str
     evidence: Callable[..., DataFrame] | None = None
     others: tuple[str, ...] = ()
+    offenders: Callable[..., DataFrame] | None = None
 
     @property
     def reads(self) -> tuple[str, ...]:
         """The tables that the check needs."""
         return (self.table, *self.others)
 
+    def offending_rows(self, *tables: DataFrame) -> DataFrame:
+        """What makes the check fail, given the tables that it `reads`; empty if it passes."""
+        if self.offenders:
+            return self.offenders(*tables)
+        rows = self.evidence(*tables) if self.evidence else tables[0]
+        if counted := re.fullmatch(r"count_if\((.*)\)", self.failures, re.DOTALL):
+            return rows.where(counted[1])
+        if not self.evidence:
+            raise ValueError(f"the check {self.name} does not say which rows offend")
+        return rows
+
 
 class Verdict(NamedTuple):
     """The result of one check."""
@@ -79,14 +96,22 @@ def _census_of(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
 
 def orphan_keys(table: str, column: str, parent: str) -> Check:
     """Count the rows whose key is null or missing from the parent table."""
+
+    def offenders(rows: DataFrame, parents: DataFrame) -> DataFrame:
+        return check_orphan_keys(rows, column, parents)
+
     orphans = "sum(row_count) FILTER (WHERE parent_count = 0 OR key IS NULL)"
-    return Check(table, "orphan_keys", column, orphans, _census_of(column), (parent,))
+    return Check(table, "orphan_keys", column, orphans, _census_of(column), (parent,), offenders)
 
 
 def rejection_rate(table: str, column: str, source: str, max_pct: float = 5) -> Check:
     """Count 1 if the table lost more than `max_pct` percent of the source's distinct keys."""
+
+    def loss(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        return check_rejection_rate(rows, column, sources, max_pct)
+
     too_many = f"int(({SOURCE_KEYS} - {TARGET_KEYS}) * 100 > {max_pct} * {SOURCE_KEYS})"
-    return Check(table, "rejection_rate", column, too_many, _census_of(column), (source,))
+    return Check(table, "rejection_rate", column, too_many, _census_of(column), (source,), loss)
 
 
 def coverage(table: str, column: str, detail: str, detail_column: str, grain: Grain) -> Check:

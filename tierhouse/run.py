@@ -10,10 +10,6 @@ DEFAULT_LOOKBACK_DAYS = 3
 REPORT_DATE = date(2024, 6, 30)
 
 
-def _utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class Run:
     """What every table of one run shares.
@@ -25,14 +21,19 @@ class Run:
         full_refresh: Rebuild tables from all of their input instead of resuming.
         horizon: Rows dated after this day are loaded but do not move a high-water mark. Without
             a horizon, one row dated years ahead makes all later runs skip real data.
+        live_clock: Whether no `loaded_at` was given. A stream then stamps each batch's own time.
     """
 
     run_id: str = field(default_factory=lambda: uuid4().hex)
-    loaded_at: datetime = field(default_factory=_utc_now)
+    loaded_at: datetime | None = None
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
     full_refresh: bool = False
     horizon: date | None = None
+    live_clock: bool = False
 
     def __post_init__(self) -> None:
+        if self.loaded_at is None:
+            object.__setattr__(self, "loaded_at", datetime.now(UTC).replace(tzinfo=None))
+            object.__setattr__(self, "live_clock", True)
         if self.lookback_days < 0:
             raise ValueError(f"lookback_days must not be negative, got {self.lookback_days}")

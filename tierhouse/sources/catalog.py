@@ -1,5 +1,6 @@
 """Giving stored tables names in the session's catalog, one set of databases per environment."""
 
+import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tierhouse.run import Run
 from tierhouse.session import side_by_side
-from tierhouse.sources.table import Table
+from tierhouse.sources.table import NULL_PARTITION, Table
 
 PROJECT_TAG = "tierhouse.project"
 MODEL_TAG = "tierhouse.model"
 RUN_TAG = "tierhouse.run_id"
+DEFINITION_TAG = "tierhouse.definition"
 
 
 @dataclass(frozen=True)
@@ -44,33 +46,54 @@ class Environment:
     def publish_table(self, table: Table, run: Run) -> str:
         """Register a stored table with its partitions, comments and tags; return its name.
 
-        The table is external, so no data is copied and replacing the entry deletes none.
+        The table is external, so no data is copied and replacing the entry deletes none. An entry
+        whose columns, comments and location still hold is updated in place, and stays readable.
         """
         spec, catalog = table.spec, self.spark.catalog
         name = self.qualified_name(spec.layer, spec.name)
+        parts = ", ".join(spec.partition_columns)
+        definition = (
+            f"({spec.all_columns}) USING parquet {f'PARTITIONED BY ({parts})' if parts else ''}"
+            f" LOCATION {_text(table.location())} COMMENT {_text(spec.description)}"
+        )
+        digest = hashlib.sha256(definition.encode()).hexdigest()
+        tags = self._tags(spec.name, run, {DEFINITION_TAG: digest})
+
         self._create_database(spec.layer)
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table; not replacing it")
-            self.spark.sql(f"DROP TABLE {name}")
-        parts = ", ".join(spec.partition_columns)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({spec.all_columns}) USING parquet"
-            f" {f'PARTITIONED BY ({parts})' if parts else ''}"
-            f" LOCATION {_text(table.location())}"
-            f" {self._annotations(spec.name, spec.description, run)}"
-        )
+            if _tags_of(self.spark, name).get(DEFINITION_TAG) == digest:
+                self.spark.sql(f"ALTER TABLE {name} SET {tags}")
+            else:
+                self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} {tags}")
         if parts:
-            catalog.recoverPartitions(name)
+            self._match_partitions(name, table)
+        catalog.refreshTable(name)
         return name
 
+    def _match_partitions(self, name: str, table: Table) -> None:
+        """Register the partitions that are new, and forget those whose folder is gone."""
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        stored = {"/".join(table.spec.folder_names(period)) for period in table.periods()}
+
+        def clauses(folders: set[str]) -> list[str]:
+            values = (folder.replace(NULL_PARTITION, "NULL") for folder in sorted(folders))
+            return [f"PARTITION ({value.replace('/', ', ')})" for value in values]
+
+        if new := clauses(stored - known):
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+        if gone := clauses(known - stored):
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
+
     def publish_view(
         self, name: str, query: str, description: str, run: Run, layer: str | None = None
     ) -> str:
         """Create or replace a view over published tables; return its name."""
         qualified = self.qualified_name(layer, name)
         self._create_database(layer)
-        annotations = self._annotations(name, description, run)
+        annotations = f"COMMENT {_text(description)} {self._tags(name, run, {})}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} {annotations} AS {query}")
         return qualified
 
@@ -81,10 +104,10 @@ class Environment:
             statement += f" LOCATION {_text(f'{self.database_root}/{database}.db')}"
         self.spark.sql(statement)
 
-    def _annotations(self, model: str, description: str, run: Run) -> str:
-        tags = {PROJECT_TAG: self.project, MODEL_TAG: model, RUN_TAG: run.run_id}
+    def _tags(self, model: str, run: Run, further: dict[str, str]) -> str:
+        tags = {PROJECT_TAG: self.project, MODEL_TAG: model, RUN_TAG: run.run_id} | further
         properties = ", ".join(f"{_text(tag)} = {_text(value)}" for tag, value in tags.items())
-        return f"COMMENT {_text(description)} TBLPROPERTIES ({properties})"
+        return f"TBLPROPERTIES ({properties})"
 
 
 def describe_published(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -92,7 +115,7 @@ def describe_published(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         entry = spark.catalog.getTable(name)
-        tags = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        tags = _tags_of(spark, name)
         parts = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
         return spark.table(name).agg(
             F.lit(name).alias("qualified_name"),
@@ -107,6 +130,10 @@ def describe_published(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, side_by_side(spark, describe, names))
 
 
+def _tags_of(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"catalog names may hold only letters, digits and underscores: {name!r}")

@@ -100,6 +100,15 @@ class Landing:
         """Take every source from one folder."""
         return cls(cache(lambda source: source.read(spark, folder)))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> Self:
+        """Take every source from the table or view of its name in a catalog database."""
+
+        def read(source: Source) -> DataFrame:
+            return read_source(spark, f"{database}.{source.name}", source.columns)
+
+        return cls(cache(read))
+
     @property
     def orders(self) -> DataFrame:
         """The delivered order versions."""

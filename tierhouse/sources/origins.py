@@ -1,4 +1,4 @@
-"""What a frame's plan says about its input. The answers choose a faster way, never a result."""
+"""What a frame's plan says about its input. The answer chooses a faster way, never a result."""
 
 import re
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 _ROW_BY_ROW_STEPS = {"Relation", "SubqueryAlias", "Project", "Filter"}
 
-# Rows take about this many times more room in a shuffle than in Parquet.
-_SHUFFLE_GROWTH = 4
-
 
 def file_time(rows: DataFrame) -> Column | None:
     """When each row's file was written, in microseconds, if the rows come straight from files.
@@ -24,13 +21,3 @@ def file_time(rows: DataFrame) -> Column | None:
         return F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
     except AnalysisException:
         return None
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that the frame reads is within the size that the session advises for a task."""
-    spark = rows.sparkSession
-    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return _SHUFFLE_GROWTH * sum(int(str(size)) for size in sizes) <= limit

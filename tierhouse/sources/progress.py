@@ -1,17 +1,33 @@
 """Remembering which state of its inputs a derived table was computed from."""
 
+import json
 from collections.abc import Mapping
+from datetime import date
 
 from tierhouse.operators.partitions import Period
-from tierhouse.sources.literals import literal_table
-from tierhouse.sources.table import Table, TableSpec
+from tierhouse.sources.folders import read_text, write_text
+from tierhouse.sources.table import Table
 
 # The partition stamps of each input table, by table name.
 InputStamps = Mapping[str, Mapping[Period, str]]
 
 # Kept inside the derived table's folder, where the underscore hides it from readers and a full
 # refresh resets it together with the rows.
-_PROGRESS = TableSpec("inputs", "input string, period date, stamp string", layer="_progress")
+_PROGRESS_FILE = "_progress.json"
+
+
+def read_progress(target: Table) -> dict:
+    """What has been noted about a table. A note that was cut off counts as none."""
+    try:
+        return json.loads(read_text(target.spark, f"{target.path}/{_PROGRESS_FILE}"))
+    except json.JSONDecodeError:
+        return {}
+
+
+def note_progress(target: Table, **facts: object) -> None:
+    """Add facts to the note, or replace them."""
+    noted = json.dumps(read_progress(target) | facts, default=date.isoformat)
+    write_text(target.spark, f"{target.path}/{_PROGRESS_FILE}", noted)
 
 
 def unprocessed_partitions(target: Table, inputs: InputStamps) -> dict[str, set[Period]]:
@@ -20,15 +36,17 @@ def unprocessed_partitions(target: Table, inputs: InputStamps) -> dict[str, set[
     This needs no clock and no lookback, so it also sees what a stopped run, a wider lookback or
     a rebuild did to the inputs in the meantime.
     """
-    recorded = {tuple(row) for row in _PROGRESS.under(target.spark, target.path).read().collect()}
+    recorded = {
+        (name, period and date.fromisoformat(period), stamp)
+        for name, period, stamp in read_progress(target).get("inputs", [])
+    }
     differing = recorded.symmetric_difference(_records(inputs))
     return {name: {period for table, period, _ in differing if table == name} for name in inputs}
 
 
-def record_progress(target: Table, inputs: InputStamps) -> None:
+def record_progress(target: Table, inputs: InputStamps, **facts: object) -> None:
     """Note that `target` reflects these inputs. Call it only after the target is written."""
-    progress = _PROGRESS.under(target.spark, target.path)
-    progress.full_refresh(literal_table(target.spark, _records(inputs), progress.schema))
+    note_progress(target, inputs=_records(inputs), **facts)
 
 
 def _records(inputs: InputStamps) -> list[tuple[str, Period, str]]:

@@ -5,10 +5,11 @@ no transaction across partitions: a job that dies while committing must be run a
 """
 
 import re
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,14 @@ from pyspark.sql.types import StructField, StructType
 
 from tierhouse.functions.dates import among_dates
 from tierhouse.operators.partitions import Grain, Period, with_partitions
-from tierhouse.sources.folders import matching_paths
+from tierhouse.sources.folders import matching_paths, move_matching, own_folder, write_text
 from tierhouse.sources.literals import literal_table
-from tierhouse.sources.origins import fits_one_task
 
 # The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATED_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)(?:/day=(\d+))?$")
-
-_SMALL_TABLE_WRITERS = 8
+# Where Spark's file sink logs the files of its finished batches.
+_COMMIT_LOG = "_spark_metadata"
 
 
 class SchemaDriftError(ValueError):
@@ -35,6 +35,10 @@ class ProtectedTableError(RuntimeError):
     """A full refresh was asked of a protected table that holds rows. Nothing was written."""
 
 
+class StreamedTableError(RuntimeError):
+    """A batch write was asked of a table that a stream appends to. Nothing was written."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The declaration of a table.
@@ -76,6 +80,13 @@ class TableSpec:
         """The schema, partition columns last. Parsing it needs a running session."""
         return StructType.fromDDL(self.all_columns)
 
+    def folder_names(self, period: Period) -> list[str]:
+        """The nested folders of a partition, such as `year=2024` and `month=3`."""
+        return [
+            f"{part}={getattr(period, part) if period else NULL_PARTITION}"
+            for part in self.partition_columns
+        ]
+
     def under(self, spark: SparkSession, root: str) -> "Table":
         """The table at `<root>/<layer>/<name>`."""
         path = "/".join(filter(None, [root.rstrip("/"), (self.layer or "").strip(), self.name]))
@@ -108,6 +119,15 @@ class Table:
         """Whether the table has ever been written, even without rows."""
         return bool(matching_paths(self.spark, self.path))
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table, so that its commit log says which files count."""
+        return bool(matching_paths(self.spark, f"{self.path}/{_COMMIT_LOG}"))
+
+    def require_batch_writes(self) -> None:
+        """Raise if replacing files would make a stream's commit log name files that are gone."""
+        if self.is_streamed():
+            raise StreamedTableError(f"{self.name} belongs to a stream; batch jobs cannot write it")
+
     def location(self) -> str:
         """The absolute address of the stored table, for tools with another working folder."""
         found = matching_paths(self.spark, self.path)
@@ -163,11 +183,31 @@ class Table:
         return dict(partitions.agg(F.expr(stamp)).collect())
 
     def full_refresh(self, rows: DataFrame) -> None:
-        """Replace the whole table, leaving nothing of what it held."""
+        """Replace the whole table, leaving nothing of what it held.
+
+        The new rows are written beside the table first, so the old ones outlast a failed write.
+        """
+        self.require_batch_writes()
         if self.spec.protected and not self.is_empty():
             raise ProtectedTableError(f"{self.name} is protected from a full refresh")
         self._require_columns(rows, self.schema)
-        self._write(rows, "static")
+        with own_folder(self.spark, f"{self.path}.new") as staged:
+            replace(self, path=staged)._write(rows, "static")
+            if self.exists():
+                # A partitioned overwrite without rows leaves not even an empty data file.
+                nothing = literal_table(self.spark, [], "part int, value int").write
+                nothing.option("partitionOverwriteMode", "static").parquet(
+                    self.path, mode="overwrite", partitionBy="part"
+                )
+            move_matching(self.spark, staged, "[!_.]*", self.path)
+            write_text(self.spark, f"{self.path}/_SUCCESS", "")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, leaving all stored files alone."""
+        self.require_batch_writes()
+        self._require_columns(rows, self.schema)
+        arranged = self.arrange_for_writing(rows)
+        arranged.write.parquet(self.path, mode="append", partitionBy=self.spec.partition_columns)
 
     def overwrite_partitions(self, rows: DataFrame, covering: Collection[Period] = ()) -> None:
         """Replace the partitions in which `rows` fall, leaving the files of all others alone.
@@ -180,6 +220,7 @@ class Table:
         """
         if not self.spec.partition_columns:
             raise ValueError(f"{self.name} has no partitions; use full_refresh")
+        self.require_batch_writes()
         self._require_columns(rows, self.schema)
         stored = self.periods()
         self._require_columns(rows, self._stored_columns(stored))
@@ -193,9 +234,6 @@ class Table:
     def arrange_for_writing(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition gets one file and a large one many tasks."""
         rows, parts = rows.select(self.schema.names), self.spec.partition_columns
-        if parts and fits_one_task(rows):
-            # Nothing needs splitting, and rebalancing would leave one task to create every file.
-            return rows.repartition(_SMALL_TABLE_WRITERS, *parts)
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.hint("rebalance", *parts)
         # Spark ignores that hint without adaptive execution, which stateful streams switch off.
@@ -219,14 +257,26 @@ class Table:
     def _select(
         self, periods: Collection[Period] | None, load: Callable[[list[str]], DataFrame]
     ) -> DataFrame:
+        whole = [self.path] if self.exists() else []
         if periods is None:
-            return load([self.path] if self.exists() else [])
+            return load(whole)
+        # Naming folders spares listing the others, but only the root leads to a commit log.
+        folders = whole if self.is_streamed() else self._folders_of(periods)
+        return load(folders).where(among_dates(self.spec.grain.first_day_sql, periods))
+
+    def _folders_of(self, periods: Collection[Period]) -> list[str]:
+        """The fewest folders that hold these stored partitions and no others."""
+
+        def from_the_root(period: Period) -> Iterator[str]:
+            return accumulate([self.path, *self.spec.folder_names(period)], "{}/{}".format)
+
         stored = self.periods()
-        wanted = stored.intersection(periods)
-        # Naming the folders spares listing the others, which pays only if those are the majority.
-        if 2 * len(wanted) <= len(stored):
-            return load(sorted(map(self._folder, wanted)))
-        return load([self.path]).where(among_dates(self.spec.grain.first_day_sql, wanted))
+        mixed = {folder for other in stored.difference(periods) for folder in from_the_root(other)}
+        outermost = (
+            next(folder for folder in from_the_root(period) if folder not in mixed)
+            for period in stored.intersection(periods)
+        )
+        return sorted(set(outermost))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         arranged = self.arrange_for_writing(rows)
@@ -238,11 +288,7 @@ class Table:
         nothing.write.parquet(self._folder(period), mode="overwrite")
 
     def _folder(self, period: Period) -> str:
-        levels = (
-            f"{part}={getattr(period, part) if period else _NULL_PARTITION}"
-            for part in self.spec.partition_columns
-        )
-        return "/".join([self.path, *levels])
+        return "/".join([self.path, *self.spec.folder_names(period)])
 
     def _stored_columns(self, stored: Collection[Period]) -> list[StructField]:
         """The columns of any one stored file; the declared ones if there is no file."""

@@ -7,16 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import join_matching_nulls
+from tierhouse.operators.joins import having_keys, join_matching_nulls
 from tierhouse.operators.partitions import Period
 from tierhouse.operators.versions import latest_version
 from tierhouse.scratch import cached
-from tierhouse.sources.folders import read_text, write_text
+from tierhouse.sources.folders import move_matching, read_text, write_text
 from tierhouse.sources.table import Table
 
 # Inside the table's folder, where the underscore hides them from readers.
-_STAGED_ROWS = "_staged/rows"
-_STAGED_PERIODS = "_staged/periods.json"
+_WINNERS = "_staged/winners"
+_CARRIED = "_staged/carried"
+_TO_REPLACE = "_staged/to_replace.json"
+_TO_MOVE = "_staged/to_move.txt"
 
 
 def upsert(table: Table, versions: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> None:
@@ -25,51 +27,61 @@ def upsert(table: Table, versions: DataFrame, keys: Sequence[str], ranking: Sequ
     Only partitions that a winning version enters or leaves are rewritten, so offering the same
     versions again writes nothing. A key whose date changed moves to its new partition, and null
     is a key like any other. `versions` has the table's columns, without the partition columns.
-    """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_version(rows, keys, ranking[0], ranking[1:])
 
+    The key columns serve as the index: of partitions without an offered key, nothing else is read.
+    Only the offered rows are ranked, and the other rows of a rewritten partition are written once.
+    """
     _commit_staged(table)
-    offered = latest(versions)
+    offered = latest_version(versions, keys, ranking[0], ranking[1:])
     if not table.periods():
         table.overwrite_partitions(table.with_partitions(offered))
         return
 
     rank = F.struct(*ranking)
     period = table.spec.grain.period_of(table.spec.time_column)
-    # The semi join lets Spark broadcast a small batch instead of shuffling the stored table.
-    rivals = join_matching_nulls(table.read(), offered.select(*keys), keys, "left_semi").select(
-        *keys, rank.alias("_stored_rank"), period.alias("_stored_period")
-    )
-    is_new = F.isnull("_stored_rank")
-    contest = join_matching_nulls(offered, rivals, keys, "left")
-
-    with cached(contest.where(is_new | (rank > F.col("_stored_rank")))) as winners:
+    with cached(offered):
+        offered_keys = offered.select(*keys)
+        index = table.read().select(*keys, F.expr(f"{table.spec.grain.first_day_sql} AS _period"))
+        holding = _periods_in(having_keys(index, offered_keys).select("_period"))
+        rivals = having_keys(table.read(holding), offered_keys).select(
+            *keys, rank.alias("_stored_rank"), period.alias("_stored_period")
+        )
+        is_new = F.isnull("_stored_rank")
+        contest = join_matching_nulls(offered, rivals, keys, "left")
+        won = contest.where(is_new | (rank > F.col("_stored_rank")))
         left_period = F.when(is_new, period).otherwise(F.col("_stored_period"))
-        moves = winners.select(F.explode(F.array(period, left_period))).distinct()
-        touched = {row[0] for row in moves.collect()}
-        if touched:
-            kept = table.read(touched).select(versions.columns)
-            merged = latest(kept.union(winners.select(versions.columns)))
-            _stage(table, table.with_partitions(merged), touched)
-    _commit_staged(table)
+        won = won.select(*versions.columns, F.array(period, left_period).alias("_touched"))
+        won.write.parquet(f"{table.path}/{_WINNERS}", mode="overwrite")
 
+    winners = table.spark.read.schema(won.schema).parquet(f"{table.path}/{_WINNERS}")
+    if touched := _periods_in(winners.select(F.explode("_touched"))):
+        carried = having_keys(table.read(touched), winners.select(*keys), "left_anti")
+        writer = table.arrange_for_writing(carried).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{table.path}/{_CARRIED}", "overwrite", table.spec.partition_columns)
+        listed = json.dumps(list(touched), default=date.isoformat)
+        write_text(table.spark, f"{table.path}/{_TO_REPLACE}", listed)
+        _commit_staged(table)
 
-def _stage(table: Table, merged: DataFrame, periods: set[Period]) -> None:
-    """Save the new content of some partitions before any of them is replaced.
 
-    The table holds the only copy of their unchanged rows, and an overwrite drops a partition before
-    it moves the new one in. If the application dies in between, the next upsert finishes the job.
-    """
-    merged.write.parquet(f"{table.path}/{_STAGED_ROWS}", mode="overwrite")
-    listed = json.dumps([period and period.isoformat() for period in periods])
-    write_text(table.spark, f"{table.path}/{_STAGED_PERIODS}", listed)
+def _periods_in(column: DataFrame) -> set[Period]:
+    return {period for (period,) in column.distinct().collect()}
 
 
 def _commit_staged(table: Table) -> None:
-    if listed := read_text(table.spark, f"{table.path}/{_STAGED_PERIODS}"):
+    """Replace the touched partitions by the staged winners, and move the carried files back in.
+
+    An overwrite drops a partition before it moves the new one in, so all rows are staged first.
+    Two notes say how far the commit came; if the application dies, the next upsert finishes it.
+    """
+    spark = table.spark
+    to_replace, to_move = f"{table.path}/{_TO_REPLACE}", f"{table.path}/{_TO_MOVE}"
+    if listed := read_text(spark, to_replace):
         periods = {period and date.fromisoformat(period) for period in json.loads(listed)}
-        merged = table.spark.read.schema(table.schema).parquet(f"{table.path}/{_STAGED_ROWS}")
-        table.overwrite_partitions(merged, covering=periods)
-        write_text(table.spark, f"{table.path}/{_STAGED_PERIODS}", "")
+        # A key that was stored twice has won twice.
+        winners = spark.read.schema(table.spec.columns).parquet(f"{table.path}/{_WINNERS}")
+        table.overwrite_partitions(table.with_partitions(winners.distinct()), covering=periods)
+        write_text(spark, to_move, "*/" * len(table.spec.partition_columns) + "*.parquet")
+        write_text(spark, to_replace, "")
+    if files := read_text(spark, to_move):
+        move_matching(spark, f"{table.path}/{_CARRIED}", files, table.path)
+        write_text(spark, to_move, "")

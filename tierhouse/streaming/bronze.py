@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.functions.dates import utc_now
 from tierhouse.plans.bronze import bronze_rows
 from tierhouse.run import Run
 from tierhouse.sources.table import Table
@@ -14,10 +15,13 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each landed row to a Bronze table exactly once, however late or undated it is.
 
-    Spark's file sink logs the files of each finished batch inside the table, and reading the whole
-    table follows that log. So the table belongs to this stream alone: batch jobs must not write
-    to it, nor read it by partition folder.
+    Spark's file sink logs the files of each finished batch inside the table, and all reads follow
+    that log. So the table belongs to this stream alone, and refuses batch writes. Rows are stamped
+    with the time of their batch, unless the run was given a clock.
     """
-    rows = table.arrange_for_writing(bronze_rows(source, table.spec, run))
+    rows = bronze_rows(source, table.spec, run)
+    if run.live_clock:
+        rows = rows.withColumn("_loaded_at", utc_now())
+    rows = table.arrange_for_writing(rows)
     writer = rows.writeStream.format("parquet").partitionBy(*table.spec.partition_columns)
     return start(writer.option("path", table.path), checkpoint, every)
