@@ -74,7 +74,7 @@ def test_odd_rows_and_no_rows(odd, nothing):
     assert {row.doc_id for row in kept.collect()} == {least for _, _, least, _ in expected}
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_no_allocation_of_probes_misses_a_similar_set(threshold):
     shingler, rng = Shingler(1, threshold), np.random.default_rng(0)
     for _ in range(400):
@@ -100,5 +100,6 @@ def test_union_find_joins_long_chains_and_stars_in_several_calls(spark):
         for links in (chains, [(999, n) for n in (*range(500, 600), 1199)]):
             forest.union(literal_table(spark, links, "one bigint, other bigint"))
         roots = dict(forest.find(spark.range(1200), "id", "root").collect())
-    linked = dict.fromkeys(range(101), 0) | dict.fromkeys([*range(500, 600), *range(999, 1200)], 500)
+    linked = dict.fromkeys(range(101), 0)
+    linked |= dict.fromkeys([*range(500, 600), *range(999, 1200)], 500)
     assert roots == {node: linked.get(node, node) for node in range(1200)}

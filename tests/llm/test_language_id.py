@@ -68,7 +68,8 @@ def test_gradients_equal_finite_differences():
     def loss():
         return -np.log(network.probabilities(windows)[[0, 1], classes]).mean()
 
-    for values, gradient in zip(network.parameters, network.gradients(windows, classes), strict=True):
+    gradients = network.gradients(windows, classes)
+    for values, gradient in zip(network.parameters, gradients, strict=True):
         steepest, before = np.abs(gradient).argmax(), loss()
         values.flat[steepest] += 1e-6
         assert (loss() - before) / 1e-6 == pytest.approx(gradient.flat[steepest], rel=1e-3)

@@ -30,7 +30,8 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, medium, tmp_pat
     assert all(0 <= score <= 1 and label == (score >= 0.3) for _, _, score, label, _ in rows)
 
     flipped = [label ^ (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": list(truth), "quality": flipped})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     pq.write_table(pa.Table.from_pylist(table_of(medium)), tmp_path / "documents.parquet")
     assert rows_of(queries.quality_ranking(spark, str(tmp_path))) == rows
 
@@ -87,7 +88,8 @@ def test_a_fifth_of_gross_outliers_hardly_moves_the_estimate(spark):
     rng, covariance = np.random.default_rng(0), np.array([[1, 0.8], [0.8, 1]])
     points = rng.multivariate_normal([3, -2], covariance, 5000)
     points[:1000] += [8, -8]
-    table = literal_table(spark, [(b"k", x) for x in points.tolist()], "key binary, x array<double>")
+    rows = [(b"k", x) for x in points.tolist()]
+    table = literal_table(spark, rows, "key binary, x array<double>")
     with Workspace(spark, "robust") as work:
         model = fit_robust_models(work, table, [0.01, 0.01], support=0.75).rows.first()
     whitening = np.reshape(model.whitening, (2, 2))

@@ -64,7 +64,8 @@ def test_the_tree_merges_the_leftmost_best_pair(words, rng):
         return word if at < 0 else by_scanning([*word[:at], merges[rank][2], *word[at + 2 :]])
 
     lengths = np.array([len(word) for word in words], int)
-    tokens, counts = merge_words(MergeTable(np.array(merges), 12), np.array(sum(words, [])), lengths)
+    table = MergeTable(np.array(merges), 12)
+    tokens, counts = merge_words(table, np.array(sum(words, [])), lengths)
     expected = [by_scanning(word) for word in words]
     assert (tokens.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 

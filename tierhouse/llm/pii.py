@@ -109,7 +109,7 @@ def _candidates(text: Column) -> Column:
 
 
 def _matches(text: Column, finder: Finder) -> Column:
-    """One finder's spans, or null. A match ends at the summed lengths of gaps and matches so far."""
+    """One finder's spans, or null. Offsets are the summed lengths of gaps and matches."""
 
     def locate(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, n: F.length(gaps[n]) + F.length(match))

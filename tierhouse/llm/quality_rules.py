@@ -128,12 +128,14 @@ class _ConcentrationStep:
         size = len(self.tolerances)
         moments = np.array(bins.sort_by("bin")["moments"].to_pylist())
         counts = moments[:, 0]
-        taken = self.support * counts.sum()
+        # The prior's points count towards the support, so a small group may trim up to half.
+        rows = counts.sum()
+        taken = max(self.support * (rows + self.prior_rows) - self.prior_rows, rows / 2)
         means = ((taken - np.cumsum(counts)) / counts + 1).clip(0, 1) @ moments[:, 1:] / taken
         centre, products = means[:size], np.zeros((size, size))
         lower = np.tril_indices(size)
         products[lower] = products[lower[::-1]] = means[size:]
-        scatter = (products - np.outer(centre, centre)) * _consistency(self.support, size)
+        scatter = (products - np.outer(centre, centre)) * _consistency(taken / rows, size)
 
         own = taken / (taken + self.prior_rows)
         centre = own * centre + (1 - own) * self.prior_centre
@@ -155,7 +157,7 @@ def _consistency(support: float, size: int) -> float:
 
     Chi-squared laws are approximated as normal in the cube root, after Wilson and Hilferty.
     """
-    if support == 1:
+    if support >= 1:
         return 1.0
 
     def cube_root_law(degrees: int) -> NormalDist:

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.scratch import scratch_folder
+from tierhouse.scratch import scratch_folder, working_folder
 
 MAX_BROADCAST_BYTES = 24 << 20
 MAX_FILTER_WORDS = 1 << 19
@@ -51,15 +51,15 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
-        self._folder = scratch_folder(spark, label)
+        self._lifetime = working_folder(spark, label)
         self._tables = 0
 
     def __enter__(self) -> Self:
+        self._folder = self._lifetime.__enter__()
         return self
 
-    def __exit__(self, *_error) -> None:
-        folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+    def __exit__(self, *error: object) -> None:
+        self._lifetime.__exit__(*error)
 
     def store(self, rows: DataFrame, **figures: Column) -> Stored:
         """Write rows now, taking their count and any further aggregates in the same pass."""
