@@ -83,8 +83,8 @@ def _salt_counts(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     lanes = rows.groupBy(merge_lane()).agg(F.expr(f"{everything} || {sketch} AS items"))
     merged = lanes.select(F.inline("items")).groupBy("item").agg(F.sum("count").alias("count"))
     top = merged.orderBy(F.desc("count"), "item").take(pieces + 1)
-    wanted = ((item, ceil(count * pieces / top[0]["count"])) for item, count in top[1:])
-    return [(item, salts) for item, salts in wanted if salts > 1]
+    piece_rows = ceil(top[0]["count"] / pieces) if top else 0
+    return [(item, ceil(count / piece_rows)) for item, count in top[1:] if count > piece_rows]
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
