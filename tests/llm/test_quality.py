@@ -44,6 +44,14 @@ def test_noisy_preferences_reveal_the_true_weights():
     assert fitted == pytest.approx(weights, abs=0.1)
 
 
+def test_quality_can_lie_in_the_choice_of_words(spark):
+    rng = random.Random(10)
+    rows = [(n, prose(rng, 100) + [" cheap", " study"][n % 2] * 2) for n in range(600)]
+    labels = literal_table(spark, [(n, n % 2) for n in range(400)], LABELS)
+    unseen = score_quality(documents(spark, rows), labels).where("doc_id >= 400").collect()
+    assert np.mean([row.predicted == row.doc_id % 2 for row in unseen]) > 0.95
+
+
 def test_a_given_quantile_rejects_that_share(spark, medium):
     docs, labels = (queries.read_table(spark, medium, name) for name in ("documents", "labels"))
     predicted = rows_of(score_quality(docs, labels, reject_share=0.4), "predicted")

@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.llm.batches import per_text
+from tierhouse.llm.columns import uniform_draw, whole_text
+
 
 def balanced_sample(rows: DataFrame, max_rows: int) -> pa.Table:
     """Fetch at most `max_rows` rows, about as many for each non-null `label` as far as it has any.
@@ -23,6 +26,33 @@ def balanced_sample(rows: DataFrame, max_rows: int) -> pa.Table:
     return rows.orderBy("draw", *rows.columns).limit(max_rows).toArrow()
 
 
+def labelled_features(
+    docs: DataFrame,
+    labels: DataFrame,
+    describe: Callable[[bytes], np.ndarray],
+    max_rows: int,
+    seed: int,
+) -> tuple[list, np.ndarray]:
+    """The `label`s of a `balanced_sample` of labelled documents, and a feature row for each.
+
+    The sample is drawn from the ids, so only its own texts are described, and none is shuffled.
+    """
+    present = labels.select("doc_id", "label").distinct()
+    present = present.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    draw = uniform_draw("doc_id", F.lit(seed))
+    drawn = balanced_sample(present.withColumn("draw", draw), max_rows)
+    examples = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "doc_id")
+        .select("doc_id", "label", per_text(describe, whole_text(), "array<float>").alias("x"))
+        .groupBy("doc_id", "label")
+        .agg(F.min("x").alias("x"))
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    )
+    return examples["label"].to_pylist(), np.array(examples["x"].to_numpy().tolist())
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Class probabilities along the last axis."""
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))

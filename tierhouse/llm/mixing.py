@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.batches import per_text
 from tierhouse.llm.columns import let, total, uniform_draw, whole_text
-from tierhouse.llm.fitting import adam, balanced_sample, softmax
+from tierhouse.llm.fitting import adam, labelled_features, softmax
 from tierhouse.llm.workspace import Workspace
 
 UNLABELLED = "unlabelled"
@@ -39,24 +39,13 @@ def train_domain_classifier(
     Without any labelled document there is the one domain `UNLABELLED`.
     """
     labels = labelled.select("doc_id", F.col("domain").cast("string").alias("label"))
-    labels = labels.dropna().distinct().withColumn("draw", uniform_draw("doc_id", F.lit(seed)))
-    chosen = docs.sparkSession.createDataFrame(balanced_sample(labels, max_training_rows))
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("draw", "label", per_text(_byte_pairs, whole_text(), "array<float>").alias("x"))
-        .groupBy("draw", "label")
-        .agg(F.min("x").alias("x"))
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("label", "ascending")])
-    )
-    domains, classes = np.unique(examples["label"].to_pylist() or [UNLABELLED], return_inverse=True)
+    names, features = labelled_features(docs, labels, _byte_pairs, max_training_rows, seed)
+    domains, classes = np.unique(names or [UNLABELLED], return_inverse=True)
     model = DomainClassifier(
         domains.tolist(), np.zeros((1 << _FEATURE_BITS, len(domains))), np.zeros(len(domains))
     )
     if len(domains) > 1:
-        features = np.stack(examples["x"].to_numpy()).astype(float)
-        truth = np.eye(len(domains))[classes]
+        features, truth = features.astype(float), np.eye(len(domains))[classes]
 
         def gradients() -> list[np.ndarray]:
             errors = (model.posteriors(features) - truth) / len(truth)

@@ -1,19 +1,22 @@
 """Document quality as a Bradley-Terry strength, learned from which of two documents is better."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tierhouse.llm.columns import sigmoid, total, uniform_draw
-from tierhouse.llm.fitting import balanced_sample, fit_logistic
-from tierhouse.llm.text_stats import text_counts, text_ratios
-from tierhouse.llm.workspace import Workspace
+from tierhouse.llm.batches import per_text
+from tierhouse.llm.columns import sigmoid, whole_text
+from tierhouse.llm.fitting import adam, labelled_features, logistic
+from tierhouse.llm.text_stats import count_text
+from tierhouse.scratch import cut_lineage
 
 PASS_SCORE = 0.3
 
+_WORD_BUCKETS = 1024
 _RIVALS = 8
 _FEATURE_LIMIT = 6.0
 _BINS_PER_UNIT = 32
@@ -24,14 +27,15 @@ def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     reject_share: float | None = None,
-    max_training_rows: int = 10_000,
+    max_training_rows: int = 4000,
     seed: int = 0,
 ) -> DataFrame:
     """Give each row's `doc_id`, `strength`, a `score` from 0 to 1 and the `predicted` label.
 
     `labels` has `doc_id` and a `quality` of 0 or 1. Of at most `max_training_rows` labelled
     documents, good ones are paired with bad ones. A document beats another with probability
-    sigmoid(difference of strengths), and its strength is linear in features of its text alone.
+    sigmoid(difference of strengths), and its strength is linear in features of its text alone:
+    statistics of its make-up, and its hashed words.
 
     The cut is the `reject_share` quantile of the strengths of all documents. By default it is the
     quantile that agrees best with all labels. A strength at the cut scores `PASS_SCORE`, and
@@ -47,23 +51,18 @@ def score_quality(
         .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("best"))
         .where("label = best")
     )
-    with Workspace(docs.sparkSession, "quality-ranker") as work:
-        features = work.store(text_counts(docs, "doc_id").select("doc_id", _features())).rows
-        draw = uniform_draw("doc_id", F.lit(seed)).alias("draw")
-        labelled = features.distinct().join(verdicts, "doc_id").select("label", "x", draw)
-        labelled = work.store(labelled).rows
-        sample = balanced_sample(labelled, max_training_rows)
-        good = sample["label"].to_numpy() == 1
-
-        if good.any() and not good.all():
-            strength = _fit_strength(sample["x"], *preference_pairs(good, seed))
-            cut = _quantile_cut(features, labelled, strength, reject_share)
-            score = sigmoid(F.col("strength") - cut + math.log(PASS_SCORE / (1 - PASS_SCORE)))
-        else:
-            strength, score = F.lit(0.0), F.lit(0.5 if good.all() else 0.0)
-        scored = features.select("doc_id", strength.alias("strength")).withColumn("score", score)
-        predicted = (F.col("score") >= PASS_SCORE).cast("int")
-        return work.keep(scored.withColumn("predicted", predicted)).rows
+    marks, features = labelled_features(docs, verdicts, _features, max_training_rows, seed)
+    good = np.array(marks) == 1
+    if good.any() and not good.all():
+        strength_of = _fit_strength(features, *preference_pairs(good, seed))
+        strength = per_text(strength_of, whole_text(), "double").alias("strength")
+        ranked = cut_lineage(docs.select("doc_id", strength))
+        cut = _quantile_cut(ranked, verdicts, reject_share)
+        score = sigmoid(F.col("strength") - cut + math.log(PASS_SCORE / (1 - PASS_SCORE)))
+    else:
+        ranked = docs.select("doc_id", F.lit(0.0).alias("strength"))
+        score = F.lit(0.5 if good.all() else 0.0)
+    return ranked.withColumns({"score": score, "predicted": (score >= PASS_SCORE).cast("int")})
 
 
 def preference_pairs(good: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,51 +74,62 @@ def preference_pairs(good: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarra
 
 
 def fit_bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
-    """The weights with the least logistic loss on the feature differences of preference pairs."""
-    differences = features[winners] - features[losers]
-    wins = np.ones(len(differences))
-    return fit_logistic(differences, wins, wins / _RIVALS, penalty=1.0)
-
-
-def _features() -> Column:
-    words = F.greatest("n_words", F.lit(1))
-    return F.array(
-        *text_ratios().values(),
-        F.col("n_distinct_words") / words,
-        F.log(words),
-        F.log(words / F.greatest("n_lines", F.lit(1))),
-    ).alias("x")
-
-
-def _fit_strength(rows: pa.ChunkedArray, winners: np.ndarray, losers: np.ndarray) -> Column:
-    """A strength over the standardised features `x` and their sizes: both extremes can be bad."""
-    values = np.array(rows.to_pylist())
-    centres = np.median(values[winners], axis=0)
-    spreads = np.maximum(values.std(axis=0), 0.05)
-    standard = ((values - centres) / spreads).clip(-_FEATURE_LIMIT, _FEATURE_LIMIT)
-    weights = fit_bradley_terry(np.hstack([standard, np.abs(standard)]), winners, losers)
-
-    def term(n: int, centre: float, spread: float, signed: float, unsigned: float) -> Column:
-        value = (F.col("x")[n] - centre) / spread
-        value = F.least(F.greatest(value, F.lit(-_FEATURE_LIMIT)), F.lit(_FEATURE_LIMIT))
-        return signed * value + unsigned * F.abs(value)
-
-    model = np.vstack([centres, spreads, weights.reshape(2, -1)]).T.tolist()
-    return total(term(n, *numbers) for n, numbers in enumerate(model))
-
-
-def _quantile_cut(
-    features: DataFrame, labelled: DataFrame, strength: Column, reject_share: float | None
-) -> float:
-    """The cut, from exact histograms. Features are clipped, which bounds the number of bins."""
-    bin_ = F.floor(strength * _BINS_PER_UNIT).alias("bin")
-    bins, counts = np.array(sorted(features.groupBy(bin_).count().collect())).T
+    """The weights with the least logistic loss on the feature differences of preference pairs.
+
+    The differences are never built: a pair's margin is the difference of two rows' strengths.
+    """
+    weights = np.zeros(features.shape[1], features.dtype)
+
+    def gradients() -> list[np.ndarray]:
+        strengths = features @ weights
+        upsets = logistic(strengths[losers] - strengths[winners]) / _RIVALS
+        lost, won = (np.bincount(side, upsets, len(features)) for side in (losers, winners))
+        return [(lost - won).astype(features.dtype) @ features + weights]
+
+    adam([weights], gradients, steps=300, rate=0.1)
+    return weights
+
+
+def _features(text: bytes) -> np.ndarray:
+    """The roots of the shares of a text's hashed words, followed by its statistics."""
+    counts = count_text(text)
+    words = counts.n_words or 1
+    hashes = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64, counts.n_words)
+    buckets = np.bincount(hashes.view(np.int64) % _WORD_BUCKETS, minlength=_WORD_BUCKETS)
+    shape = counts.n_distinct_words / words, *np.log([words, words / (counts.n_lines or 1)])
+    statistics = [*counts.ratios().values(), *shape]
+    return np.concatenate([np.sqrt(buckets / words), statistics], dtype=np.float32)
+
+
+def _fit_strength(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray
+) -> Callable[[bytes], float]:
+    """Statistics enter standardised, and also by their size, since both extremes can be bad."""
+    centres = np.median(features[:, _WORD_BUCKETS:][winners], axis=0)
+    spreads = np.maximum(features[:, _WORD_BUCKETS:].std(axis=0), 0.05)
+
+    def expand(rows: np.ndarray) -> np.ndarray:
+        standard = (rows[..., _WORD_BUCKETS:] - centres) / spreads
+        standard = standard.clip(-_FEATURE_LIMIT, _FEATURE_LIMIT)
+        # The words form a vector of length 1; scaled, they weigh as much as the statistics.
+        words = rows[..., :_WORD_BUCKETS] * math.sqrt(2 * len(centres))
+        return np.concatenate([words, standard, np.abs(standard)], axis=-1)
+
+    weights = fit_bradley_terry(expand(features), winners, losers)
+    return lambda text: float(expand(_features(text)) @ weights)
+
+
+def _quantile_cut(ranked: DataFrame, verdicts: DataFrame, reject_share: float | None) -> float:
+    """The cut, from exact histograms. Features are bounded, and so is the number of bins."""
+    bin_ = F.floor(F.col("strength") * _BINS_PER_UNIT).alias("bin")
+    bins, counts = np.array(sorted(ranked.groupBy(bin_).count().collect())).T
     below = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
     # A quantile that falls between two occupied bins lies in the middle of the gap.
     edges = np.concatenate([bins[:1] - 1, (bins[:-1] + bins[1:] + 1) // 2, bins[-1:] + 2])
     shares = np.linspace(0, 1, _QUANTILES + 1) if reject_share is None else np.array([reject_share])
     cuts = edges[np.abs(below - shares[:, None]).argmin(axis=1)]
 
+    labelled = ranked.distinct().join(verdicts, "doc_id")
     known_bins, good, known = np.array(labelled.groupBy(bin_, "label").count().collect()).T
     wrong = (known_bins >= cuts[:, None]) != (good == 1)
     # Losing a good document is the worse mistake, in the proportion that PASS_SCORE implies.

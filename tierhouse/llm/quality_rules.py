@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.text_stats import text_counts, text_ratios
+from tierhouse.llm.batches import per_text
+from tierhouse.llm.columns import whole_text
+from tierhouse.llm.text_stats import count_text
 from tierhouse.llm.workspace import Stored, Workspace
 
 MIN_WORDS = 50
@@ -31,7 +33,7 @@ TOLERANCES = {
     "repeat_words": 0.25,
 }
 
-_REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MODEL = "key binary, centre array<double>, whitening array<double>, log_det double, gain double"
 _BINS_PER_DOUBLING = 8
 # Values are multiples of 1/256: their sums are exact in any order, and medians need little memory.
@@ -51,25 +53,27 @@ def apply_quality_rules(
     model, and are kept up to a Mahalanobis distance of `max_distance`. Null is a group value like
     any other. Repeated rows each count. The distance is null where the base rules failed.
     """
-    key = F.to_json(F.struct(F.lit(0).alias("_"), *groups))
-    ratios = text_ratios()
-    measured = text_counts(docs, "doc_id", F.unhex(F.sha2(key, 256)).alias("key")).withColumns(
-        {
-            "base_failed": F.expr(
-                f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-            ),
-            "x": F.array(*(F.rint(ratios[name] * _GRID) / _GRID for name in TOLERANCES)),
-        }
-    )
+    key = F.unhex(F.sha2(F.to_json(F.struct(F.lit(0).alias("_"), *groups)), 256)).alias("key")
+    fields = "".join(f"{name}: bigint, " for name in _COUNTS)
+    figures = per_text(_measure, whole_text(), f"struct<{fields}x: array<double>>").alias("figures")
+    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    measured = docs.select("doc_id", key, figures).select("doc_id", "key", "figures.*")
     with Workspace(docs.sparkSession, "quality-rules") as work:
-        rows = work.store(measured.select("doc_id", "key", "x", *_REPORTED)).rows
+        rows = work.store(measured.withColumn("base_failed", F.expr(failed))).rows
         tolerances = list(TOLERANCES.values())
         models = fit_robust_models(work, rows.where("NOT base_failed"), tolerances, support)
         judged = rows.join(_as_lookup(models, len(tolerances)), "key", "left").withColumn(
             "distance", F.when(~F.col("base_failed"), F.sqrt(_squared_distance(len(tolerances))))
         )
-        kept = F.coalesce(F.col("distance") <= max_distance, F.lit(False))
-        return work.keep(judged.select("doc_id", *_REPORTED, kept.alias("kept"), "distance")).rows
+        kept = F.coalesce(F.col("distance") <= max_distance, F.lit(False)).alias("kept")
+        return work.keep(judged.select("doc_id", *_COUNTS, "base_failed", kept, "distance")).rows
+
+
+def _measure(text: bytes) -> tuple:
+    counts = count_text(text)
+    ratios = counts.ratios()
+    point = [round(ratios[name] * _GRID) / _GRID for name in TOLERANCES]
+    return *(getattr(counts, name) for name in _COUNTS), point
 
 
 def fit_robust_models(

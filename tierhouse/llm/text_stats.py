@@ -2,75 +2,68 @@
 
 import string
 from collections import Counter
+from math import log1p, sqrt
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tierhouse.llm.batches import per_text
-from tierhouse.llm.columns import whole_text
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_COUNTED_BYTES = {
-    "word_chars": {*range(256)} - {*_CONTINUATION_BYTES, *string.whitespace.encode()},
-    "n_symbols": b"#*$%&|<>",
-    "n_punctuation": string.punctuation.encode(),
-    "n_capitals": string.ascii_uppercase.encode(),
-    "n_digits": string.digits.encode(),
-}
-_BYTE_CLASSES = np.array(
-    [[byte in members for byte in range(256)] for members in _COUNTED_BYTES.values()], np.int64
-)
-COUNTS = (
-    "n_words",
-    "n_distinct_words",
-    "n_short_words",
-    "n_repeat_words",
-    "n_lines",
-    "n_dup_lines",
-    *_COUNTED_BYTES,
+# The bytes that count as word characters, symbols, punctuation, capitals and digits.
+_COUNTED_BYTES = (
+    {*range(256)} - {*_CONTINUATION_BYTES, *string.whitespace.encode()},
+    b"#*$%&|<>",
+    string.punctuation.encode(),
+    string.ascii_uppercase.encode(),
+    string.digits.encode(),
 )
+_BYTE_CLASSES = np.array([[byte in kind for byte in range(256)] for kind in _COUNTED_BYTES], int)
 
 
-def text_counts(docs: DataFrame, *carried: str | Column) -> DataFrame:
-    """The `carried` columns and the `COUNTS` of each whole text.
+class TextCounts(NamedTuple):
+    """What a text is made of.
 
     Words are separated by ASCII white space; short ones have up to three bytes, and repeat words
     lie in a run of three that occurs twice. Lines count if they have a word, and as duplicates if
-    they equal an earlier one. `word_chars` are code points; the other classes are ASCII.
+    they equal an earlier one. `word_chars` are code points; the classes after it are ASCII.
     """
-    returns = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
-    counted = docs.select(*carried, per_text(_count, whole_text(), returns).alias("counts"))
-    return counted.select(*counted.columns[:-1], "counts.*")
-
-
-def text_ratios() -> dict[str, Column]:
-    """Statistics over `text_counts` that hardly depend on a text's length.
-
-    Logarithms and square roots even out their spread. All are 0 for a text without words.
-    """
-
-    def ratio(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
-
-    return {
-        "word_length": F.log1p(ratio("word_chars", "n_words")),
-        "short_words": ratio("n_short_words", "n_words"),
-        "symbols": F.sqrt(ratio("n_symbols", "word_chars")),
-        "punctuation": F.sqrt(ratio("n_punctuation", "word_chars")),
-        "capitals": F.sqrt(ratio("n_capitals", "word_chars")),
-        "digits": F.sqrt(ratio("n_digits", "word_chars")),
-        "duplicate_lines": F.sqrt(ratio("n_dup_lines", "n_lines")),
-        "repeat_words": F.sqrt(ratio("n_repeat_words", "n_words")),
-    }
-
 
-def _count(text: bytes) -> tuple[int, ...]:
+    n_words: int
+    n_distinct_words: int
+    n_short_words: int
+    n_repeat_words: int
+    n_lines: int
+    n_dup_lines: int
+    word_chars: int
+    n_symbols: int
+    n_punctuation: int
+    n_capitals: int
+    n_digits: int
+
+    def ratios(self) -> dict[str, float]:
+        """Statistics that hardly depend on the text's length, and are all 0 without words.
+
+        Logarithms and square roots even out their spread.
+        """
+        words, chars, lines = self.n_words or 1, self.word_chars or 1, self.n_lines or 1
+        return {
+            "word_length": log1p(self.word_chars / words),
+            "short_words": self.n_short_words / words,
+            "symbols": sqrt(self.n_symbols / chars),
+            "punctuation": sqrt(self.n_punctuation / chars),
+            "capitals": sqrt(self.n_capitals / chars),
+            "digits": sqrt(self.n_digits / chars),
+            "duplicate_lines": sqrt(self.n_dup_lines / lines),
+            "repeat_words": sqrt(self.n_repeat_words / words),
+        }
+
+
+def count_text(text: bytes) -> TextCounts:
+    """The counts of a whole UTF-8 text."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     classes = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    return (
+    return TextCounts(
         len(words),
         len(set(words)),
         np.count_nonzero(lengths <= 3),
