@@ -1,17 +1,20 @@
 """Checks and comparisons at their boundaries."""
 
+import random
 from datetime import timedelta
 from decimal import Decimal
 
 from tests.made_up import at, on, order, orders_frame, write_tables
-from tests.support import rows_of
+from tests.support import rows_of, stage_totals
 from tierhouse.migration import queries as migration
 from tierhouse.migration.compare import compare_aggregates
 from tierhouse.operators.partitions import Grain, month_partitions
 from tierhouse.quality import suite
-from tierhouse.quality.checks import check_rejection_rate
+from tierhouse.quality.checks import check_rejection_rate, key_census, key_totals
+from tierhouse.quality.key_state import running_key_totals
 from tierhouse.quality.rules import forbidden_transitions
 from tierhouse.sources.literals import literal_table
+from tierhouse.sources.table import TableSpec
 
 
 def test_every_kind_of_check_counts_its_failures(spark):
@@ -115,3 +118,23 @@ def test_a_gap_of_exactly_the_threshold_breaks_acceptance_and_the_streak(spark,
     days = rows_of(signoff, "business_date", "streak", "ready")
     assert [streak for _, streak, _ in days] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4, 5]
     assert [day for day, _, ready in days if ready] == [on("01-05"), on("01-15")]
+
+
+def test_running_key_totals_equal_a_census_but_shuffle_only_rewritten_days(spark, warehouse):
+    table, parent = (warehouse[TableSpec(name, "k int, d date", time_column="d")] for name in "ab")
+    old, recent, rng = on("01-01"), [on("06-01"), on("06-02"), None], random.Random(3)
+
+    def store(target, rows, days):
+        rows = target.with_partitions(literal_table(spark, rows, target.spec.columns))
+        target.overwrite_partitions(rows, covering=days)
+
+    store(table, [(k, old) for k in range(8, 5000)], [])
+    store(parent, [(k, old) for k in range(5, 4990)], [])
+    for night in range(4):
+        for target in (table, parent)[night % 2 :]:
+            keys = rng.choices([None, *range(10), 4995], k=6)
+            store(target, [(k, rng.choice(recent)) for k in keys], recent[night % 3 :])
+        with stage_totals(spark) as totals:
+            running = running_key_totals(table, "k", parent, warehouse.root).first()
+        assert running == key_totals(key_census(table.read(), "k", parent.read())).first()
+        assert (totals["shuffled"] < 200) == (night > 0)

@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,15 @@ from tierhouse.plans.warehouse import (
     TABLES,
     Warehouse,
 )
-from tierhouse.quality.suite import STANDING_CHECKS, Check, Verdict, checks_of, verdicts_of
+from tierhouse.quality.key_state import running_key_totals
+from tierhouse.quality.suite import (
+    STANDING_CHECKS,
+    Check,
+    KeyTotals,
+    Verdict,
+    checks_of,
+    verdicts_of,
+)
 from tierhouse.run import Run
 from tierhouse.scratch import cut_lineage
 from tierhouse.session import side_by_side
@@ -128,24 +136,44 @@ def build(
             for spec in ready if environment else ():
                 environment.publish_table(warehouse[spec], run)
             if gate:
-                report.checks += run_checks(warehouse, checks_of(names, checks))
+                report.checks += run_checks(warehouse, checks_of(names, checks), keep_state=True)
     if not gate:
-        report.checks += run_checks(warehouse, checks_of(report.built, checks))
+        report.checks += run_checks(warehouse, checks_of(report.built, checks), keep_state=True)
     return report
 
 
-def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS) -> list[Verdict]:
-    """Run checks on the stored tables, log those that fail and return every verdict."""
+def run_checks(
+    warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS, keep_state: bool = False
+) -> list[Verdict]:
+    """Run checks on the stored tables, log those that fail and return every verdict.
+
+    With `keep_state`, the checks of keys against Bronze keep counts in the warehouse and shuffle
+    only the keys of rewritten days. Their verdicts still cover the whole tables.
+    """
     specs = {TABLES[name] for check in checks for name in check.reads}
     warehouse.require(specs)
     stored = {spec.name: warehouse[spec].read() for spec in specs}
-    verdicts = verdicts_of(stored, checks)
+    verdicts = verdicts_of(stored, _with_key_state(warehouse, checks) if keep_state else checks)
     for table, check, column, failures, passed in verdicts:
         if not passed:
             log.warning("check %s on %s.%s has %d failures", check, table, column, failures)
     return verdicts
 
 
+def _with_key_state(warehouse: Warehouse, checks: Sequence[Check]) -> list[Check]:
+    @cache
+    def evidence(key: str, table: str, parent: str) -> Callable[..., DataFrame]:
+        own, theirs = warehouse[TABLES[table]], warehouse[TABLES[parent]]
+        return lambda *_rows: running_key_totals(own, key, theirs, warehouse.root)
+
+    def stateful(check: Check) -> Check:
+        if isinstance(check.evidence, KeyTotals) and TABLES[check.others[0]].layer == "bronze":
+            return replace(check, evidence=evidence(check.evidence.key, *check.reads))
+        return check
+
+    return list(map(stateful, checks))
+
+
 def offending_rows(warehouse: Warehouse, check: Check) -> DataFrame:
     """What makes a check fail on the stored tables; empty if it passes."""
     specs = [TABLES[name] for name in check.reads]

@@ -13,9 +13,12 @@ from tierhouse.operators.joins import salted_join
 from tierhouse.operators.partitions import Grain
 from tierhouse.sources.literals import literal_table
 
-# SQL aggregates over a `key_census`: the distinct non-null keys of its two tables.
-SOURCE_KEYS = "count(key) FILTER (WHERE parent_count > 0)"
-TARGET_KEYS = "count(key) FILTER (WHERE row_count > 0)"
+# What one row of a `key_census` adds to each total, in SQL.
+KEY_TOTALS = {
+    "source_keys": "int(key IS NOT NULL AND parent_count > 0)",
+    "target_keys": "int(key IS NOT NULL AND row_count > 0)",
+    "orphan_rows": "if(key IS NULL OR parent_count = 0, row_count, 0)",
+}
 
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -49,15 +52,19 @@ def key_census(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     return counted.toDF("key", "row_count", "parent_count")
 
 
+def key_totals(census: DataFrame, weight: str = "1") -> DataFrame:
+    """The distinct non-null keys of both tables of a census, and the rows without a parent."""
+    sums = (f"zeroifnull(sum({weight} * {term})) AS {name}" for name, term in KEY_TOTALS.items())
+    return census.selectExpr(*sums)
+
+
 def rejection_rate(rows: DataFrame, key: str, source: DataFrame, *limits: float) -> DataFrame:
     """Measure the loss of distinct non-null keys since the source, one row per limit in percent.
 
     `failed` says whether the unrounded loss is strictly above `max_pct`. An empty source and a
     gain of keys both pass.
     """
-    counts = key_census(rows, key, source).selectExpr(
-        f"{SOURCE_KEYS} AS source_keys", f"{TARGET_KEYS} AS target_keys"
-    )
+    counts = key_totals(key_census(rows, key, source)).select("source_keys", "target_keys")
     lost = F.expr("source_keys - target_keys")
     max_pct = F.explode(F.lit([Decimal(str(limit)) for limit in limits]))
     return counts.select(max_pct.alias("max_pct"), "*").withColumns(

@@ -5,21 +5,19 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tierhouse.operators.partitions import Grain
 from tierhouse.quality.checks import (
-    SOURCE_KEYS,
-    TARGET_KEYS,
     check_coverage,
     check_orphan_keys,
     check_partition_not_empty,
     check_rejection_rate,
     check_unique,
     key_census,
+    key_totals,
 )
 from tierhouse.session import side_by_side
 from tierhouse.sources.literals import literal_table
@@ -88,10 +86,14 @@ def unique(table: str, column: str, within: Sequence[str] = ()) -> Check:
     )
 
 
-@cache
-def _census_of(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Always the same function for a key, so that the checks on that key share its shuffle."""
-    return lambda rows, parent: key_census(rows, key, parent)
+@dataclass(frozen=True)
+class KeyTotals:
+    """The evidence of checks on a key. It is equal for equal keys, so that they share a pass."""
+
+    key: str
+
+    def __call__(self, rows: DataFrame, parent: DataFrame) -> DataFrame:
+        return key_totals(key_census(rows, self.key, parent))
 
 
 def orphan_keys(table: str, column: str, parent: str) -> Check:
@@ -100,8 +102,8 @@ def orphan_keys(table: str, column: str, parent: str) -> Check:
     def offenders(rows: DataFrame, parents: DataFrame) -> DataFrame:
         return check_orphan_keys(rows, column, parents)
 
-    orphans = "sum(row_count) FILTER (WHERE parent_count = 0 OR key IS NULL)"
-    return Check(table, "orphan_keys", column, orphans, _census_of(column), (parent,), offenders)
+    orphans = "sum(orphan_rows)"
+    return Check(table, "orphan_keys", column, orphans, KeyTotals(column), (parent,), offenders)
 
 
 def rejection_rate(table: str, column: str, source: str, max_pct: float = 5) -> Check:
@@ -110,8 +112,8 @@ def rejection_rate(table: str, column: str, source: str, max_pct: float = 5) ->
     def loss(rows: DataFrame, sources: DataFrame) -> DataFrame:
         return check_rejection_rate(rows, column, sources, max_pct)
 
-    too_many = f"int(({SOURCE_KEYS} - {TARGET_KEYS}) * 100 > {max_pct} * {SOURCE_KEYS})"
-    return Check(table, "rejection_rate", column, too_many, _census_of(column), (source,), loss)
+    too_many = f"count_if((source_keys - target_keys) * 100 > {max_pct} * source_keys)"
+    return Check(table, "rejection_rate", column, too_many, KeyTotals(column), (source,), loss)
 
 
 def coverage(table: str, column: str, detail: str, detail_column: str, grain: Grain) -> Check:

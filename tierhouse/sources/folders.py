@@ -5,7 +5,7 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -15,6 +15,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     if not matches:
         return []
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _as_strings(spark, paths)
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that Spark has listed for a frame, like `inputFiles` but fit for very many."""
+    return _as_strings(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _as_strings(spark: SparkSession, paths: JavaObject) -> list[str]:
     # Joined in the JVM, since fetching the paths one by one takes several calls each.
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 

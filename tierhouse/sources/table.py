@@ -5,10 +5,12 @@ no transaction across partitions: a job that dies while committing must be run a
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from hashlib import sha256
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,13 @@ from pyspark.sql.types import StructField, StructType
 
 from tierhouse.functions.dates import among_dates
 from tierhouse.operators.partitions import Grain, Period, with_partitions
-from tierhouse.sources.folders import matching_paths, move_matching, own_folder, write_text
+from tierhouse.sources.folders import (
+    input_paths,
+    matching_paths,
+    move_matching,
+    own_folder,
+    write_text,
+)
 from tierhouse.sources.literals import literal_table
 
 # The folder name that Spark gives to a null partition value.
@@ -176,11 +184,14 @@ class Table:
     def stamps(self, periods: Collection[Period] | None = None) -> dict[Period, str]:
         """A token per partition that changes whenever the partition is written.
 
-        It is the time and name of the newest file; Spark gives the files of every write new names.
+        It is a digest of the file names, which Spark makes anew in every write. No job runs for it.
         """
-        stamp = "max(unix_millis(modificationTime) || ' ' || substring_index(path, '/', -1))"
-        partitions = self.files(periods).groupBy(F.expr(self.spec.grain.first_day_sql))
-        return dict(partitions.agg(F.expr(stamp)).collect())
+        digests = defaultdict(sha256)
+        for path in sorted(input_paths(self.read(periods))):
+            folder, _, name = path.rpartition("/")
+            digests[_period_of_folder(folder)].update(name.encode())
+        wanted = digests.keys() if periods is None else digests.keys() & periods
+        return {period: digests[period].hexdigest()[:32] for period in wanted}
 
     def full_refresh(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving nothing of what it held.
@@ -237,7 +248,8 @@ class Table:
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.hint("rebalance", *parts)
         # Spark ignores that hint without adaptive execution, which stateful streams switch off.
-        return rows.repartitionByRange(*parts, F.xxhash64(*rows.columns))
+        # The number of the input partition tells exact copies apart.
+        return rows.repartitionByRange(*parts, F.xxhash64(*rows.columns, F.spark_partition_id()))
 
     def _rows_in(self, folders: list[str]) -> DataFrame:
         if not folders:
