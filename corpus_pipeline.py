@@ -29,8 +29,8 @@ MIX_BUDGET = 0.7
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter, and texts that are not mostly in one language.
 
-    The languages are learned from the documents' own `lang` values. If none has one, all go.
-    Repeated rows share their fate.
+    The languages are learned from the documents' own `lang` values. If none has one, all texts
+    with a letter stay. Repeated rows share their fate.
     """
     return keep_identified(docs, train_language_network(docs))
 

@@ -50,8 +50,9 @@ def test_odd_rows_and_no_rows(odd, nothing, network):
     kept = keep_identified(odd, network)
     assert kept.dtypes == odd.dtypes and kept.count() == sum(row.score > 0.5 for row in rows)
     assert identify_language(nothing, network).count() == 0
-    untaught = identify_language(odd, train_language_network(nothing))
-    assert set(rows_of(untaught, "lang_pred", "score")) == {("und", 0)}
+    untaught = train_language_network(nothing)
+    assert set(rows_of(identify_language(odd, untaught), "lang_pred", "score")) == {("und", 0)}
+    assert keep_identified(odd, untaught).count() == sum(row.score > 0 for row in rows)
 
 
 def test_training_does_not_depend_on_the_partitioning(odd, network):

@@ -39,7 +39,8 @@ def ids_of(tokenizer, text):
 
 def tricky_texts():
     rng = random.Random(5)
-    return ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(5000)]
+    long_words = ["a" * 50_000, "".join(rng.choices("etaoinshrdlu", k=50_000))]
+    return long_words + ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(5000)]
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
@@ -54,6 +55,7 @@ def test_the_codec_equals_the_library_on_tricky_texts(name):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), max_size=6), st.randoms())
 def test_the_tree_merges_the_leftmost_best_pair(words, rng):
+    words = words * rng.choice([1, 12])
     merges = [(rng.randrange(new), rng.randrange(new), new) for new in range(3, 12)]
     rng.shuffle(merges)
     ranks = {merge[:2]: rank for rank, merge in enumerate(merges)}

@@ -158,7 +158,12 @@ def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: ByteNetwork, min_score: float = 0.5) -> DataFrame:
-    """Keep, unchanged, the rows whose language is identified with a score above `min_score`."""
+    """Keep, unchanged, the rows whose language is identified with a score above `min_score`.
+
+    A network that knows no language cannot tell, and rejects only the texts without a letter.
+    """
+    if not network.languages:
+        return docs.where(_has_letter())
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), network)
     return judged.where(F.col("score") > min_score).select("row.*")
 

@@ -5,6 +5,8 @@ import numpy as np
 # A leaf holds its pair's rank above its position, so the least leaf is the leftmost best merge.
 _POSITION_BITS = 32
 _NO_MERGE = np.iinfo(np.int64).max
+# Below this many words, such as for one very long word, array calls cost more than they save.
+_ROWS_WORTH_VECTORS = 10
 
 
 class MergeTable:
@@ -17,6 +19,7 @@ class MergeTable:
         pairs, from_end = np.unique(self._pair(merges[::-1, 0], merges[::-1, 1]), return_index=True)
         self._pairs = np.append(pairs, _NO_MERGE)
         self._ranks = np.append(len(merges) - 1 - from_end, 0) << _POSITION_BITS
+        self._rank_of = dict(zip(self._pairs.tolist(), self._ranks.tolist(), strict=True))
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left * (self.gap + 1) + right
@@ -27,6 +30,10 @@ class MergeTable:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found] | positions, _NO_MERGE)
 
+    def leaf(self, left: int, right: int, position: int) -> int:
+        """Like `leaves`, for one pair."""
+        return self._rank_of.get(self._pair(left, right), _NO_MERGE) | position
+
 
 def merge_words(
     table: MergeTable, symbols: np.ndarray, lengths: np.ndarray
@@ -45,42 +52,74 @@ def merge_words(
         places = (starts[chosen, None] + columns)[inside]
         grid = np.full(inside.shape, table.gap)
         grid[inside] = symbols[places]
-        _merge_rows(table, grid.reshape(-1), depth)
+        _Trees(table, grid.reshape(-1), depth).merge()
         symbols[places] = grid[inside]
     alive = symbols != table.gap
     before = np.concatenate([[0], np.cumsum(alive)])
     return symbols[alive], before[starts + lengths] - before[starts]
 
 
-def _merge_rows(table: MergeTable, cells: np.ndarray, depth: int) -> None:
-    """Merge, in place, rows of 2**depth cells that each end in at least one gap.
+class _Trees:
+    """One tree for each row of 2**depth cells. Every row ends in at least one gap.
 
-    All rows' trees share one array in heap order: cell i has leaf `size + i`, a node's parent is
-    its half, and so row r has its root at `rows + r`.
+    All trees share one array in heap order: cell i has leaf `size + i`, a node's parent is its
+    half, and so row r has its root at `rows + r`. Live cells form a doubly linked list.
     """
-    size = len(cells)
-    rows = size >> depth
-    positions = np.arange(size)
-    following, preceding = np.roll(positions, -1), np.roll(positions, 1)
-    tree = np.empty(2 * size, np.int64)
-    tree[size:] = table.leaves(cells, cells[following], positions)
-    for level in range(depth):
-        first = size >> level
-        children = tree[first : 2 * first]
-        tree[first // 2 : first] = np.minimum(children[::2], children[1::2])
-
-    roots = np.arange(rows, 2 * rows)
-    while len(roots := roots[tree[roots] != _NO_MERGE]):
-        rank, left = np.divmod(tree[roots], 1 << _POSITION_BITS)
-        right = following[left]
-        after = following[right]
-        cells[left], cells[right] = table.merged[rank], table.gap
-        following[left], preceding[after] = after, left
-
-        changed = np.concatenate([preceding[left], left, right])
-        nodes = changed + size
-        tree[nodes] = least = table.leaves(cells[changed], cells[following[changed]], changed)
-        for _ in range(depth):
-            least = np.minimum(least, tree[nodes ^ 1])
-            nodes >>= 1
-            tree[nodes] = least
+
+    def __init__(self, table: MergeTable, cells: np.ndarray, depth: int):
+        self._table, self._depth, self._size = table, depth, len(cells)
+        self._rows = len(cells) >> depth
+        positions = np.arange(len(cells))
+        following, preceding = np.roll(positions, -1), np.roll(positions, 1)
+        tree = np.empty(2 * len(cells), np.int64)
+        tree[len(cells) :] = table.leaves(cells, cells[following], positions)
+        for level in range(depth):
+            first = len(cells) >> level
+            children = tree[first : 2 * first]
+            tree[first // 2 : first] = np.minimum(children[::2], children[1::2])
+        self._arrays = tree, cells, following, preceding
+
+    def merge(self) -> None:
+        """Merge the cells in place until no root offers a pair."""
+        if self._rows >= _ROWS_WORTH_VECTORS:
+            self._merge_side_by_side()
+        else:
+            for root in range(self._rows, 2 * self._rows):
+                self._merge_alone(root)
+
+    def _merge_side_by_side(self) -> None:
+        table, (tree, cells, following, preceding) = self._table, self._arrays
+        roots = np.arange(self._rows, 2 * self._rows)
+        while len(roots := roots[tree[roots] != _NO_MERGE]):
+            rank, left = np.divmod(tree[roots], 1 << _POSITION_BITS)
+            right = following[left]
+            after = following[right]
+            cells[left], cells[right] = table.merged[rank], table.gap
+            following[left], preceding[after] = after, left
+
+            changed = np.concatenate([preceding[left], left, right])
+            nodes = changed + self._size
+            tree[nodes] = least = table.leaves(cells[changed], cells[following[changed]], changed)
+            for _ in range(self._depth):
+                least = np.minimum(least, tree[nodes ^ 1])
+                nodes >>= 1
+                tree[nodes] = least
+
+    def _merge_alone(self, root: int) -> None:
+        table, (tree, cells, following, preceding) = self._table, map(memoryview, self._arrays)
+        while tree[root] != _NO_MERGE:
+            rank, left = divmod(tree[root], 1 << _POSITION_BITS)
+            right = following[left]
+            after = following[right]
+            cells[left], cells[right] = table.merged[rank], table.gap
+            following[left], preceding[after] = after, left
+
+            for cell in (right, preceding[left], left):
+                node = cell + self._size
+                tree[node] = least = table.leaf(cells[cell], cells[following[cell]], cell)
+                for _ in range(self._depth):
+                    least = min(least, tree[node ^ 1])
+                    node >>= 1
+                    if tree[node] == least:
+                        break
+                    tree[node] = least
