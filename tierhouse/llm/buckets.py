@@ -25,8 +25,8 @@ class Shingling(Protocol):
         Every element flips the one parity bit that its hash chooses.
         """
 
-    def similar(self, one: Column, other: Column) -> Column:
-        """Whether the exact similarity of two texts reaches the threshold."""
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        """Add whether the texts `a` and `b` are `similar`, by their exact Jaccard similarity."""
 
 
 def as_threshold(similarity: float) -> Fraction:
@@ -44,18 +44,17 @@ def link_buckets(work: Workspace, members: Stored, texts: DataFrame, sets: Shing
 
     First every member is compared with its bucket's heaviest member only, which unites a group of
     near copies of any size in as many comparisons as it has members. Then `_remaining_pairs` looks
-    for what that may have missed, so no link is lost.
+    among the other members for what that may have missed, so no link is lost.
     """
     forest = Forest(work)
     if not members.count:
         return forest
     texts = work.store(members.prefilter(texts, "node").select("node", "text").distinct()).rows
-    leaders = work.store(
-        members.rows.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("other"))
-    )
-    spokes = members.rows.join(leaders.lookup(), "bucket").selectExpr("node AS one", "other")
-    forest.union(_verified(work, spokes.where("one != other"), texts, sets))
-    remaining = _remaining_pairs(work, forest.find(members.rows, "node", "root"), texts, sets)
+    heaviest = F.max(F.struct("weight", "node"))["node"].alias("other")
+    leaders = work.store(members.rows.groupBy("bucket").agg(heaviest)).rows
+    followers = work.store(members.rows.join(leaders, "bucket").where("node != other")).rows
+    forest.union(_verified(work, followers.selectExpr("node AS one", "other"), texts, sets))
+    remaining = _remaining_pairs(work, forest.find(followers, "node", "root"), texts, sets)
     if remaining is not None:
         forest.union(_verified(work, remaining, texts, sets))
     return forest
@@ -65,8 +64,7 @@ def _verified(work: Workspace, pairs: DataFrame, texts: DataFrame, sets: Shingli
     """The pairs of nodes `one` and `other` that are similar, each compared once."""
     both = pairs.distinct().join(texts.toDF("other", "b"), "other")
     both = both.join(texts.toDF("one", "a"), "one")
-    verdicts = both.select("one", "other", sets.similar(F.col("a"), F.col("b")).alias("similar"))
-    return work.store(verdicts).rows.where("similar")
+    return work.store(sets.compare(both).select("one", "other", "similar")).rows.where("similar")
 
 
 def _remaining_pairs(
@@ -107,7 +105,7 @@ def _remaining_pairs(
         "(inside OR a.root < b.root) AND (a.probes AND b.indexed OR b.probes AND a.indexed)"
     )
     pairs = outsiders.join(partners, ["bucket", "block"]).where(
-        meet & _may_be_similar(sets.threshold)
+        _may_be_similar(sets.threshold) & meet
     )
     return pairs.selectExpr("least(a.node, b.node) AS one", "greatest(a.node, b.node) AS other")
 

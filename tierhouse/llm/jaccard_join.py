@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.batches import per_text
@@ -234,15 +234,15 @@ class _WordShingles:
         sketch = per_text(describe, F.col("text"), "struct<size: bigint, parity: array<bigint>>")
         return texts.select("node", sketch.alias("sketch")).select("node", "sketch.*")
 
-    def similar(self, one: Column, other: Column) -> Column:
+    def compare(self, pairs: DataFrame) -> DataFrame:
         shingler = self.shingler
 
         @F.arrow_udf("boolean")
         def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
             shingles = lru_cache(4)(shingler.exact_set)
-            pairs = zip(ones, others, strict=True)
+            texts = zip(ones, others, strict=True)
             return pa.array(
-                [shingler.similar(shingles(a.as_py()), shingles(b.as_py())) for a, b in pairs]
+                [shingler.similar(shingles(a.as_py()), shingles(b.as_py())) for a, b in texts]
             )
 
-        return similar(one.cast("binary"), other.cast("binary"))
+        return pairs.withColumn("similar", similar(F.expr("binary(a)"), F.expr("binary(b)")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.buckets import PARITY_WORDS, as_threshold, link_buckets
-from tierhouse.llm.columns import computed_once, content_digest, let, whole_text
+from tierhouse.llm.columns import computed_once, let, whole_text
 from tierhouse.llm.workspace import Stored, Workspace
 
 _SHINGLES_PER_ROW = 32
@@ -50,7 +50,8 @@ def remove_repeated_lines(
 
         entries = banded.select("node", "weight", F.explode("buckets").alias("bucket"))
         shared = work.store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-        members = shared.prefilter(entries, "bucket").join(shared.lookup(32), "bucket", "left_semi")
+        # A line that slips through the filter is alone in its bucket, and so meets no other.
+        members = shared.prefilter(entries, "bucket")
         members = work.store(members.withColumns({"probes": F.lit(True), "indexed": F.lit(True)}))
 
         copied = banded.where("weight > 1").select("node")
@@ -62,7 +63,7 @@ def remove_repeated_lines(
             "root", F.struct(*_PLACE).alias("place")
         )
         firsts = work.store(placed.groupBy("root").agg(F.min("place").alias("first")))
-        later = placed.join(firsts.lookup(96), "root").where("place != first").select("place.*")
+        later = placed.join(firsts.rows, "root").where("place != first").select("place.*")
         removals = work.keep(
             later.groupBy("owner", "content").agg(F.collect_set("position").alias("removed")),
             lines=F.avg(F.size("removed")),
@@ -76,12 +77,17 @@ def _document_key() -> list[Column]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The `text` of every line that is not blank, its place, and the digest that is its `node`."""
+    """The `text` of every line that is not blank, its place, and a 128-bit hash as its `node`."""
     keyed = docs.select(computed_once(*_document_key(), whole_text().alias("whole")))
     split = F.posexplode(F.split("whole", "\n")).alias("position", "text")
     lines = keyed.select("owner", "content", split)
-    lines = lines.withColumn("text", F.btrim("text", F.lit(_WHITE_SPACE))).where("text != ''")
-    return lines.select(computed_once(*_PLACE, "text", content_digest(F.col("text")).alias("node")))
+    # Trimming a set of characters walks the whole line, so the two end bytes are looked at first.
+    padded = F.expr("least(substr(binary(text), 1, 1), substr(binary(text), -1, 1)) <= X'20'")
+    trimmed = F.when(padded, F.btrim("text", F.lit(_WHITE_SPACE))).otherwise(F.col("text"))
+    lines = lines.withColumn("text", trimmed).where("text != ''")
+    halves = (f"lpad(hex(xxhash64({half}, text)), 16, '0')" for half in (1, 2))
+    node = F.expr(f"unhex({' || '.join(halves)})").alias("node")
+    return lines.select(computed_once(*_PLACE, "text", node))
 
 
 def band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
@@ -95,27 +101,25 @@ def band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataF
     blocks = wide.withColumn("last", F.expr(f"greatest(length(wide) - {4 * width - 1}, 1)"))
     blocks = blocks.withColumn("at", F.expr(f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW}))"))
     places = range(_SHINGLES_PER_ROW)
-    hashed = blocks.selectExpr(
-        "node",
-        "weight",
-        *(f"xxhash64(substring(wide, least(at + {4 * n}, last), {4 * width})) h{n}" for n in places),
-    )
+    shingles = [f"substr(wide, least(at + {4 * n}, last), {4 * width})" for n in places]
+    hashed = blocks.selectExpr("node", "weight", *(f"xxhash64({shingles[n]}) h{n}" for n in places))
     masks = Random(0)
 
-    def minimum(row: int) -> str:
-        # An order of the shingles: their hashes from one of four bytes on, with fixed bits flipped.
-        shift, mask = 8 * (row % 4), masks.getrandbits(64) - 2**63
-        return f"min(least({', '.join(f'shiftleft(h{n}, {shift}) ^ {mask}L' for n in places)}))"
+    def minimum() -> str:
+        # Each MinHash value orders the shingles by their hashes with its own bits flipped.
+        mask = masks.getrandbits(64) - 2**63
+        return f"min(least({', '.join(f'h{n} ^ {mask}L' for n in places)}))"
 
     keys = (
-        f"xxhash64({band}, {', '.join(map(minimum, range(band_rows)))})" for band in range(bands)
+        f"xxhash64({band}, {', '.join(minimum() for _ in range(band_rows))})"
+        for band in range(bands)
     )
     return hashed.groupBy("node", "weight").agg(F.expr(f"array({', '.join(keys)}) AS buckets"))
 
 
 @dataclass(frozen=True)
 class _CharacterShingles:
-    """Lines as sets of `width` characters in a row."""
+    """Lines as the sets of all their runs of `width` characters, each known by a 64-bit hash."""
 
     width: int
     threshold: Fraction
@@ -124,28 +128,24 @@ class _CharacterShingles:
         def shingles(wide: Column) -> Column:
             size = F.lit(4 * self.width)
             starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - size + 1, F.lit(1)), F.lit(4))
-            # Spark's set functions hash strings, whereas they would compare binaries one by one.
-            return F.transform(starts, lambda at: wide.substr(at, size).cast("string"))
+            return F.transform(starts, lambda at: F.xxhash64(wide.substr(at, size)))
 
         return F.array_distinct(let(F.encode(line, "UTF-32"), shingles))
 
     def sketch(self, texts: DataFrame) -> DataFrame:
         shingles = texts.select("node", F.explode(self._set_of(F.col("text"))).alias("shingle"))
-        bits = shingles.selectExpr("node", f"int(pmod(xxhash64(shingle), {64 * PARITY_WORDS})) bit")
-        words = (f"bit_xor(if(bit DIV 64 = {n}, shiftleft(1L, bit), 0))" for n in range(PARITY_WORDS))
+        bits = shingles.selectExpr("node", f"int(pmod(shingle, {64 * PARITY_WORDS})) AS bit")
+        word = "zeroifnull(bit_xor(shiftleft(1L, bit)) FILTER (WHERE shiftright(bit, 6) = {}))"
+        words = map(word.format, range(PARITY_WORDS))
         return bits.groupBy("node").agg(
             F.count("*").alias("size"), F.expr(f"array({', '.join(words)}) AS parity")
         )
 
-    def similar(self, one: Column, other: Column) -> Column:
+    def compare(self, pairs: DataFrame) -> DataFrame:
         low, high = self.threshold.as_integer_ratio()
-
-        def reaches_threshold(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-            sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
-            return common * (high + low) >= sizes * low
-
-        return let(F.array(self._set_of(one), self._set_of(other)), reaches_threshold)
+        sets = pairs.withColumns({side: self._set_of(F.col(side)) for side in ("a", "b")})
+        enough = f"{high + low}L * size(array_intersect(a, b)) >= {low}L * (size(a) + size(b))"
+        return sets.withColumn("similar", F.expr(enough))
 
 
 def _rewrite(docs: DataFrame, removals: Stored) -> DataFrame:
