@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import date
 from enum import StrEnum
 from functools import partial
 
