@@ -87,13 +87,15 @@ def _salt_counts(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     return [(item, ceil(count / piece_rows)) for item, count in top[1:] if count > piece_rows]
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+def having_keys(
+    rows: DataFrame, keys: DataFrame, how: str = "left_semi", count: int | None = None
+) -> DataFrame:
     """Keep the rows that agree with one of `keys` in all its columns, or with `left_anti` the rest.
 
-    Null equals null. The keys are counted first: if they prove few they are broadcast and the rows
-    stay where they are, and otherwise the join is salted.
+    Null equals null. The keys are counted first, unless their `count` is known. If they prove few
+    they are broadcast and the rows stay where they are; otherwise the join is salted.
     """
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    if (keys.count() if count is None else count) <= MAX_BROADCAST_KEYS:
         return join_matching_nulls(rows, F.broadcast(keys), keys.columns, how)
     return salted_join(rows, keys.distinct(), keys.columns, how, match_nulls=True)
 

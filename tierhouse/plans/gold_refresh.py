@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import month_start
 from tierhouse.operators.incremental import distinct_months
 from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Period
@@ -123,13 +124,14 @@ def _correct_customers(
     table, ledger, customers = warehouse[spec], warehouse[SALES_LEDGER], warehouse[SILVER_CUSTOMERS]
     renamed = customers.read(days).select("customer_id")
     with cached(news.union(having_keys(ledger.read(), renamed))) as touched:
-        if months := distinct_months(touched, "order_date"):
+        if sizes := dict(touched.groupBy(month_start("order_date")).count().collect()):
+            months, buyers = set(sizes), touched.select("customer_id")
             log.info("%s: correcting %d months", spec.name, len(months))
-            affected = touched.select("customer_id").distinct()
+            affected = partial(having_keys, keys=buyers, count=sum(sizes.values()))
             figures = monthly_totals(
-                balances(having_keys(ledger.read(months), affected)),
-                latest_customers(having_keys(customers.read(), affected)),
+                balances(affected(ledger.read(months))),
+                latest_customers(affected(customers.read())),
             )
-            carried = having_keys(table.read(months), affected, "left_anti")
+            carried = affected(table.read(months), how="left_anti")
             rows = carried.unionByName(as_gold(figures, spec.time_column, run))
             table.overwrite_partitions(rows, covering=months)

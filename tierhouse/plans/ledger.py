@@ -7,6 +7,7 @@ difference is always taken against what is stored, a repeated or half-written en
 
 import logging
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -69,13 +70,12 @@ def _book_changes(warehouse: Warehouse, days: Collection[Period], entry: int) ->
     # Rewriting a day drops its superseded versions from Silver. Bronze still has them.
     delivered = reject_incomplete(warehouse[BRONZE_ORDERS].read(days), REQUIRED_IN_ORDERS)
     visited = stored.select(*CUSTOMER_DAY).union(delivered.select(*CUSTOMER_DAY))
-    with (
-        cached(visited.distinct()) as touched,
-        cached(having_keys(versions, touched).select("order_id")) as contenders,
-    ):
-        now = customer_days(latest_orders(having_keys(versions, contenders)))
-        measures = [name for name in now.columns if name not in CUSTOMER_DAY]
-        taken_back = ledger.read().selectExpr(*CUSTOMER_DAY, *(f"-{name}" for name in measures))
-        differences = per_customer_day(having_keys(now.union(taken_back), touched))
-        booked = differences.where(" OR ".join(f"{name} != 0" for name in measures))
-        ledger.append(ledger.with_partitions(booked.withColumn("entry", F.lit(entry))))
+    with cached(visited.distinct()) as touched:
+        in_touched = partial(having_keys, keys=touched, count=touched.count())
+        with cached(in_touched(versions).select("order_id")) as contenders:
+            now = customer_days(latest_orders(having_keys(versions, contenders)))
+            measures = [name for name in now.columns if name not in CUSTOMER_DAY]
+            taken_back = ledger.read().selectExpr(*CUSTOMER_DAY, *(f"-{name}" for name in measures))
+            differences = per_customer_day(in_touched(now.union(taken_back)))
+            booked = differences.where(" OR ".join(f"{name} != 0" for name in measures))
+            ledger.append(ledger.with_partitions(booked.withColumn("entry", F.lit(entry))))
