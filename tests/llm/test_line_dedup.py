@@ -4,6 +4,8 @@ import random
 import re
 from fractions import Fraction
 
+import pytest
+
 from tests.llm.corpus import components, documents, odd_rows, prose, table_of
 from tests.support import in_order, plan_of, rows_of
 from tierhouse.llm import queries
@@ -69,3 +71,29 @@ def test_banding_finds_nearly_all_pairs_right_at_the_threshold(spark):
     table = literal_table(spark, lines, "node int, weight int, text string")
     keys = {row.node: set(row.buckets) for row in band_keys(table, 9, 10, 4).collect()}
     assert sum(bool(keys[n] & keys[n + 1]) for n in range(0, 4000, 2)) / 2000 > 0.98
+
+
+def test_short_lines_without_a_common_shingle_share_no_bucket(spark):
+    rng = random.Random(5)
+    texts = {"".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 20))) for _ in range(2000)}
+    lines = [(node, 1, text) for node, text in enumerate(sorted(texts))]
+    table = literal_table(spark, lines, "node int, weight int, text string")
+    keys = [key for row in band_keys(table, 9, 10, 4).collect() for key in row.buckets]
+    assert len(set(keys)) == 10 * len(texts)
+
+
+@pytest.mark.parametrize(("bands", "band_rows"), [(1, 1), (10, 4), (23, 3)])
+def test_buckets_depend_on_the_set_of_shingles_alone(spark, bands, band_rows):
+    cycle = "the quick brown fox jumps over a lazy dog "
+    lines = [(start, 1, (cycle * (3 + start))[start:]) for start in range(12)]
+    table = literal_table(spark, lines, "node int, weight int, text string")
+    keys = {tuple(row.buckets) for row in band_keys(table, 9, bands, band_rows).collect()}
+    assert [len(buckets) for buckets in keys] == [bands]
+
+
+def test_repeats_within_a_line_count_once_and_the_threshold_is_inclusive(spark):
+    rng = random.Random(6)
+    at, below = ("".join(rng.choices("abcdefghijklmnop", k=108)) for _ in range(2))
+    texts = ["la di da, " * 3, "la di da, " * 50, at, at[:-20], below, below[:-21]]
+    result = remove_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert rows_of(result, "doc_id", "n_removed") == list(enumerate([0, 1, 0, 1, 0, 0]))

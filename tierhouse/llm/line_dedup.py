@@ -11,7 +11,10 @@ from tierhouse.llm.buckets import PARITY_WORDS, as_threshold, link_buckets
 from tierhouse.llm.columns import computed_once, let, whole_text
 from tierhouse.llm.workspace import Stored, Workspace
 
-_SHINGLES_PER_ROW = 32
+_SHINGLES_PER_ROW = 8
+_DONORS = 4
+# Leaves the top six bits of a positive long, which choose one of 64 flags.
+_FLAG_SHIFT = 57
 _WHITE_SPACE = " \t\r\f\v"
 _LAST_ID = 2**63 - 1
 # Where a line stands. The hash of the text tells apart documents that share an id.
@@ -34,7 +37,8 @@ def remove_repeated_lines(
 
     Equal lines are always found. Other candidates must agree in one of `bands` bands of
     `band_rows` MinHash values, and are then compared exactly. The defaults find about 99% of the
-    links right at 0.8 and practically all from 0.9 on; a lower similarity needs more bands.
+    links right at 0.8 (98% between lines of ten shingles, 96% of five) and practically all from
+    0.9 on; a lower similarity needs more bands.
 
     Blank lines always stay, a null text stays null, and a text that loses all its lines is empty.
     A null `doc_id` comes after all others. Rows with the same id and text are one document, and
@@ -93,28 +97,54 @@ def _lines(docs: DataFrame) -> DataFrame:
 def band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
     """Give each `node` and `weight` its `buckets`: a hash per band of its `text`'s MinHash values.
 
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a value is the least shingle hash
+    in one bin of the hash range. Short lines leave bins empty. Such a bin borrows from the first
+    filled one of its own random donors (Shrivastava, 2017), or else from its row of all bands.
+    """
+    bins = [f"bin{n}" for n in range(bands * band_rows)]
+    rows = [f"coalesce({', '.join(bins[row::band_rows])}) AS row{row}" for row in range(band_rows)]
+    minima = _bin_minima(lines, width, bins)
+    minima = minima.select(computed_once("node", "weight", *bins, *map(F.expr, rows)))
+    draws = Random(0)
+
+    def value(n: int) -> str:
+        others = bins[:n] + bins[n + 1 :]
+        donors = draws.sample(others, min(_DONORS, len(others)))
+        return f"coalesce({', '.join([bins[n], *donors])}, row{n % band_rows})"
+
+    keys = (
+        f"xxhash64({first}, {', '.join(value(first + row) for row in range(band_rows))})"
+        for first in range(0, len(bins), band_rows)
+    )
+    buckets = F.expr(f"array({', '.join(keys)}) AS buckets")
+    return minima.select(computed_once("node", "weight", buckets))
+
+
+def _bin_minima(lines: DataFrame, width: int, bins: list[str]) -> DataFrame:
+    """Give each `node` and `weight` a column per bin: its least shingle hash there, or null.
+
     In UTF-32 a shingle is found by its offset, without a scan of the line. Each row stands for
-    `_SHINGLES_PER_ROW` shingles, which keeps the work in generated code with few updates of the
-    aggregate. Nothing is shuffled if the lines are already partitioned by `node`.
+    `_SHINGLES_PER_ROW` shingles and updates only the bins that they have `filled`. Nothing is
+    shuffled if the lines are already partitioned by `node`.
     """
     wide = lines.selectExpr("node", "weight", "encode(text, 'UTF-32') AS wide")
     blocks = wide.withColumn("last", F.expr(f"greatest(length(wide) - {4 * width - 1}, 1)"))
     blocks = blocks.withColumn("at", F.expr(f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW}))"))
     places = range(_SHINGLES_PER_ROW)
+    # Hashes are scaled so that their bits above `low_bits` are the number of their bin.
+    low_bits = 63 - len(bins).bit_length()
     shingles = [f"substr(wide, least(at + {4 * n}, last), {4 * width})" for n in places]
-    hashed = blocks.selectExpr("node", "weight", *(f"xxhash64({shingles[n]}) h{n}" for n in places))
-    masks = Random(0)
+    hashes = (f"(xxhash64({shingles[n]}) >>> {64 - low_bits}) * {len(bins)} h{n}" for n in places)
+    filled = " | ".join(f"shiftleft(1L, int(h{n} >> {_FLAG_SHIFT}))" for n in places)
+    hashed = blocks.selectExpr("node", "weight", *hashes).withColumn("filled", F.expr(filled))
 
-    def minimum() -> str:
-        # Each MinHash value orders the shingles by their hashes with its own bits flipped.
-        mask = masks.getrandbits(64) - 2**63
-        return f"min(least({', '.join(f'h{n} ^ {mask}L' for n in places)}))"
+    def minimum(start: int) -> Column:
+        offsets = ", ".join(f"h{n} ^ {start}L" for n in places)
+        flag = f"shiftleft(1L, {start >> _FLAG_SHIFT})"
+        return F.expr(f"min(least({offsets})) FILTER (WHERE filled & {flag} != 0)")
 
-    keys = (
-        f"xxhash64({band}, {', '.join(minimum() for _ in range(band_rows))})"
-        for band in range(bands)
-    )
-    return hashed.groupBy("node", "weight").agg(F.expr(f"array({', '.join(keys)}) AS buckets"))
+    minima = (minimum(n << low_bits).alias(name) for n, name in enumerate(bins))
+    return hashed.groupBy("node", "weight").agg(*minima)
 
 
 @dataclass(frozen=True)
@@ -124,28 +154,38 @@ class _CharacterShingles:
     width: int
     threshold: Fraction
 
-    def _set_of(self, line: Column) -> Column:
+    def _runs(self, line: str) -> Column:
+        """The hash of the run at every place of a line, repeats included."""
+
         def shingles(wide: Column) -> Column:
             size = F.lit(4 * self.width)
             starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - size + 1, F.lit(1)), F.lit(4))
             return F.transform(starts, lambda at: F.xxhash64(wide.substr(at, size)))
 
-        return F.array_distinct(let(F.encode(line, "UTF-32"), shingles))
+        return let(F.encode(line, "UTF-32"), shingles)
 
     def sketch(self, texts: DataFrame) -> DataFrame:
-        shingles = texts.select("node", F.explode(self._set_of(F.col("text"))).alias("shingle"))
+        # Both aggregations use this one partitioning, so no shingle is shuffled.
+        sets = texts.repartition("node").withColumn("runs", F.array_distinct(self._runs("text")))
+        # No set is empty, but for a plain `explode` Spark would build each twice to make sure.
+        shingles = sets.select("node", F.explode_outer("runs").alias("shingle"))
         bits = shingles.selectExpr("node", f"int(pmod(shingle, {64 * PARITY_WORDS})) AS bit")
-        word = "zeroifnull(bit_xor(shiftleft(1L, bit)) FILTER (WHERE shiftright(bit, 6) = {}))"
-        words = map(word.format, range(PARITY_WORDS))
-        return bits.groupBy("node").agg(
-            F.count("*").alias("size"), F.expr(f"array({', '.join(words)}) AS parity")
+        words = bits.groupBy("node", F.shiftright("bit", 6).alias("word")).agg(
+            F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, bit)) AS flips")
+        )
+        parity = (f"bit_xor(if(word = {n}, flips, 0L))" for n in range(PARITY_WORDS))
+        return words.groupBy("node").agg(
+            F.sum("size").alias("size"), F.expr(f"array({', '.join(parity)}) AS parity")
         )
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         low, high = self.threshold.as_integer_ratio()
-        sets = pairs.withColumns({side: self._set_of(F.col(side)) for side in ("a", "b")})
-        enough = f"{high + low}L * size(array_intersect(a, b)) >= {low}L * (size(a) + size(b))"
-        return sets.withColumn("similar", F.expr(enough))
+        runs = pairs.withColumns({side: self._runs(side) for side in ("a", "b")})
+        runs = runs.withColumn("either", F.size(F.array_union("a", "b")))
+        # The first size is an upper bound of the second, which it spares most dissimilar pairs.
+        sizes = ("size(a) - either + size(b)", "size(array_intersect(a, b))")
+        enough = " AND ".join(f"{high}L * ({common}) >= {low}L * either" for common in sizes)
+        return runs.withColumn("similar", F.expr(enough))
 
 
 def _rewrite(docs: DataFrame, removals: Stored) -> DataFrame:
