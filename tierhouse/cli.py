@@ -8,12 +8,14 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tierhouse.monitoring.stored import morning_reports
+from tierhouse.monitoring.drift import audit_drift
+from tierhouse.monitoring.stored import load_review
 from tierhouse.plans.bronze import backfill
 from tierhouse.plans.build import build, carry_backfill, offending_rows, run_checks, select_tables
 from tierhouse.plans.gold_refresh import GoldScope
 from tierhouse.plans.publish import publish
 from tierhouse.plans.warehouse import BRONZE_CUSTOMERS, BRONZE_ORDERS, LAYERS, TABLES, Warehouse
+from tierhouse.quality.failures import store_failed_rows
 from tierhouse.quality.suite import checks_of
 from tierhouse.run import DEFAULT_LOOKBACK_DAYS, Run
 from tierhouse.session import local_session
@@ -24,8 +26,10 @@ from tierhouse.sources.seeds import read_seed
 # Python exits with 1 on an error and argparse with 2, so these outcomes can be told apart.
 CHECKS_FAILED = 3
 LOAD_STALLED = 4
+DRIFTED = 5
 
-_REPORT_LINES = 100
+# Reports have a line per date, and a first load brings the whole history.
+_REPORT_LINES = 20_000
 _BRONZE_SOURCES = {BRONZE_ORDERS.name: RAW_ORDERS, BRONZE_CUSTOMERS.name: RAW_CUSTOMERS}
 
 
@@ -86,9 +90,10 @@ def _backfill(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> in
 
 def _check(warehouse: Warehouse, _run: Run, options: argparse.Namespace) -> int:
     checks = checks_of([spec.name for spec in select_tables(options.select)])
-    failed = {verdict[:3] for verdict in run_checks(warehouse, checks) if not verdict.passed}
+    verdicts = (store_failed_rows if options.store else run_checks)(warehouse, checks)
+    failed = {verdict[:3] for verdict in verdicts if not verdict.passed}
     for check in checks if options.show else ():
-        if (check.table, check.name, check.column) in failed:
+        if check.label in failed:
             print(f"{check.name} on {check.table}.{check.column}:")
             offending_rows(warehouse, check).show(options.show)
     print(f"{len(checks) - len(failed)} of {len(checks)} checks passed")
@@ -96,12 +101,20 @@ def _check(warehouse: Warehouse, _run: Run, options: argparse.Namespace) -> int:
 
 
 def _monitor(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
-    for name, report in morning_reports(warehouse, options.today or run.loaded_at.date()).items():
-        print(f"{name}:")
-        report.show(_REPORT_LINES, truncate=False)
+    review = load_review(warehouse, options.today or run.loaded_at.date())
+    review.show(_REPORT_LINES, truncate=False)
     return 0
 
 
+def _audit(warehouse: Warehouse, _run: Run, options: argparse.Namespace) -> int:
+    audit = audit_drift(_landing(warehouse.spark, options), warehouse)
+    drifted = audit.where("missing_rows + surplus_rows > 0")
+    if count := drifted.count():
+        drifted.orderBy(*audit.columns).show(_REPORT_LINES, truncate=False)
+    print(f"{count} of {audit.count()} partitions differ from a full load")
+    return DRIFTED if count else 0
+
+
 def _publish(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> int:
     environment = Environment(warehouse.spark, options.environment)
     print(*publish(warehouse, environment, run), sep="\n")
@@ -161,6 +174,12 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("check", parents=[common, selection], help="check the stored tables")
     job.set_defaults(command=_check)
     job.add_argument("--show", type=int, metavar="ROWS", help="print so many offenders per check")
+    job.add_argument("--store", action="store_true", help="keep all offenders in a table")
+
+    job = commands.add_parser(
+        "audit", parents=[common, landing], help="find partitions that differ from a full load"
+    )
+    job.set_defaults(command=_audit)
 
     job = commands.add_parser("monitor", parents=[common], help="report on recent loads and sales")
     job.set_defaults(command=_monitor)

@@ -1,17 +1,19 @@
 """Ready-made reports on the loading of the landing tables in `data_dir`."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.monitoring import lateness, loads, storage
+from tierhouse.monitoring import drift, lateness, loads, storage, stored
 from tierhouse.operators.partitions import Grain, day_partitions, rows_since
 from tierhouse.operators.stacking import stack
 from tierhouse.plans.bronze import refresh_bronze
+from tierhouse.plans.build import build
+from tierhouse.plans.queries import last_nights
 from tierhouse.plans.silver import accepted_orders, current_orders
 from tierhouse.plans.warehouse import BRONZE_ORDERS, Warehouse
 from tierhouse.run import REPORT_DATE, Run
-from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS
+from tierhouse.sources.landing import RAW_CUSTOMERS, RAW_ORDERS, Landing
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -31,6 +33,23 @@ def layer_key_delta(spark: SparkSession, data_dir: str, today: date = REPORT_DAT
     return loads.layer_key_delta(day_partitions(recent), accepted_orders(orders), "order_id", today)
 
 
+def stored_load_review(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """Run the last three nights, each at 23:59; review the stored loads, keys and sales by date."""
+    warehouse, tonight = Warehouse.scratch(spark), datetime.combine(today, time(23, 59))
+    nights = last_nights(Landing.read(spark, data_dir), today)
+    for days_ago, (landing, run) in zip((2, 1, 0), nights, strict=True):
+        build(landing, warehouse, Run(run.run_id, tonight - timedelta(days=days_ago)), checks=())
+    return stored.load_review(warehouse, today)
+
+
+def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the last three nights; count per table and partition what differs from a full load."""
+    warehouse, landing = Warehouse.scratch(spark), Landing.read(spark, data_dir)
+    for seen, run in last_nights(landing):
+        build(seen, warehouse, run, checks=())
+    return drift.audit_drift(landing, warehouse)
+
+
 def gold_totals_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per month why the Gold tables differ: only daily sales count unknown customers."""
     orders = current_orders(RAW_ORDERS.read(spark, data_dir), through="amount")

@@ -1,6 +1,6 @@
 """What the load reports compute, stated in plain DuckDB SQL, for the tests."""
 
-from tierhouse.plans.sql import ACCEPTED, ORDERS, day_parts, month_of
+from tierhouse.plans.sql import ACCEPTED, NIGHTS, ORDERS, day_parts, full_load, month_of
 
 _FEEDS = ("raw_orders", "raw_customers")
 
@@ -21,6 +21,58 @@ LAYER_KEY_DELTA = f"""
     WHERE {month_of("updated_at")} = DATE '2024-06-01' GROUP BY 1, 2, 3
 """
 
+_ADMITTED = full_load("orders_3", "customers_3")
+
+STORED_LOAD_REVIEW = f"""
+    WITH {NIGHTS},
+    loads AS (
+        SELECT updated_at::date AS report_date, count(*) AS row_count,
+            max(if(_run_id = 'run_2', DATE '2024-06-29', DATE '2024-06-30')) + TIME '23:59:00'
+                AS last_loaded_at
+        FROM orders_3 WHERE _run_id != 'run_1' GROUP BY 1
+    ),
+    delivered AS (
+        SELECT updated_at::date AS report_date,
+            count(DISTINCT order_id) AS bronze_keys,
+            count(DISTINCT order_id) FILTER (kept) AS silver_keys,
+            bronze_keys - silver_keys AS rejected_keys
+        FROM (
+            SELECT *, order_id IN (SELECT order_id FROM orders_3 WHERE {ACCEPTED}) AS kept
+            FROM orders_3
+        )
+        WHERE {month_of("updated_at")} = DATE '2024-06-01' GROUP BY 1
+    ),
+    trend AS (
+        SELECT order_date AS report_date, order_count, revenue, avg_basket, cancellation_pct
+        FROM ({_ADMITTED["gold_daily_sales"]}) WHERE order_date >= DATE '2024-05-31'
+    )
+    SELECT * FROM loads FULL JOIN delivered USING (report_date) FULL JOIN trend USING (report_date)
+"""
+
+
+def _drift(table: str, expected: str) -> str:
+    return f"""(
+        WITH held AS ({_ADMITTED[table]}), wanted AS ({expected})
+        SELECT '{table}' AS table_name, year, month,
+            {"NULL::int" if table.startswith("gold") else "day"} AS day,
+            count(*) FILTER (side = 'stored') AS stored_rows,
+            count(*) FILTER (side = 'expected') AS expected_rows,
+            count(*) FILTER (side = 'missing') AS missing_rows,
+            count(*) FILTER (side = 'surplus') AS surplus_rows
+        FROM (
+            SELECT *, 'stored' AS side FROM held
+            UNION ALL SELECT *, 'expected' FROM wanted
+            UNION ALL SELECT *, 'missing' FROM (FROM wanted EXCEPT ALL FROM held)
+            UNION ALL SELECT *, 'surplus' FROM (FROM held EXCEPT ALL FROM wanted)
+        )
+        GROUP BY 2, 3, 4
+    )"""
+
+
+INCREMENTAL_DRIFT_AUDIT = f"WITH {NIGHTS} " + " UNION ALL ".join(
+    _drift(table, expected) for table, expected in full_load().items()
+)
+
 GOLD_TOTALS_BRIDGE = f"""
     SELECT {month_of("order_date")} AS month_start,
         count(*) AS daily_orders,

@@ -3,11 +3,23 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.analytics.sales import TREND_DAYS, revenue_trend
+from tierhouse.functions.numbers import GRAND_TOTAL
 from tierhouse.monitoring.loads import layer_key_delta, recent_loads
 from tierhouse.operators.partitions import Grain
-from tierhouse.plans.warehouse import BRONZE_ORDERS, GOLD_DAILY_SALES, SILVER_ORDERS, Warehouse
+from tierhouse.operators.stacking import stack
+from tierhouse.plans.warehouse import (
+    BRONZE_ORDERS,
+    GOLD_DAILY_SALES,
+    MONEY,
+    SILVER_ORDERS,
+    TABLES,
+    Warehouse,
+)
+from tierhouse.sources.catalog import Environment
+from tierhouse.sources.table import TableSpec
 
 
 def morning_reports(warehouse: Warehouse, today: date) -> dict[str, DataFrame]:
@@ -24,3 +36,40 @@ def morning_reports(warehouse: Warehouse, today: date) -> dict[str, DataFrame]:
         "layer_key_delta": layer_key_delta(this_month, silver, "order_id", today),
         "revenue_trend": revenue_trend(warehouse[GOLD_DAILY_SALES].read_since(trend_start), today),
     }
+
+
+def load_review(warehouse: Warehouse, today: date) -> DataFrame:
+    """The `morning_reports` side by side, in order of `report_date`. Nothing is written.
+
+    That date is the modification day for loads and keys, and the order date for sales. The columns
+    of a report that lacks a date are null.
+    """
+    reports = stack(morning_reports(warehouse, today), "report")
+    dating = ("report", "order_date", *Grain.DAY.columns)
+    report_date = F.coalesce("order_date", F.expr(Grain.DAY.first_day_sql)).alias("report_date")
+    figures = (F.max(name).alias(name) for name in reports.columns if name not in dating)
+    return reports.groupBy(report_date).agg(*figures).orderBy("report_date")
+
+
+def catalog_contents(environment: Environment) -> DataFrame:
+    """What readers find under each table's name, per month: rows, listed partitions and money.
+
+    Undated rows and tables without partitions have a null `year` and `month`.
+    """
+    month = Grain.MONTH.columns
+
+    def contents(name: str, spec: TableSpec) -> DataFrame:
+        money = f"{MONEY.get(spec, 'NULL')} AS money"
+        found = {"row": environment.read(spec).selectExpr(*spec.partition_columns, money)}
+        if spec.partition_columns:
+            parts = (f"try_cast(str_to_map(partition, '/', '=')['{p}'] AS int) {p}" for p in month)
+            found["partition"] = environment.spark.sql(f"SHOW PARTITIONS {name}").selectExpr(*parts)
+        return stack(found, "kind")
+
+    named = {environment.qualified_name(spec.layer, name): spec for name, spec in TABLES.items()}
+    tables = stack({name: contents(name, spec) for name, spec in named.items()}, "qualified_name")
+    return tables.groupBy("qualified_name", *month).agg(
+        F.expr("count_if(kind = 'row') AS row_count"),
+        F.expr("count_if(kind = 'partition') AS partition_count"),
+        F.sum("money").cast(GRAND_TOTAL).alias("total"),
+    )

@@ -143,16 +143,21 @@ def build(
 
 
 def run_checks(
-    warehouse: Warehouse, checks: Sequence[Check] = STANDING_CHECKS, keep_state: bool = False
+    warehouse: Warehouse,
+    checks: Sequence[Check] = STANDING_CHECKS,
+    keep_state: bool = False,
+    environment: Environment | None = None,
 ) -> list[Verdict]:
     """Run checks on the stored tables, log those that fail and return every verdict.
 
     With `keep_state`, the checks of keys against Bronze keep counts in the warehouse and shuffle
-    only the keys of rewritten days. Their verdicts still cover the whole tables.
+    only the keys of rewritten days. Their verdicts still cover the whole tables. With an
+    `environment`, the tables are read under the names that they have there.
     """
     specs = {TABLES[name] for check in checks for name in check.reads}
     warehouse.require(specs)
-    stored = {spec.name: warehouse[spec].read() for spec in specs}
+    read = environment.read if environment else lambda spec: warehouse[spec].read()
+    stored = {spec.name: read(spec) for spec in specs}
     verdicts = verdicts_of(stored, _with_key_state(warehouse, checks) if keep_state else checks)
     for table, check, column, failures, passed in verdicts:
         if not passed:
@@ -188,21 +193,21 @@ def carry_backfill(warehouse: Warehouse, bronze: TableSpec, days: Collection[dat
     backfill_silver(warehouse[bronze], warehouse[silver], _cleaning(warehouse, silver), days)
 
 
-def dry_run(landing: Landing, run: Run) -> dict[str, DataFrame]:
+def dry_run(landing: Landing, run: Run, folder: str | None = None) -> dict[str, DataFrame]:
     """Compute what a full load would store, by table name, without touching a warehouse.
 
-    Silver and Gold are kept in the shared folder, so that they can be read many times.
+    Silver and Gold are kept in the shared folder or a working `folder`, to be read many times.
     """
-    spark = landing.orders.sparkSession
+    spark, keep = landing.orders.sparkSession, partial(cut_lineage, folder=folder)
     bronze_orders = bronze_rows(landing.orders, BRONZE_ORDERS, run)
     bronze_customers = bronze_rows(landing.customers, BRONZE_CUSTOMERS, run)
     silver = silver_orders(bronze_orders, landing.statuses), silver_customers(bronze_customers)
-    orders, customers = side_by_side(spark, cut_lineage, silver)
+    orders, customers = side_by_side(spark, keep, silver)
     gold = (
         as_gold(daily_sales(orders), GOLD_DAILY_SALES.time_column, run),
         as_gold(customer_monthly(orders, customers), GOLD_CUSTOMER_MONTHLY.time_column, run),
     )
-    daily, monthly = side_by_side(spark, cut_lineage, gold)
+    daily, monthly = side_by_side(spark, keep, gold)
     return {
         BRONZE_ORDERS.name: bronze_orders,
         BRONZE_CUSTOMERS.name: bronze_customers,

@@ -2,12 +2,29 @@
 
 from functools import partial
 
+from tierhouse.plans.build import BuildReport, build, run_checks
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, TABLES, Warehouse
 from tierhouse.run import Run
 from tierhouse.session import side_by_side
 from tierhouse.sources.catalog import Environment
+from tierhouse.sources.landing import Landing
 
 PERSONAL_COLUMNS = ("name", "email")
+LANDING_LAYER = "raw"
+
+
+def build_environment(environment: Environment, run: Run) -> BuildReport:
+    """The nightly job of one environment, from named tables to named tables.
+
+    It reads the sources in `<environment>_raw` and keeps the files under `environment.folder`.
+    The first run creates the databases and tables. Later runs update them in place, so readers see
+    new, replaced and emptied partitions without a publication. The checks then read them by name.
+    """
+    landing = Landing.from_catalog(environment.spark, environment.database(LANDING_LAYER))
+    warehouse = Warehouse(environment.spark, environment.folder)
+    report = build(landing, warehouse, run, checks=(), environment=environment)
+    report.checks = run_checks(warehouse, keep_state=True, environment=environment)
+    return report
 
 
 def publish(warehouse: Warehouse, environment: Environment, run: Run) -> list[str]:

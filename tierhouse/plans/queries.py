@@ -30,6 +30,7 @@ from tierhouse.plans.warehouse import (
     CURRENT_ORDERS,
     GOLD_CUSTOMER_MONTHLY,
     GOLD_DAILY_SALES,
+    MONEY,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
     Warehouse,
@@ -74,11 +75,9 @@ def full_refresh_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     build(Landing.read(spark, data_dir), warehouse, Run(full_refresh=True))
 
-    money = {SILVER_ORDERS: "amount", GOLD_DAILY_SALES: "revenue", GOLD_CUSTOMER_MONTHLY: "revenue"}
-
     def contents(spec: TableSpec) -> DataFrame:
         rows = warehouse[spec].read()
-        return rows.selectExpr(*spec.partition_columns, f"{money.get(spec, 'NULL')} AS money")
+        return rows.selectExpr(*spec.partition_columns, f"{MONEY.get(spec, 'NULL')} AS money")
 
     stored = stack({spec.name: contents(spec) for spec in select_tables()}, "table_name")
     return stored.groupBy("table_name", *Grain.MONTH.columns).agg(

@@ -154,12 +154,14 @@ def _overwrites(first: str, increments: dict[int, str], period: str) -> str:
     return ", ".join(steps)
 
 
-_NIGHTS = f"""
+NIGHTS = f"""
     {_bronze_nights("raw_orders", "orders")}, {_bronze_nights("raw_customers", "customers")}
 """
 
 
-def _silver_nights(bronze: str, latest: Callable[[str], str]) -> str:
+def silver_nights(bronze: str, latest: Callable[[str], str]) -> str:
+    """Common table expressions `stored_<n>`: a Silver table after each of the `NIGHTS`."""
+
     def increment(night: int) -> str:
         since = cutoff(f"stored_{night - 1}")
         return latest(f"(SELECT * FROM {bronze}_{night} WHERE updated_at >= {since})")
@@ -188,28 +190,40 @@ def _monthly_after(night: int) -> str:
     )
 
 
-# The load time and a generated run id differ from run to run, so the statements leave them out.
-
-BRONZE_ORDERS = f"SELECT {ORDER_COLUMNS}, {day_parts('updated_at')} FROM raw_orders"
-
-BRONZE_CUSTOMERS = f"SELECT {CUSTOMER_COLUMNS}, {day_parts('updated_at')} FROM raw_customers"
-
-SILVER_ORDERS = f"""
-    SELECT order_id, customer_id, order_date, amount, status_code,
-        coalesce(status_label, status) AS status_label, updated_at, {day_parts("updated_at")}
-    FROM {ORDERS} LEFT JOIN order_statuses USING (status_code)
-"""
-
 _SILVER_CUSTOMER_COLUMNS = f"""
     customer_id, name, email, {masked("email")} AS email_masked, country, updated_at,
     {day_parts("updated_at")}
 """
 
-SILVER_CUSTOMERS = f"SELECT {_SILVER_CUSTOMER_COLUMNS} FROM {CUSTOMERS}"
 
-GOLD_DAILY_SALES = f"SELECT *, {month_parts('order_date')} FROM ({daily_sales()})"
+def full_load(orders: str = "raw_orders", customers: str = "raw_customers") -> dict[str, str]:
+    """The statement of each table of a full load of some delivered rows, by table name.
 
-GOLD_CUSTOMER_MONTHLY = f"SELECT *, {month_parts('month_start')} FROM ({customer_monthly()})"
+    The load time and a generated run id differ from run to run, so the statements leave them out.
+    """
+    day = day_parts("updated_at")
+    current, known = latest_orders(orders), latest_customers(customers)
+    daily, monthly = daily_sales(current), customer_monthly(current, known)
+    return {
+        "bronze_orders": f"SELECT {ORDER_COLUMNS}, {day} FROM {orders}",
+        "bronze_customers": f"SELECT {CUSTOMER_COLUMNS}, {day} FROM {customers}",
+        "silver_orders": f"""
+            SELECT order_id, customer_id, order_date, amount, status_code,
+                coalesce(status_label, status) AS status_label, updated_at, {day}
+            FROM {current} LEFT JOIN order_statuses USING (status_code)
+        """,
+        "silver_customers": f"SELECT {_SILVER_CUSTOMER_COLUMNS} FROM {known}",
+        "gold_daily_sales": f"SELECT *, {month_parts('order_date')} FROM ({daily})",
+        "gold_customer_monthly": f"SELECT *, {month_parts('month_start')} FROM ({monthly})",
+    }
+
+
+BRONZE_ORDERS = full_load()["bronze_orders"]
+BRONZE_CUSTOMERS = full_load()["bronze_customers"]
+SILVER_ORDERS = full_load()["silver_orders"]
+SILVER_CUSTOMERS = full_load()["silver_customers"]
+GOLD_DAILY_SALES = full_load()["gold_daily_sales"]
+GOLD_CUSTOMER_MONTHLY = full_load()["gold_customer_monthly"]
 
 FULL_REFRESH_BUILD = f"""
     SELECT table_name, year, month, count(*) AS row_count, sum(money) AS total
@@ -244,12 +258,12 @@ PUBLISH_CATALOG_TABLES = " UNION ALL ".join(
     )
 )
 
-NIGHTLY_INCREMENTAL_BUILD = f"WITH {_NIGHTS} {_daily_after(3)}"
+NIGHTLY_INCREMENTAL_BUILD = f"WITH {NIGHTS} {_daily_after(3)}"
 
-RESTART_AFTER_STOP = f"WITH {_NIGHTS} {_monthly_after(3)}"
+RESTART_AFTER_STOP = f"WITH {NIGHTS} {_monthly_after(3)}"
 
 BRONZE_ORDERS_INCREMENTAL = f"""
-    WITH {_NIGHTS} SELECT {ORDER_COLUMNS}, _run_id, {day_parts("updated_at")} FROM orders_3
+    WITH {NIGHTS} SELECT {ORDER_COLUMNS}, _run_id, {day_parts("updated_at")} FROM orders_3
 """
 
 BRONZE_CUSTOMERS_CATCH_UP = f"""
@@ -258,36 +272,36 @@ BRONZE_CUSTOMERS_CATCH_UP = f"""
 """
 
 SILVER_ORDERS_INCREMENTAL = f"""
-    WITH {_NIGHTS}, {_silver_nights("orders", latest_orders)}
+    WITH {NIGHTS}, {silver_nights("orders", latest_orders)}
     SELECT order_id, customer_id, order_date, amount, status_code, updated_at,
         {day_parts("updated_at")}
     FROM stored_3
 """
 
 SILVER_CUSTOMERS_INCREMENTAL = f"""
-    WITH {_NIGHTS}, {_silver_nights("customers", latest_customers)}
+    WITH {NIGHTS}, {silver_nights("customers", latest_customers)}
     SELECT {_SILVER_CUSTOMER_COLUMNS} FROM stored_3
 """
 
 GOLD_DAILY_OPEN_MONTHS = f"""
-    WITH {_NIGHTS}, {_open_month_nights(_daily_after, "order_date")}
+    WITH {NIGHTS}, {_open_month_nights(_daily_after, "order_date")}
     SELECT order_date, order_count, revenue, cancelled_count, run_number FROM stored_3
 """
 
 GOLD_MONTHLY_OPEN_MONTHS = f"""
-    WITH {_NIGHTS}, {_open_month_nights(_monthly_after, "month_start")}
+    WITH {NIGHTS}, {_open_month_nights(_monthly_after, "month_start")}
     SELECT customer_id, customer_name, country, month_start, order_count, revenue FROM stored_3
 """
 
 SILVER_UPSERT_BY_BUSINESS_DATE = f"""
-    WITH {_NIGHTS}
+    WITH {NIGHTS}
     SELECT order_id, customer_id, order_date, amount, status_code, updated_at,
         {day_parts("order_date")}
     FROM {latest_orders("orders_3")}
 """
 
 SILVER_LAYER_REBUILD = f"""
-    WITH {_NIGHTS}
+    WITH {NIGHTS}
     SELECT table_name, {day_parts("updated_at")}, count(*) AS row_count
     FROM (
         SELECT 'silver_orders' AS table_name, updated_at FROM {latest_orders("orders_3")}

@@ -155,6 +155,8 @@ READS = {
 }
 TABLES = {spec.name: spec for spec in READS}
 LAYERS = tuple(dict.fromkeys(spec.layer for spec in READS))
+# The column by which a table's money is reconciled.
+MONEY = {SILVER_ORDERS: "amount", GOLD_DAILY_SALES: "revenue", GOLD_CUSTOMER_MONTHLY: "revenue"}
 
 SALES_LEDGER = TableSpec(
     "sales_ledger",

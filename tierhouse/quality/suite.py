@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Grain
 from tierhouse.quality.checks import (
     check_coverage,
@@ -47,6 +48,11 @@ class Check:
     others: tuple[str, ...] = ()
     offenders: Callable[..., DataFrame] | None = None
 
+    @property
+    def label(self) -> tuple[str, str, str]:
+        """The table, name and column by which reports know the check."""
+        return self.table, self.name, self.column
+
     @property
     def reads(self) -> tuple[str, ...]:
         """The tables that the check needs."""
@@ -122,7 +128,12 @@ def coverage(table: str, column: str, detail: str, detail_column: str, grain: Gr
     def uncovered(rows: DataFrame, details: DataFrame) -> DataFrame:
         return check_coverage(rows, column, details, detail_column, grain)
 
-    return Check(table, "coverage", column, "sum(aggregate_rows)", uncovered, (detail,))
+    def offenders(rows: DataFrame, details: DataFrame) -> DataFrame:
+        periods = uncovered(rows, details).selectExpr("period_start AS _period")
+        dated = rows.withColumn("_period", grain.period_of(column))
+        return having_keys(dated, periods).drop("_period")
+
+    return Check(table, "coverage", column, "sum(aggregate_rows)", uncovered, (detail,), offenders)
 
 
 def partitions_not_empty(table: str, months: Collection[date]) -> Check:

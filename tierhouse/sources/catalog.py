@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.run import Run
 from tierhouse.session import side_by_side
-from tierhouse.sources.table import NULL_PARTITION, Table
+from tierhouse.sources.table import NULL_PARTITION, Table, TableSpec
 
 PROJECT_TAG = "tierhouse.project"
 MODEL_TAG = "tierhouse.model"
@@ -35,6 +35,12 @@ class Environment:
     database_root: str | None = None
     project: str = "tierhouse"
 
+    @property
+    def folder(self) -> str:
+        """A home for the environment's tables, beside the folders of its databases."""
+        root = self.database_root or self.spark.conf.get("spark.sql.warehouse.dir")
+        return f"{root.rstrip('/')}/{self.database(None)}.tables"
+
     def database(self, layer: str | None) -> str:
         """`<environment>_<layer>`, or just the environment without a layer."""
         return _identifier("_".join(filter(None, [self.name, (layer or "").strip()])))
@@ -43,6 +49,10 @@ class Environment:
         """The name under which a table or view is published."""
         return f"{self.database(layer)}.{_identifier(name)}"
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A published table as its readers see it: by name."""
+        return self.spark.table(self.qualified_name(spec.layer, spec.name))
+
     def publish_table(self, table: Table, run: Run) -> str:
         """Register a stored table with its partitions, comments and tags; return its name.
 
@@ -59,7 +69,7 @@ class Environment:
         digest = hashlib.sha256(definition.encode()).hexdigest()
         tags = self._tags(spec.name, run, {DEFINITION_TAG: digest})
 
-        self._create_database(spec.layer)
+        self.create_database(spec.layer)
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table; not replacing it")
@@ -74,9 +84,9 @@ class Environment:
         return name
 
     def _match_partitions(self, name: str, table: Table) -> None:
-        """Register the partitions that are new, and forget those whose folder is gone."""
+        """Register the partitions that are new, and forget those that no longer hold a row."""
         known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        stored = {"/".join(table.spec.folder_names(period)) for period in table.periods()}
+        stored = {"/".join(table.spec.folder_names(period)) for period in table.filled_periods()}
 
         def clauses(folders: set[str]) -> list[str]:
             values = (folder.replace(NULL_PARTITION, "NULL") for folder in sorted(folders))
@@ -92,17 +102,19 @@ class Environment:
     ) -> str:
         """Create or replace a view over published tables; return its name."""
         qualified = self.qualified_name(layer, name)
-        self._create_database(layer)
+        self.create_database(layer)
         annotations = f"COMMENT {_text(description)} {self._tags(name, run, {})}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} {annotations} AS {query}")
         return qualified
 
-    def _create_database(self, layer: str | None) -> None:
+    def create_database(self, layer: str | None) -> str:
+        """Create a layer's database if it is missing; return its name."""
         database = self.database(layer)
         statement = f"CREATE DATABASE IF NOT EXISTS {database}"
         if self.database_root:
             statement += f" LOCATION {_text(f'{self.database_root}/{database}.db')}"
         self.spark.sql(statement)
+        return database
 
     def _tags(self, model: str, run: Run, further: dict[str, str]) -> str:
         tags = {PROJECT_TAG: self.project, MODEL_TAG: model, RUN_TAG: run.run_id} | further

@@ -105,7 +105,10 @@ class Landing:
         """Take every source from the table or view of its name in a catalog database."""
 
         def read(source: Source) -> DataFrame:
-            return read_source(spark, f"{database}.{source.name}", source.columns)
+            name = f"{database}.{source.name}"
+            # The session may remember a listing from before the latest delivery.
+            spark.catalog.refreshTable(name)
+            return read_source(spark, name, source.columns)
 
         return cls(cache(read))
 

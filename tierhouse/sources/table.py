@@ -33,6 +33,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATED_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)(?:/day=(\d+))?$")
 # Where Spark's file sink logs the files of its finished batches.
 _COMMIT_LOG = "_spark_metadata"
+# Left in the folder of a partition that lost all its rows, until it is replaced.
+_EMPTIED = "_emptied"
 
 
 class SchemaDriftError(ValueError):
@@ -145,8 +147,16 @@ class Table:
 
     def periods(self) -> set[Period]:
         """The partitions that have a folder. This lists folders only, never data files."""
-        pattern = "/".join([self.path, *(f"{part}=*" for part in self.spec.grain.columns)])
-        return set(map(_period_of_folder, matching_paths(self.spark, pattern)))
+        return set(map(_period_of_folder, matching_paths(self.spark, self._any_folder())))
+
+    def filled_periods(self) -> set[Period]:
+        """The partitions that hold rows. Only those that were once emptied are opened to tell."""
+        marks = matching_paths(self.spark, f"{self._any_folder()}/{_EMPTIED}")
+        emptied = {_period_of_folder(mark.rpartition("/")[0]) for mark in marks}
+        if emptied:
+            refilled = self.read(emptied).selectExpr(self.spec.grain.first_day_sql).distinct()
+            emptied -= {period for (period,) in refilled.collect()}
+        return self.periods() - emptied
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """Read the table, or only list and read some partitions. What is absent reads as empty."""
@@ -298,6 +308,10 @@ class Table:
     def _empty_partition(self, period: Period) -> None:
         nothing = literal_table(self.spark, [], self.spec.columns)
         nothing.write.parquet(self._folder(period), mode="overwrite")
+        write_text(self.spark, f"{self._folder(period)}/{_EMPTIED}", "")
+
+    def _any_folder(self) -> str:
+        return "/".join([self.path, *(f"{part}=*" for part in self.spec.grain.columns)])
 
     def _folder(self, period: Period) -> str:
         return "/".join([self.path, *self.spec.folder_names(period)])
