@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.made_up import on
@@ -248,3 +249,21 @@ def test_walks_that_loop_forever_or_stop_early_reach_no_outcome():
     counts[1, 2] = counts[2, 1] = counts[4, 0] = 1
     chances = absorption_chances(counts, terminal=np.arange(5) == 4)
     assert chances[:4, 4].tolist() == [0.5, 0, 0, 0]
+
+
+@pytest.fixture
+def observing(spark):
+    session, seen = spark.newSession(), Observation()
+    session.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    return session
+
+
+def test_repeat_purchases_are_scored_in_a_session_that_has_observed_metrics(observing):
+    # Even customers order every month, odd ones only in the first.
+    orders = observing.range(240).where("id % 2 = 0 OR id < 20")
+    orders = orders.selectExpr(
+        "id % 20 AS customer_id", "add_months(DATE '2023-07-05', int(id DIV 20)) AS order_date"
+    )
+    scored = repeat_purchase_scores(orders, *QUARTER).collect()
+    assert len(scored) == 20 and all((row.score > 0.5) == row.bought for row in scored)

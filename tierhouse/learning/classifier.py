@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Categories are hashed into this many features, so dirty text cannot make the model grow.
@@ -44,10 +44,20 @@ def score_with_logistic_model(
 
     examples = with_features(training).select("features", F.col(label).cast("double"))
     model = LogisticRegression(labelCol=label, family="binomial", regParam=0.001, tol=1e-4)
-    scored = model.fit(examples).transform(with_features(rows))
-    # A model that saw only negative examples has no second class.
-    positive = F.zeroifnull(F.get(vector_to_array("probability"), 1))
-    return scored.select(*rows.columns, positive.alias("score"))
+    featured = with_features(rows).withColumn("features", vector_to_array("features"))
+    return featured.select(*rows.columns, _probability(model.fit(examples)).alias("score"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's chance of a true label, from the array `features`.
+
+    `model.transform` would send the training summary, and with it the session, to every task. That
+    fails in a session that has used an `Observation`, so only the weights are sent.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    terms = [F.col("features")[place] * weight for place, weight in weights if weight]
+    margin = F.aggregate(F.array(F.lit(model.intercept), *terms), F.lit(0.0), lambda a, b: a + b)
+    return 1 / (1 + F.exp(-margin))
 
 
 @dataclass(frozen=True)
