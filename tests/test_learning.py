@@ -267,3 +267,16 @@ def test_repeat_purchases_are_scored_in_a_session_that_has_observed_metrics(obse
     )
     scored = repeat_purchase_scores(orders, *QUARTER).collect()
     assert len(scored) == 20 and all((row.score > 0.5) == row.bought for row in scored)
+
+
+def test_cancellations_are_scored_in_a_session_that_has_observed_metrics(observing):
+    orders = observing.range(240).selectExpr(
+        "id AS order_id",
+        "id % 20 AS customer_id",
+        "add_months(DATE '2023-07-05', int(id DIV 20)) AS order_date",
+        "CAST(10 AS decimal(18,2)) AS amount",
+        "if(id % 2 = 0, 'ANNULE', 'LIVRE') AS status_code",
+    )
+    customers = observing.range(20).selectExpr("id customer_id", "if(id % 2 = 0, 'A', 'B') country")
+    scored = cancellation_scores(orders, customers, QUARTER[0]).collect()
+    assert len(scored) == 60 and all((row.score > 0.5) == row.cancelled for row in scored)
