@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import components, documents, odd_rows, prose, table_of
 from tests.support import in_order, rows_of
-from tierhouse.llm import queries
+from tierhouse.llm import buckets, queries
 from tierhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tierhouse.llm.partition_signatures import Shingler
 from tierhouse.llm.union_find import Forest
@@ -63,6 +63,24 @@ def test_families_around_the_threshold_without_broadcasts(spark, monkeypatch):
     assert rows_of(jaccard_components(documents(session, rows), 3, 0.8)) == all_pairs(rows, 3, 0.8)
 
 
+def test_near_copies_do_not_meet_again_in_every_bucket_that_they_share(spark, monkeypatch):
+    rng, rows, entries, remaining_pairs = random.Random(5), [], [], buckets._remaining_pairs
+    original = prose(rng, 150).split()
+    for number in range(200):
+        words = list(original)
+        for edit in range(1 + number % 3):
+            words[rng.randrange(len(words))] = f"w{number}x{edit}"
+        rows.append((number, " ".join(words)))
+
+    def counted(work, members, *rest):
+        entries.append(members.count())
+        return remaining_pairs(work, members, *rest)
+
+    monkeypatch.setattr(buckets, "_remaining_pairs", counted)
+    assert rows_of(jaccard_components(documents(spark, rows), 3, 0.9)) == all_pairs(rows, 3, 0.9)
+    assert 0 < sum(entries) < 15 * len(rows)
+
+
 def test_odd_rows_and_no_rows(odd, nothing):
     expected = all_pairs(odd_rows(), 5, 0.8)
     assert rows_of(jaccard_components(odd)) == expected

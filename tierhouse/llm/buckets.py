@@ -12,6 +12,7 @@ from tierhouse.llm.workspace import Stored, Workspace
 PARITY_WORDS = 32
 
 _BLOCK_MEMBERS = 512
+_CROWDED_MEMBERS = 16
 
 
 class Shingling(Protocol):
@@ -54,7 +55,8 @@ def link_buckets(work: Workspace, members: Stored, texts: DataFrame, sets: Shing
     leaders = work.store(members.rows.groupBy("bucket").agg(heaviest)).rows
     followers = work.store(members.rows.join(leaders, "bucket").where("node != other")).rows
     forest.union(_verified(work, followers.selectExpr("node AS one", "other"), texts, sets))
-    remaining = _remaining_pairs(work, forest.find(followers, "node", "root"), texts, sets)
+    pooled = forest.find(_pool_buckets(work, followers), "node", "root")
+    remaining = _remaining_pairs(work, pooled, texts, sets)
     if remaining is not None:
         forest.union(_verified(work, remaining, texts, sets))
     return forest
@@ -67,6 +69,31 @@ def _verified(work: Workspace, pairs: DataFrame, texts: DataFrame, sets: Shingli
     return work.store(sets.compare(both).select("one", "other", "similar")).rows.where("similar")
 
 
+def _pool_buckets(work: Workspace, members: DataFrame) -> DataFrame:
+    """Make one bucket of the crowded ones with the same leader, `other`, if that saves pairs.
+
+    Near copies share most of their buckets, and would meet again in each. A row's `probes` and
+    `indexed` become lists of its original buckets, so pooling neither adds nor loses a candidate.
+    """
+    roles = ("probes", "indexed")
+    lists = (f"if({role}, array(bucket), array()) AS {role}" for role in roles)
+    single = members.selectExpr("bucket", "node", *lists)
+    sizes = members.groupBy("bucket", "other").count()
+    crowded = work.store(sizes.where(F.col("count") >= _CROWDED_MEMBERS))
+    if not crowded.count:
+        return single
+    apart = crowded.rows.groupBy("other").agg(
+        F.min("bucket").alias("pool"), F.sum(F.pow("count", 2)).alias("pairs")
+    )
+    in_crowds = members.join(crowded.lookup(), "bucket", "left_semi")
+    together = in_crowds.groupBy("other").agg(F.count_distinct("node").alias("nodes"))
+    cheaper = apart.join(together, "other").where("pow(nodes, 2) < pairs")
+    pools = work.store(crowded.rows.join(cheaper, "other").select("bucket", "pool")).lookup()
+    gathered = (F.collect_list(F.when(F.col(role), F.col("bucket"))) for role in roles)
+    pooled = members.join(pools, "bucket").groupBy("pool", "node").agg(*gathered)
+    return work.store(single.join(pools, "bucket", "left_anti").union(pooled)).rows
+
+
 def _remaining_pairs(
     work: Workspace, members: DataFrame, texts: DataFrame, sets: Shingling
 ) -> DataFrame | None:
@@ -102,7 +129,8 @@ def _remaining_pairs(
         fields.alias("b"),
     )
     meet = F.expr(
-        "(inside OR a.root < b.root) AND (a.probes AND b.indexed OR b.probes AND a.indexed)"
+        "(inside OR a.root < b.root)"
+        " AND (arrays_overlap(a.probes, b.indexed) OR arrays_overlap(b.probes, a.indexed))"
     )
     pairs = outsiders.join(partners, ["bucket", "block"]).where(
         _may_be_similar(sets.threshold) & meet
