@@ -1,14 +1,19 @@
 """Where nightly runs have drifted from a full refresh, and so a backfill or a rebuild is due."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import among_dates
 from tierhouse.operators.cleanse import AUDIT_COLUMNS
+from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Grain
 from tierhouse.operators.stacking import stack
 from tierhouse.operators.versions import latest_version
 from tierhouse.plans.build import dry_run
+from tierhouse.plans.silver import current_rows
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, SILVER_ORDERS, TABLES, Warehouse
 from tierhouse.run import Run
 from tierhouse.scratch import cut_lineage, working_folder
@@ -18,6 +23,8 @@ from tierhouse.sources.literals import literal_table
 
 # The tables that keep superseded versions on purpose, with their keys.
 _VERSIONED = {SILVER_ORDERS.name: "order_id", SILVER_CUSTOMERS.name: "customer_id"}
+_BUCKET_ROWS = 128
+_COUNTS = ("count_if(_stored) AS stored_rows", "count_if(NOT _stored) AS expected_rows")
 
 
 def audit_drift(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -30,47 +37,66 @@ def audit_drift(landing: Landing, warehouse: Warehouse) -> DataFrame:
         expected = dry_run(landing, Run(), folder)
 
         def drift(name: str) -> DataFrame:
-            stored = warehouse[TABLES[name]].read().drop(*AUDIT_COLUMNS)
-            if name in _VERSIONED:
-                stored = cut_lineage(latest_version(stored, [_VERSIONED[name]]), folder)
-            return partition_drift(stored, expected[name], TABLES[name].grain)
+            table = warehouse[TABLES[name]]
+            if key := _VERSIONED.get(name):
+                stored = current_rows(table, key, partial(_latest_without_audit, key))
+            else:
+                stored = table.read().drop(*AUDIT_COLUMNS)
+            return partition_drift(stored, expected[name], table.spec.grain, folder)
 
         drifts = side_by_side(warehouse.spark, drift, expected)
         return cut_lineage(stack(dict(zip(expected, drifts, strict=True)), "table_name"))
 
 
-def partition_drift(stored: DataFrame, expected: DataFrame, grain: Grain) -> DataFrame:
+def _latest_without_audit(key: str, versions: DataFrame) -> DataFrame:
+    return latest_version(versions.drop(*AUDIT_COLUMNS), [key])
+
+
+def partition_drift(
+    stored: DataFrame, expected: DataFrame, grain: Grain, folder: str | None = None
+) -> DataFrame:
     """Count per partition the `stored_rows`, `expected_rows`, `missing_rows` and `surplus_rows`.
 
     Rows are compared in all columns of `stored`. Null equals null and repeats count, so an
     outdated row is surplus and its replacement missing.
 
-    A first pass, which shuffles no row, adds up a 64-bit hash of the rows on either side. Only
-    the partitions whose counts or sums differ are then compared row by row.
+    A first pass, which shuffles no row, adds up a 64-bit hash of the rows on either side. The
+    partitions whose counts or sums differ are cut into small buckets by the first column, and
+    summed again into the shared folder or a working `folder`. Only the buckets that differ are
+    compared row by row, so a few drifted rows do not send their partitions through a shuffle.
     """
-    parts, columns = grain.columns, stored.columns
+    spark, parts, columns = stored.sparkSession, grain.columns, stored.columns
     sides = stored.withColumn("_stored", F.lit(True)).union(expected.select(*columns, F.lit(False)))
-    counts = F.expr("count_if(_stored) stored_rows"), F.expr("count_if(NOT _stored) expected_rows")
-    # Spark's hash skips nulls, so without the flags a value could move to the next column unseen.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
-    balance = F.sum(F.when(F.col("_stored"), row_hash).otherwise(-row_hash))
-    totals = sides.groupBy(*parts).agg(*counts, balance.alias("balance"))
-    totals = totals.withColumns(
-        {
-            "period": F.expr(grain.first_day_sql),
-            "agrees": F.expr("stored_rows = expected_rows AND balance = 0"),
-        }
-    )
+    totals = _digests(sides, columns, parts).withColumn("period", F.expr(grain.first_day_sql))
     # The calendar bounds these rows.
     screened = totals.collect()
-    agreeing = literal_table(stored.sparkSession, screened, totals.schema).where("agrees")
+    differing = {row.period: row.expected_rows for row in screened if not row.agrees}
 
-    suspect = among_dates(grain.first_day_sql, [row.period for row in screened if not row.agrees])
-    per_row = sides.where(suspect).groupBy(*columns).agg(*counts)
-    drifted = per_row.groupBy(*parts).agg(
+    # As a multiple of the shuffle partitions, buckets keep together what was grouped by their key.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mean_rows = sum(differing.values()) // max(len(differing), 1)
+    bucket = F.pmod(F.hash(columns[0]), tasks * (mean_rows // (_BUCKET_ROWS * tasks) + 1))
+    sides = sides.where(among_dates(grain.first_day_sql, differing)).withColumn("_bucket", bucket)
+    buckets = cut_lineage(_digests(sides, columns, [*parts, "_bucket"]), folder)
+
+    suspects = having_keys(sides, buckets.where("NOT agrees").select(*parts, "_bucket"))
+    figures = (*parts, "stored_rows", "expected_rows")
+    compared = suspects.groupBy(*columns).agg(*map(F.expr, _COUNTS)).select(*figures)
+    for digests in (literal_table(spark, screened, totals.schema), buckets):
+        compared = compared.union(digests.where("agrees").select(*figures))
+    return compared.groupBy(*parts).agg(
         F.sum("stored_rows").alias("stored_rows"),
         F.sum("expected_rows").alias("expected_rows"),
         F.expr("sum(greatest(expected_rows - stored_rows, 0)) AS missing_rows"),
         F.expr("sum(greatest(stored_rows - expected_rows, 0)) AS surplus_rows"),
     )
-    return drifted.union(agreeing.selectExpr(*parts, "stored_rows", "expected_rows", "0L", "0L"))
+
+
+def _digests(sides: DataFrame, columns: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Each group's rows on either side, and whether it `agrees` in their count and hash sum."""
+    # Spark's hash skips nulls, so without the flags a value could move to the next column unseen.
+    hashed = sides.withColumn("_hash", F.xxhash64(*columns, *map(F.isnull, columns)))
+    halves = ("_hash >> 32", f"_hash & {2**32 - 1}")
+    balanced = " AND ".join(f"try_sum(if(_stored, 1, -1) * ({half})) <=> 0" for half in halves)
+    sums = hashed.groupBy(*groups).agg(*map(F.expr, _COUNTS), F.expr(balanced).alias("agrees"))
+    return sums.withColumn("agrees", F.expr("agrees AND stored_rows = expected_rows"))

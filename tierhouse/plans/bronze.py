@@ -13,6 +13,7 @@ from tierhouse.operators.partitions import Grain, with_partitions
 from tierhouse.plans.resume import load, resume_point
 from tierhouse.run import Run
 from tierhouse.sources.landing import filter_skipping_files
+from tierhouse.sources.layout import mark_large_pieces
 from tierhouse.sources.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,10 @@ def refresh_bronze(source: DataFrame, table: Table, run: Run) -> date | None:
     first_day = resume_point(table, run)
     if first_day is not None:
         source = filter_skipping_files(source, F.col(table.spec.time_column) >= first_day)
-    load(table, bronze_rows(source, table.spec, run), first_day)
+    rows = bronze_rows(source, table.spec, run)
+    if first_day is None:
+        rows = mark_large_pieces(rows, table.spec.partition_columns)
+    load(table, rows, first_day)
     if first_day is None or not _lies_ahead(first_day, source, run):
         return None
     log.warning("%s is stalled: it skips all rows dated before %s", table.name, first_day)

@@ -6,6 +6,7 @@ one current.
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,12 @@ from tierhouse.operators.versions import latest_version
 from tierhouse.plans.resume import FULL_LOAD, load, loading, rebuilds, resume_point, unfinished_load
 from tierhouse.plans.warehouse import SILVER_CUSTOMERS, SILVER_ORDERS
 from tierhouse.run import Run
-from tierhouse.sources.progress import note_progress, read_progress
+from tierhouse.sources.progress import (
+    note_progress,
+    read_progress,
+    record_progress,
+    unprocessed_partitions,
+)
 from tierhouse.sources.table import Table
 from tierhouse.sources.upsert import upsert
 
@@ -127,10 +133,31 @@ def refresh_silver(
 
     Older days are never rewritten, however old the key that changed, so the work follows the size
     of the increment. The versions that they hold may be superseded: readers keep the latest.
+    `transform` gives one row per key.
     """
     first_day = resume_point(silver, run)
     taken = bronze.read() if first_day is None else bronze.read_since(first_day)
     load(silver, transform(taken), first_day)
+    if first_day is None and not silver.spec.protected:
+        record_progress(silver, {silver.name: silver.stamps()})
+
+
+def current_rows(silver: Table, key: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `latest` keeps of a stored Silver table, ranking only the keys that can repeat.
+
+    A full load stores each key once and notes its files. A key can thus have several versions only
+    if one of them lies in a day that was written since. Without such a note all rows are ranked.
+    """
+    versions, stamps = silver.read(), silver.stamps()
+    days = unprocessed_partitions(silver, {silver.name: stamps})[silver.name]
+    if days >= stamps.keys():
+        return latest(versions)
+    columns = latest(versions).columns
+    if not days:
+        return versions.select(columns)
+    keys = silver.read(days).select(key)
+    changed = partial(having_keys, versions, keys, count=keys.count())
+    return changed("left_anti").select(columns).union(latest(changed("left_semi")))
 
 
 def backfill_silver(

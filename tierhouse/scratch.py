@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.sources.folders import own_folder
+from tierhouse.sources.layout import compact_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,7 +55,7 @@ def cut_lineage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

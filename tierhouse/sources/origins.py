@@ -10,7 +10,13 @@ _ROW_BY_ROW_STEPS = {"Relation", "SubqueryAlias", "Project", "Filter"}
 
 
 def file_time(rows: DataFrame) -> Column | None:
-    """When each row's file was written, in microseconds, if the rows come straight from files.
+    """When each row's file was written, in microseconds, if the rows come straight from files."""
+    file = file_of(rows)
+    return None if file is None else F.unix_micros(file["file_modification_time"])
+
+
+def file_of(rows: DataFrame) -> Column | None:
+    """The name, size and time of each row's file, if the rows come straight from files.
 
     Spark offers that column after joins and deduplications too, where it can be null or arbitrary.
     """
@@ -18,6 +24,6 @@ def file_time(rows: DataFrame) -> Column | None:
     if not _ROW_BY_ROW_STEPS.issuperset(re.findall(r"^\W*(\w+)", plan, re.MULTILINE)):
         return None
     try:
-        return F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
+        return rows.metadataColumn("_metadata")
     except AnalysisException:
         return None

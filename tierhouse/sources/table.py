@@ -26,6 +26,7 @@ from tierhouse.sources.folders import (
     own_folder,
     write_text,
 )
+from tierhouse.sources.layout import IN_PLACE, compact_writer
 from tierhouse.sources.literals import literal_table
 
 # The folder name that Spark gives to a null partition value.
@@ -227,8 +228,8 @@ class Table:
         """Add rows in new files, leaving all stored files alone."""
         self.require_batch_writes()
         self._require_columns(rows, self.schema)
-        arranged = self.arrange_for_writing(rows)
-        arranged.write.parquet(self.path, mode="append", partitionBy=self.spec.partition_columns)
+        writer = compact_writer(self.arrange_for_writing(rows))
+        writer.parquet(self.path, mode="append", partitionBy=self.spec.partition_columns)
 
     def overwrite_partitions(self, rows: DataFrame, covering: Collection[Period] = ()) -> None:
         """Replace the partitions in which `rows` fall, leaving the files of all others alone.
@@ -253,7 +254,14 @@ class Table:
                 self._empty_partition(period)
 
     def arrange_for_writing(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small partition gets one file and a large one many tasks."""
+        """Shuffle rows so that a small partition gets one file and a large one many tasks.
+
+        Rows that are marked `IN_PLACE` stay in their tasks; see `layout`.
+        """
+        if IN_PLACE in rows.columns:
+            marked = F.col(IN_PLACE).eqNullSafe(True)
+            gathered = self.arrange_for_writing(rows.where(~marked).drop(IN_PLACE))
+            return rows.where(marked).select(self.schema.names).union(gathered)
         rows, parts = rows.select(self.schema.names), self.spec.partition_columns
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.hint("rebalance", *parts)
@@ -301,8 +309,8 @@ class Table:
         return sorted(set(outermost))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        arranged = self.arrange_for_writing(rows)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = compact_writer(self.arrange_for_writing(rows))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, partitionBy=self.spec.partition_columns)
 
     def _empty_partition(self, period: Period) -> None:
@@ -326,7 +334,7 @@ class Table:
 
     def _require_columns(self, rows: DataFrame, columns: Iterable[StructField]) -> None:
         expected = {column.name: column.dataType.simpleString() for column in columns}
-        offered = dict(rows.dtypes)
+        offered = {name: sql_type for name, sql_type in rows.dtypes if name != IN_PLACE}
         problems = [f"{name} is missing" for name in expected if name not in offered]
         for name, sql_type in offered.items():
             if name not in expected:
