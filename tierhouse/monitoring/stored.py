@@ -59,8 +59,9 @@ def catalog_contents(environment: Environment) -> DataFrame:
     month = Grain.MONTH.columns
 
     def contents(name: str, spec: TableSpec) -> DataFrame:
-        money = f"{MONEY.get(spec, 'NULL')} AS money"
-        found = {"row": environment.read(spec).selectExpr(*spec.partition_columns, money)}
+        money = F.sum(MONEY[spec]) if spec in MONEY else F.lit(None)
+        months = environment.read(spec).groupBy(*spec.partition_columns[: len(month)])
+        found = {"row": months.agg(F.count("*").alias("row_count"), money.alias("money"))}
         if spec.partition_columns:
             parts = (f"try_cast(str_to_map(partition, '/', '=')['{p}'] AS int) {p}" for p in month)
             found["partition"] = environment.spark.sql(f"SHOW PARTITIONS {name}").selectExpr(*parts)
@@ -69,7 +70,7 @@ def catalog_contents(environment: Environment) -> DataFrame:
     named = {environment.qualified_name(spec.layer, name): spec for name, spec in TABLES.items()}
     tables = stack({name: contents(name, spec) for name, spec in named.items()}, "qualified_name")
     return tables.groupBy("qualified_name", *month).agg(
-        F.expr("count_if(kind = 'row') AS row_count"),
+        F.expr("zeroifnull(sum(row_count)) AS row_count"),
         F.expr("count_if(kind = 'partition') AS partition_count"),
         F.sum("money").cast(GRAND_TOTAL).alias("total"),
     )
