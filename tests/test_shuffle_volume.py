@@ -2,12 +2,15 @@
 
 from pyspark.sql import functions as F
 
-from tests.made_up import order, write_file
+from tests.made_up import customer, landing, order, write_file
 from tests.support import files_of, rows_of, stage_totals
 from tierhouse.monitoring.drift import partition_drift
 from tierhouse.operators.partitions import Grain
 from tierhouse.plans.bronze import refresh_bronze
-from tierhouse.plans.warehouse import BRONZE_ORDERS
+from tierhouse.plans.build import build, select_tables
+from tierhouse.plans.ledger import update_ledger
+from tierhouse.plans.warehouse import BRONZE_ORDERS, SILVER_ORDERS
+from tierhouse.quality.key_state import running_key_totals
 from tierhouse.run import Run
 from tierhouse.sources.landing import RAW_ORDERS
 
@@ -31,3 +34,18 @@ def test_a_full_load_shuffles_only_the_scattered_rows_of_a_file(spark, warehouse
     assert rows_of(table.read().groupBy("day").count()) == [(None, 2), (5, 2), (10, 24_000)]
     assert len(files_of(table)["year=2024/month=1/day=5"]) == 1
     assert totals["shuffled"] < 100
+
+
+def load_silver(spark, warehouse, orders):
+    sources = landing(spark, orders, [customer(1, "03-10")])
+    build(sources, warehouse, Run(), select_tables(["silver"], upstream=True), checks=())
+
+
+def test_the_first_night_neither_ranks_silver_again_nor_moves_its_keys_twice(spark, warehouse):
+    load_silver(spark, warehouse, [order(key, "03-10") for key in range(3000)])
+    silver, bronze = warehouse[SILVER_ORDERS], warehouse[BRONZE_ORDERS]
+    with stage_totals(spark) as totals:
+        update_ledger(warehouse)
+        keys = rows_of(running_key_totals(silver, "order_id", bronze, warehouse.root))
+    assert keys == [(3000, 3000, 0)]
+    assert totals["shuffled"] < 6100

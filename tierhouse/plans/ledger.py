@@ -18,7 +18,7 @@ from tierhouse.operators.cleanse import reject_incomplete
 from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Grain, Period
 from tierhouse.plans.gold import CUSTOMER_DAY, customer_days, per_customer_day
-from tierhouse.plans.silver import REQUIRED_IN_ORDERS, latest_orders
+from tierhouse.plans.silver import REQUIRED_IN_ORDERS, current_rows, latest_orders
 from tierhouse.plans.warehouse import BRONZE_ORDERS, SALES_LEDGER, SILVER_ORDERS, Warehouse
 from tierhouse.scratch import cached
 from tierhouse.sources.progress import read_progress, record_progress, unprocessed_partitions
@@ -44,7 +44,7 @@ def update_ledger(warehouse: Warehouse, rebuild: bool = False) -> Position:
     if rebuild or days >= stamps.keys():
         log.info("%s: booking all orders", ledger.name)
         position = Position(uuid4().hex)
-        opening = customer_days(latest_orders(silver.read()))
+        opening = customer_days(current_rows(silver, "order_id", latest_orders))
         ledger.full_refresh(ledger.with_partitions(opening.withColumn("entry", F.lit(0))))
     elif days:
         log.info("%s: booking the changes of %d Silver days", ledger.name, len(days))

@@ -15,6 +15,7 @@ from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Period
 from tierhouse.quality.checks import key_totals
 from tierhouse.scratch import cached
+from tierhouse.sources.layout import IN_PLACE
 from tierhouse.sources.literals import literal_table
 from tierhouse.sources.progress import (
     note_progress,
@@ -42,7 +43,7 @@ def running_key_totals(table: Table, key: str, parent: Table, root: str) -> Data
     stamps = {table.name: table.stamps(), parent.name: parent.stamps()}
     totals = read_progress(state).get("totals")
     if totals is None:
-        state.full_refresh(entries(None))
+        state.full_refresh(entries(None).withColumn(IN_PLACE, F.lit(True)))
         totals = key_totals(_summed(state.read(), "key")).first().asDict()
     elif rewritten := set().union(*unprocessed_partitions(state, stamps).values()):
         # If the application dies from here on, the next run counts everything again.
