@@ -1,10 +1,13 @@
 """Loads and audits shuffle the rows that they have to move, and leave the others in place."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import customer, landing, order, write_file
+from tests.made_up import customer, landing, on, order, write_file
 from tests.support import files_of, rows_of, stage_totals
 from tierhouse.monitoring.drift import partition_drift
+from tierhouse.monitoring.loads import layer_key_delta
+from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Grain
 from tierhouse.plans.bronze import refresh_bronze
 from tierhouse.plans.build import build, select_tables
@@ -49,3 +52,24 @@ def test_the_first_night_neither_ranks_silver_again_nor_moves_its_keys_twice(spa
         keys = rows_of(running_key_totals(silver, "order_id", bronze, warehouse.root))
     assert keys == [(3000, 3000, 0)]
     assert totals["shuffled"] < 6100
+
+
+def test_too_many_keys_to_broadcast_do_not_shuffle_all_of_silver(spark, monkeypatch):
+    monkeypatch.setattr("tierhouse.operators.joins.MAX_BROADCAST_KEYS", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bronze = session.range(-100, 500).selectExpr("id", "2024 AS year", "3 AS month", "1 AS day")
+    with stage_totals(spark) as totals:
+        delta = rows_of(layer_key_delta(bronze, session.range(100_000), "id", on("03-10")))
+    assert delta == [(2024, 3, 1, 600, 500, 100)]
+    assert totals["shuffled"] < 10_000
+
+
+@pytest.mark.parametrize("words", [1, 30])
+def test_a_full_bloom_filter_changes_no_row(spark, monkeypatch, words):
+    monkeypatch.setattr("tierhouse.operators.joins.MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr("tierhouse.operators.joins.MAX_FILTER_WORDS", words)
+    rows = spark.range(4000).selectExpr("nullif(id % 2000, 0) AS key")
+    keys = spark.range(600).selectExpr("int(nullif(id, 0)) AS key")
+    assert rows_of(having_keys(rows, keys)) == rows_of(rows.where("key < 600 OR key IS NULL"))
+    assert rows_of(having_keys(rows, keys, "left_anti")) == rows_of(rows.where("key >= 600"))

@@ -1,12 +1,12 @@
 """Working tables in the shared folder, and joins that make use of their known size."""
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import bloom_join
 from tierhouse.scratch import scratch_folder, working_folder
 
 MAX_BROADCAST_BYTES = 24 << 20
@@ -36,14 +36,8 @@ class Stored:
         This is a Bloom filter of at most `MAX_FILTER_WORDS` words, for use before an exact step.
         Keys need the same types on both sides. The fuller the filter, the more rows get through.
         """
-        hashed = F.xxhash64(*keys)
-        word = F.shiftrightunsigned(hashed, 30) % min(self.count // 2 + 1, MAX_FILTER_WORDS)
-        places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(5))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
-        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(words), found, "left_semi")
+        words = min(self.count // 2 + 1, MAX_FILTER_WORDS)
+        return bloom_join(rows, self.rows, F.xxhash64(*keys), words)
 
 
 class Workspace:

@@ -1,11 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.sketches import merge_lane
@@ -13,6 +13,10 @@ from tierhouse.sources.literals import literal_table
 
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_FILTER_WORDS = 1 << 20
+
+# A Bloom filter is sized for the first number of keys per word, and useless beyond the second.
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 6, 24
 
 # The most counters that Spark's frequent-items sketch can keep.
 _MAX_SKETCH_COUNTERS = 1_000_000
@@ -48,10 +52,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched partners of hot keys")
-    # Equal keys of different types would hash differently, so both sides hash their common type.
-    key_types = rows.select(*keys).union(per_key.select(*keys)).dtypes
-    casts = (f"CAST(`{key}` AS {sql_type})" for key, sql_type in key_types)
-    key_hash = f"xxhash64({', '.join(casts)})"
+    key_hash = _key_hash(rows, per_key, keys)
 
     left, right, on = rows, per_key, list(keys)
     if hot := _salt_counts(rows if keys_like is None else keys_like, key_hash):
@@ -69,6 +70,13 @@ def salted_join(
     return joined.select(*rows.columns, *added)
 
 
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys in their common types, so that equal keys hash alike."""
+    key_types = left.select(*keys).union(right.select(*keys)).dtypes
+    casts = (f"CAST(`{key}` AS {sql_type})" for key, sql_type in key_types)
+    return f"xxhash64({', '.join(casts)})"
+
+
 def _salt_counts(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """The hot values of a SQL expression, each with the number of pieces to cut its rows into.
 
@@ -93,11 +101,43 @@ def having_keys(
     """Keep the rows that agree with one of `keys` in all its columns, or with `left_anti` the rest.
 
     Null equals null. The keys are counted first, unless their `count` is known. If they prove few
-    they are broadcast and the rows stay where they are; otherwise the join is salted.
+    they are broadcast and the rows stay where they are. Otherwise the join is salted, and only the
+    rows that pass a Bloom filter of the keys are shuffled for it.
+    """
+    count = keys.count() if count is None else count
+    names, key_hash = keys.columns, F.expr(_key_hash(rows, keys, keys.columns))
+    if count <= MAX_BROADCAST_KEYS:
+        # Spark builds and probes a table on one long far faster than one on null-safe keys.
+        hashed = keys.select(key_hash.alias("_hash"), *(F.col(n).alias(f"_key_{n}") for n in names))
+        equal = (f"(`{n}` = `_key_{n}` OR `{n}` IS NULL AND `_key_{n}` IS NULL)" for n in names)
+        same_key = (key_hash == F.col("_hash")) & F.expr(" AND ".join(equal))
+        return rows.join(F.broadcast(hashed), same_key, how)
+
+    def exact(candidates: DataFrame) -> DataFrame:
+        return salted_join(candidates, keys.distinct(), names, how, match_nulls=True)
+
+    words = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    if count > words * _MAX_KEYS_PER_WORD:
+        return exact(rows)
+    screened = partial(bloom_join, rows, keys, key_hash, words)
+    judged = exact(screened("left_semi"))
+    return screened("left_anti").union(judged) if how == "left_anti" else judged
+
+
+def bloom_join(
+    rows: DataFrame, keys: DataFrame, hashed: Column, words: int, how: str = "left_semi"
+) -> DataFrame:
+    """Keep all rows whose 64-bit hash is that of one of `keys`, and few others; move none.
+
+    With `left_anti`, keep the rest. The Bloom filter is a broadcast table of `words` longs.
     """
-    if (keys.count() if count is None else count) <= MAX_BROADCAST_KEYS:
-        return join_matching_nulls(rows, F.broadcast(keys), keys.columns, how)
-    return salted_join(rows, keys.distinct(), keys.columns, how, match_nulls=True)
+    word = F.shiftrightunsigned(hashed, 30) % words
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(5))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    filled = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(filled), found, how)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
