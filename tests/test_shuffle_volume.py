@@ -16,6 +16,8 @@ from tierhouse.plans.warehouse import BRONZE_ORDERS, SILVER_ORDERS
 from tierhouse.quality.key_state import running_key_totals
 from tierhouse.run import Run
 from tierhouse.sources.landing import RAW_ORDERS
+from tierhouse.sources.table import TableSpec
+from tierhouse.sources.upsert import upsert
 
 
 def test_one_drifted_row_does_not_shuffle_its_partition(spark):
@@ -73,3 +75,15 @@ def test_a_full_bloom_filter_changes_no_row(spark, monkeypatch, words):
     keys = spark.range(600).selectExpr("int(nullif(id, 0)) AS key")
     assert rows_of(having_keys(rows, keys)) == rows_of(rows.where("key < 600 OR key IS NULL"))
     assert rows_of(having_keys(rows, keys, "left_anti")) == rows_of(rows.where("key >= 600"))
+
+
+def test_an_upsert_carries_large_files_over_without_a_shuffle(spark, warehouse):
+    spec = TableSpec("marks", "k bigint, version int, d date", time_column="d")
+    rows = spark.range(60_000).selectExpr("xxhash64(id) k", "1 version", "DATE '2024-01-03' d")
+    table = warehouse[spec]
+    table.with_partitions(rows).coalesce(1).write.parquet(table.path, None, spec.partition_columns)
+    newer = rows.where("k = xxhash64(7L)").withColumn("version", F.lit(2))
+    with stage_totals(spark) as totals:
+        upsert(table, newer, ["k"], ["version", "d"])
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 59_999), (2, 1)]
+    assert totals["shuffled"] < 100

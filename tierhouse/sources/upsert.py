@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tierhouse.operators.partitions import Period
 from tierhouse.operators.versions import latest_version
 from tierhouse.scratch import cached
 from tierhouse.sources.folders import move_matching, read_text, write_text
+from tierhouse.sources.layout import compact_writer, mark_large_files
 from tierhouse.sources.table import Table
 
 # Inside the table's folder, where the underscore hides them from readers.
@@ -40,23 +42,26 @@ def upsert(table: Table, versions: DataFrame, keys: Sequence[str], ranking: Sequ
     rank = F.struct(*ranking)
     period = table.spec.grain.period_of(table.spec.time_column)
     with cached(offered):
-        offered_keys = offered.select(*keys)
+        contested = partial(having_keys, keys=offered.select(*keys), count=offered.count())
         index = table.read().select(*keys, F.expr(f"{table.spec.grain.first_day_sql} AS _period"))
-        holding = _periods_in(having_keys(index, offered_keys).select("_period"))
-        rivals = having_keys(table.read(holding), offered_keys).select(
+        holding = _periods_in(contested(index).select("_period"))
+        rivals = contested(table.read(holding)).select(
             *keys, rank.alias("_stored_rank"), period.alias("_stored_period")
         )
         is_new = F.isnull("_stored_rank")
         contest = join_matching_nulls(offered, rivals, keys, "left")
         won = contest.where(is_new | (rank > F.col("_stored_rank")))
         left_period = F.when(is_new, period).otherwise(F.col("_stored_period"))
-        won = won.select(*versions.columns, F.array(period, left_period).alias("_touched"))
-        won.write.parquet(f"{table.path}/{_WINNERS}", mode="overwrite")
+        periods = F.array(period, left_period).alias("_touched")
+        won = won.select(*versions.columns, periods, is_new.alias("_new"))
+        compact_writer(won).parquet(f"{table.path}/{_WINNERS}", mode="overwrite")
 
     winners = table.spark.read.schema(won.schema).parquet(f"{table.path}/{_WINNERS}")
     if touched := _periods_in(winners.select(F.explode("_touched"))):
-        carried = having_keys(table.read(touched), winners.select(*keys), "left_anti")
-        writer = table.arrange_for_writing(carried).write.option("partitionOverwriteMode", "static")
+        replaced = winners.where("NOT _new").select(*keys)
+        carried = having_keys(mark_large_files(table.read(touched)), replaced, "left_anti")
+        writer = compact_writer(table.arrange_for_writing(carried))
+        writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(f"{table.path}/{_CARRIED}", "overwrite", table.spec.partition_columns)
         listed = json.dumps(list(touched), default=date.isoformat)
         write_text(table.spark, f"{table.path}/{_TO_REPLACE}", listed)

@@ -7,6 +7,8 @@ Each job is the only writer of its warehouse.
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ from tierhouse.plans.warehouse import (
     Warehouse,
 )
 from tierhouse.run import Run
+from tierhouse.session import side_by_side
 from tierhouse.sources.progress import record_progress, unprocessed_partitions
 from tierhouse.sources.table import Table
 from tierhouse.streaming.sink import start
@@ -71,8 +74,8 @@ def update_daily_sales(orders: DataFrame, warehouse: Warehouse) -> None:
 def update_customer_monthly(orders: DataFrame, customers: DataFrame, warehouse: Warehouse) -> None:
     """Apply one batch of delivered orders and customers. Applying it again changes no figure."""
     silver, known = warehouse[ORDERS_BY_MONTH], warehouse[CURRENT_CUSTOMERS]
-    upsert_orders(orders, silver)
-    upsert_customers(customers, known)
+    upserts = partial(upsert_orders, orders, silver), partial(upsert_customers, customers, known)
+    side_by_side(warehouse.spark, call, upserts)
     _catch_up(
         warehouse[GOLD_CUSTOMER_MONTHLY],
         silver,
