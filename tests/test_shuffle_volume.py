@@ -12,7 +12,7 @@ from tierhouse.operators.partitions import Grain
 from tierhouse.plans.bronze import refresh_bronze
 from tierhouse.plans.build import build, select_tables
 from tierhouse.plans.ledger import update_ledger
-from tierhouse.plans.warehouse import BRONZE_ORDERS, SILVER_ORDERS
+from tierhouse.plans.warehouse import BRONZE_ORDERS, GOLD_CUSTOMER_MONTHLY, SILVER_ORDERS
 from tierhouse.quality.key_state import running_key_totals
 from tierhouse.run import Run
 from tierhouse.sources.landing import RAW_ORDERS
@@ -87,3 +87,17 @@ def test_an_upsert_carries_large_files_over_without_a_shuffle(spark, warehouse):
         upsert(table, newer, ["k"], ["version", "d"])
     assert rows_of(table.read().groupBy("version").count()) == [(1, 59_999), (2, 1)]
     assert totals["shuffled"] < 100
+
+
+def test_correcting_one_customer_does_not_shuffle_their_month(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tierhouse.sources.layout.MIN_FILE_BYTES", 1000)
+    orders = [order(key, "01-20", customer=key) for key in range(3000)] + [order(1, "03-10")]
+    customers = [customer(key, "01-20") for key in range(3000)] + [customer(1, "03-10")]
+    chain = select_tables([GOLD_CUSTOMER_MONTHLY.name], upstream=True)
+    build(landing(spark, orders, customers), warehouse, Run(), chain, checks=())
+    orders.append(order(7, "03-11", amount="25", customer=7))
+    with stage_totals(spark) as totals:
+        build(landing(spark, orders, customers), warehouse, Run(), chain, checks=())
+    revenues = warehouse[GOLD_CUSTOMER_MONTHLY].read().groupBy("revenue").count()
+    assert rows_of(revenues) == [(10, 2999), (25, 1)]
+    assert totals["shuffled"] < 300

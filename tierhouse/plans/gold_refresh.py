@@ -26,6 +26,7 @@ from tierhouse.plans.warehouse import (
 from tierhouse.run import Run
 from tierhouse.scratch import cached
 from tierhouse.session import side_by_side
+from tierhouse.sources.layout import IN_PLACE, mark_large_files
 from tierhouse.sources.progress import (
     note_progress,
     read_progress,
@@ -119,7 +120,8 @@ def _correct_customers(
 ) -> None:
     """Recompute the customers with new entries or a version on these Silver days.
 
-    The other rows of their months are carried over as they are.
+    The other rows of their months are carried over as they are, and shuffled only to merge
+    small files.
     """
     table, ledger, customers = warehouse[spec], warehouse[SALES_LEDGER], warehouse[SILVER_CUSTOMERS]
     renamed = customers.read(days).select("customer_id")
@@ -132,6 +134,6 @@ def _correct_customers(
                 balances(affected(ledger.read(months))),
                 latest_customers(affected(customers.read())),
             )
-            carried = affected(table.read(months), how="left_anti")
-            rows = carried.unionByName(as_gold(figures, spec.time_column, run))
-            table.overwrite_partitions(rows, covering=months)
+            carried = affected(mark_large_files(table.read(months)), how="left_anti")
+            corrected = as_gold(figures, spec.time_column, run).withColumn(IN_PLACE, F.lit(False))
+            table.overwrite_partitions(carried.unionByName(corrected), covering=months)
