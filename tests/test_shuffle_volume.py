@@ -11,6 +11,7 @@ from tierhouse.operators.joins import having_keys
 from tierhouse.operators.partitions import Grain
 from tierhouse.plans.bronze import refresh_bronze
 from tierhouse.plans.build import build, select_tables
+from tierhouse.plans.gold_refresh import GoldScope, refresh_gold
 from tierhouse.plans.ledger import update_ledger
 from tierhouse.plans.warehouse import BRONZE_ORDERS, GOLD_CUSTOMER_MONTHLY, SILVER_ORDERS
 from tierhouse.quality.key_state import running_key_totals
@@ -101,3 +102,11 @@ def test_correcting_one_customer_does_not_shuffle_their_month(spark, warehouse,
     revenues = warehouse[GOLD_CUSTOMER_MONTHLY].read().groupBy("revenue").count()
     assert rows_of(revenues) == [(10, 2999), (25, 1)]
     assert totals["shuffled"] < 300
+
+
+def test_the_first_load_of_open_months_does_not_rank_silver_again(spark, warehouse):
+    load_silver(spark, warehouse, [order(key, "03-10") for key in range(3000)])
+    with stage_totals(spark) as totals:
+        refresh_gold(warehouse, [GOLD_CUSTOMER_MONTHLY], Run(), GoldScope.OPEN_MONTHS)
+    assert rows_of(warehouse[GOLD_CUSTOMER_MONTHLY].read(), "revenue") == [(30_000,)]
+    assert totals["shuffled"] < 100

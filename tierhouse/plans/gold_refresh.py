@@ -15,7 +15,12 @@ from tierhouse.operators.partitions import Period
 from tierhouse.plans.gold import as_gold, customer_days, daily_totals, monthly_totals
 from tierhouse.plans.ledger import Position, balances, update_ledger
 from tierhouse.plans.resume import load, loading, resume_point, unfinished_load
-from tierhouse.plans.silver import latest_customers, latest_orders, latest_orders_among
+from tierhouse.plans.silver import (
+    current_rows,
+    latest_customers,
+    latest_orders,
+    latest_orders_among,
+)
 from tierhouse.plans.warehouse import (
     GOLD_DAILY_SALES,
     SALES_LEDGER,
@@ -64,25 +69,30 @@ def refresh_gold(
         side_by_side(warehouse.spark, partial(_follow_ledger, warehouse, run, position), specs)
 
 
-def _gold_rows(warehouse: Warehouse, run: Run, spec: TableSpec, days: DataFrame) -> DataFrame:
+def _gold_rows(
+    warehouse: Warehouse, run: Run, spec: TableSpec, days: DataFrame, corrected: bool = True
+) -> DataFrame:
+    """Gold from customer days, which need netting only if signed entries have `corrected` them."""
     if spec == GOLD_DAILY_SALES:
         figures = daily_totals(days)
     else:
-        customers = latest_customers(warehouse[SILVER_CUSTOMERS].read())
-        figures = monthly_totals(balances(days), customers)
+        customers = current_rows(warehouse[SILVER_CUSTOMERS], "customer_id", latest_customers)
+        held = balances(days) if corrected else days.repartition("customer_id")
+        figures = monthly_totals(held, customers)
     return as_gold(figures, spec.time_column, run)
 
 
 def _refresh_open_months(warehouse: Warehouse, run: Run, spec: TableSpec) -> None:
-    table, silver = warehouse[spec], warehouse[SILVER_ORDERS].read()
+    table, silver = warehouse[spec], warehouse[SILVER_ORDERS]
     first_day = resume_point(table, run)
     if first_day is None:
-        orders = latest_orders(silver)
+        orders = current_rows(silver, "order_id", latest_orders)
     else:
-        orders = latest_orders_among(silver, F.col("order_date") >= first_day)
+        orders = latest_orders_among(silver.read(), F.col("order_date") >= first_day)
         # Open and closed months will no longer show one and the same state of the ledger.
         note_progress(table, position=Position())
-    load(table, _gold_rows(warehouse, run, spec, customer_days(orders)), first_day)
+    rows = _gold_rows(warehouse, run, spec, customer_days(orders), corrected=False)
+    load(table, rows, first_day)
 
 
 def _follow_ledger(warehouse: Warehouse, run: Run, position: Position, spec: TableSpec) -> None:
@@ -101,7 +111,7 @@ def _follow_ledger(warehouse: Warehouse, run: Run, position: Position, spec: Tab
     with loading(table):
         if whole:
             log.info("%s: computing every month", spec.name)
-            rows = _gold_rows(warehouse, run, spec, entries)
+            rows = _gold_rows(warehouse, run, spec, entries, corrected=position.entry > 0)
             if table.spec.protected:
                 table.overwrite_partitions(rows, covering=table.periods())
             else:
