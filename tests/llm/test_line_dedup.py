@@ -3,13 +3,16 @@
 import random
 import re
 from fractions import Fraction
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import components, documents, odd_rows, prose, table_of
 from tests.support import in_order, plan_of, rows_of
-from tierhouse.llm import queries
+from tierhouse.llm import line_dedup, queries
 from tierhouse.llm.line_dedup import band_keys, remove_repeated_lines
+from tierhouse.llm.workspace import Workspace
 from tierhouse.sources.literals import literal_table
 
 SPACE = " \t\r\f\v"
@@ -97,3 +100,32 @@ def test_repeats_within_a_line_count_once_and_the_threshold_is_inclusive(spark):
     texts = ["la di da, " * 3, "la di da, " * 50, at, at[:-20], below, below[:-21]]
     result = remove_repeated_lines(documents(spark, list(enumerate(texts))))
     assert rows_of(result, "doc_id", "n_removed") == list(enumerate([0, 1, 0, 1, 0, 0]))
+
+
+def test_shingles_are_grouped_by_longs_and_hashes_stored_without_dictionaries(spark, monkeypatch):
+    plans, encodings, store = [], set(), Workspace.store
+
+    def recording(work, rows, **figures):
+        plans.append(plan_of(rows))
+        stored = store(work, rows, **figures)
+        for file in stored.rows.inputFiles():
+            for group in pq.read_metadata(urlparse(file).path).to_dict()["row_groups"]:
+                encodings.update(*(column["encodings"] for column in group["columns"]))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    line = "".join(random.Random(7).choices("abcdefghijklmnop", k=200))
+    result = remove_repeated_lines(documents(spark, [(1, line), (2, f"{line[:-3]}\n" * 50)]))
+    assert rows_of(result, "doc_id", "n_removed") == [(1, 0), (2, 50)]
+    (keys,) = re.findall(r"keys=\[([^]]*)\], functions=\[partial_min\(least", "\n".join(plans))
+    assert all(key.endswith("L") for key in keys.split(", "))
+    assert encodings and not any("DICTIONARY" in encoding for encoding in encodings)
+
+
+def test_buckets_do_not_depend_on_how_many_shingles_a_row_holds(spark, monkeypatch):
+    rng = random.Random(8)
+    lines = [(size, 1, "".join(rng.choices("abcdefghé😀", k=size))) for size in range(1, 120)]
+    table = literal_table(spark, lines, "node int, weight int, text string")
+    keys = rows_of(band_keys(table, 9, 10, 4))
+    monkeypatch.setattr(line_dedup, "_SHINGLES_PER_ROW", 8)
+    assert rows_of(band_keys(table, 9, 10, 4)) == keys

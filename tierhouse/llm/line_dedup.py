@@ -11,7 +11,8 @@ from tierhouse.llm.buckets import PARITY_WORDS, as_threshold, link_buckets
 from tierhouse.llm.columns import computed_once, let, whole_text
 from tierhouse.llm.workspace import Stored, Workspace
 
-_SHINGLES_PER_ROW = 8
+# How many shingles are dealt to their bins at once. It affects the speed, never the result.
+_SHINGLES_PER_ROW = 6
 _DONORS = 4
 # Leaves the top six bits of a positive long, which choose one of 64 flags.
 _FLAG_SHIFT = 57
@@ -19,6 +20,8 @@ _WHITE_SPACE = " \t\r\f\v"
 _LAST_ID = 2**63 - 1
 # Where a line stands. The hash of the text tells apart documents that share an id.
 _PLACE = ("owner", "content", "position")
+# A line's 128-bit hash. Spark finds the group of two longs faster than that of 16 bytes.
+_HALVES = ("half1", "half2")
 
 
 def remove_repeated_lines(
@@ -46,11 +49,11 @@ def remove_repeated_lines(
     """
     shingling = _CharacterShingles(shingle_chars, as_threshold(similarity))
     lines = _lines(docs)
-    with Workspace(docs.sparkSession, "line-dedup") as work:
-        distinct = lines.groupBy("node").agg(
+    with Workspace(docs.sparkSession, "line-dedup", dictionaries=False) as work:
+        distinct = lines.groupBy(*_HALVES).agg(
             F.count("*").alias("weight"), F.first("text").alias("text")
         )
-        banded = work.store(band_keys(distinct, shingle_chars, bands, band_rows)).rows
+        banded = work.store(_as_nodes(band_keys(distinct, shingle_chars, bands, band_rows))).rows
 
         entries = banded.select("node", "weight", F.explode("buckets").alias("bucket"))
         shared = work.store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
@@ -60,7 +63,7 @@ def remove_repeated_lines(
 
         copied = banded.where("weight > 1").select("node")
         suspects = work.store(members.rows.select("node").union(copied).distinct())
-        occurrences = work.store(suspects.prefilter(lines, "node")).rows
+        occurrences = work.store(suspects.prefilter(_as_nodes(lines), "node")).rows
         forest = link_buckets(work, members, occurrences, shingling)
 
         placed = forest.find(occurrences, "node", "root").select(
@@ -81,7 +84,7 @@ def _document_key() -> list[Column]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The `text` of every line that is not blank, its place, and a 128-bit hash as its `node`."""
+    """The `text` of every line that is not blank, its place, and the `_HALVES` of its hash."""
     keyed = docs.select(computed_once(*_document_key(), whole_text().alias("whole")))
     split = F.posexplode(F.split("whole", "\n")).alias("position", "text")
     lines = keyed.select("owner", "content", split)
@@ -89,13 +92,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     padded = F.expr("least(substr(binary(text), 1, 1), substr(binary(text), -1, 1)) <= X'20'")
     trimmed = F.when(padded, F.btrim("text", F.lit(_WHITE_SPACE))).otherwise(F.col("text"))
     lines = lines.withColumn("text", trimmed).where("text != ''")
-    halves = (f"lpad(hex(xxhash64({half}, text)), 16, '0')" for half in (1, 2))
-    node = F.expr(f"unhex({' || '.join(halves)})").alias("node")
-    return lines.select(computed_once(*_PLACE, "text", node))
+    halves = (F.xxhash64(F.lit(seed), "text").alias(half) for seed, half in enumerate(_HALVES, 1))
+    return lines.select(computed_once(*_PLACE, "text", *halves))
+
+
+def _as_nodes(lines: DataFrame) -> DataFrame:
+    """Replace the `_HALVES` of each line by their 16 bytes, its `node`."""
+    node = " || ".join(f"lpad(unhex(hex({half})), 8, X'00')" for half in _HALVES)
+    return lines.select(computed_once(F.expr(f"{node} AS node"), *lines.drop(*_HALVES).columns))
 
 
 def band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
-    """Give each `node` and `weight` its `buckets`: a hash per band of its `text`'s MinHash values.
+    """Replace each line's `text` by its `buckets`: a hash per band of its MinHash values.
+
+    The other columns must tell the lines apart.
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a value is the least shingle hash
     in one bin of the hash range. Short lines leave bins empty. Such a bin borrows from the first
@@ -103,8 +113,9 @@ def band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataF
     """
     bins = [f"bin{n}" for n in range(bands * band_rows)]
     rows = [f"coalesce({', '.join(bins[row::band_rows])}) AS row{row}" for row in range(band_rows)]
-    minima = _bin_minima(lines, width, bins)
-    minima = minima.select(computed_once("node", "weight", *bins, *map(F.expr, rows)))
+    ids = lines.drop("text").columns
+    minima = _bin_minima(lines, ids, width, bins)
+    minima = minima.select(computed_once(*ids, *bins, *map(F.expr, rows)))
     draws = Random(0)
 
     def value(n: int) -> str:
@@ -117,17 +128,17 @@ def band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataF
         for first in range(0, len(bins), band_rows)
     )
     buckets = F.expr(f"array({', '.join(keys)}) AS buckets")
-    return minima.select(computed_once("node", "weight", buckets))
+    return minima.select(computed_once(*ids, buckets))
 
 
-def _bin_minima(lines: DataFrame, width: int, bins: list[str]) -> DataFrame:
-    """Give each `node` and `weight` a column per bin: its least shingle hash there, or null.
+def _bin_minima(lines: DataFrame, ids: list[str], width: int, bins: list[str]) -> DataFrame:
+    """Give the `ids` of each line a column per bin: its least shingle hash there, or null.
 
     In UTF-32 a shingle is found by its offset, without a scan of the line. Each row stands for
     `_SHINGLES_PER_ROW` shingles and updates only the bins that they have `filled`. Nothing is
-    shuffled if the lines are already partitioned by `node`.
+    shuffled if the lines are already partitioned by `ids`.
     """
-    wide = lines.selectExpr("node", "weight", "encode(text, 'UTF-32') AS wide")
+    wide = lines.selectExpr(*ids, "encode(text, 'UTF-32') AS wide")
     blocks = wide.withColumn("last", F.expr(f"greatest(length(wide) - {4 * width - 1}, 1)"))
     blocks = blocks.withColumn("at", F.expr(f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW}))"))
     places = range(_SHINGLES_PER_ROW)
@@ -136,7 +147,7 @@ def _bin_minima(lines: DataFrame, width: int, bins: list[str]) -> DataFrame:
     shingles = [f"substr(wide, least(at + {4 * n}, last), {4 * width})" for n in places]
     hashes = (f"(xxhash64({shingles[n]}) >>> {64 - low_bits}) * {len(bins)} h{n}" for n in places)
     filled = " | ".join(f"shiftleft(1L, int(h{n} >> {_FLAG_SHIFT}))" for n in places)
-    hashed = blocks.selectExpr("node", "weight", *hashes).withColumn("filled", F.expr(filled))
+    hashed = blocks.selectExpr(*ids, *hashes).withColumn("filled", F.expr(filled))
 
     def minimum(start: int) -> Column:
         offsets = ", ".join(f"h{n} ^ {start}L" for n in places)
@@ -144,7 +155,7 @@ def _bin_minima(lines: DataFrame, width: int, bins: list[str]) -> DataFrame:
         return F.expr(f"min(least({offsets})) FILTER (WHERE filled & {flag} != 0)")
 
     minima = (minimum(n << low_bits).alias(name) for n, name in enumerate(bins))
-    return hashed.groupBy("node", "weight").agg(*minima)
+    return hashed.groupBy(*ids).agg(*minima)
 
 
 @dataclass(frozen=True)

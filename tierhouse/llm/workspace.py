@@ -41,10 +41,14 @@ class Stored:
 
 
 class Workspace:
-    """A new folder for one operator's working tables, removed at the end of a `with` block."""
+    """A new folder for one operator's working tables, removed at the end of a `with` block.
 
-    def __init__(self, spark: SparkSession, label: str):
+    Tables of hashes are written faster without `dictionaries`, which Parquet would build in vain.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, dictionaries: bool = True):
         self.spark = spark
+        self._options = {} if dictionaries else {"parquet.enable.dictionary": "false"}
         self._lifetime = working_folder(spark, label)
         self._tables = 0
 
@@ -67,7 +71,8 @@ class Workspace:
     def _write(self, rows: DataFrame, path: str, figures: dict[str, Column]) -> Stored:
         seen = Observation()
         aggregates = (figure.alias(name) for name, figure in figures.items())
-        rows.observe(seen, F.count("*").alias("count"), *aggregates).write.parquet(path)
+        observed = rows.observe(seen, F.count("*").alias("count"), *aggregates)
+        observed.write.options(**self._options).parquet(path)
         measured = seen.get
         written = self.spark.read.schema(rows.schema).parquet(path)
         return Stored(written, measured.pop("count"), measured)
